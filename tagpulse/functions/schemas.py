@@ -2,8 +2,8 @@
 
 Posts are parsed with one explicit, fully nullable schema instead of schema
 inference, so every batch of a stream has the same columns and a missing field
-is a NULL rather than an analysis error.  Catalyst prunes the unused fields of
-``from_json`` when only some of them are selected.
+is a NULL rather than an analysis error.  ``prune`` narrows a schema to the
+fields a job reads, so the parser builds only those values.
 """
 
 from pyspark.sql import types as T
@@ -126,3 +126,38 @@ SNAPSHOT = T.StructType(
 
 # The creation-time format the post API writes, e.g. "Fri Jun 20 14:49:58 +0000 2025".
 CREATED_AT_FORMAT = "EEE MMM dd HH:mm:ss Z yyyy"
+
+
+def prune(schema: T.StructType, paths) -> T.StructType:
+    """Keep only the fields named by dotted ``paths`` (a path keeps its whole subtree).
+
+    Parsing JSON into a narrow schema builds only the values a job reads.
+    """
+    tree: dict = {}
+    for p in paths:
+        node = tree
+        parts = p.split(".")
+        for i, part in enumerate(parts):
+            if node is None:
+                break
+            if i == len(parts) - 1:
+                node[part] = None
+            else:
+                node = node.setdefault(part, {}) if node.get(part, {}) is not None else None
+
+    def walk(st: T.StructType, sub: dict) -> T.StructType:
+        fields = []
+        for f in st.fields:
+            if f.name not in sub:
+                continue
+            want = sub[f.name]
+            dt = f.dataType
+            if want is not None:
+                if isinstance(dt, T.StructType):
+                    dt = walk(dt, want)
+                elif isinstance(dt, T.ArrayType) and isinstance(dt.elementType, T.StructType):
+                    dt = T.ArrayType(walk(dt.elementType, want), dt.containsNull)
+            fields.append(T.StructField(f.name, dt, f.nullable))
+        return T.StructType(fields)
+
+    return walk(schema, tree)

@@ -43,19 +43,33 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
 
 
-def ngrams(tokens: Column, n: int) -> Column:
-    """Every run of ``n`` consecutive tokens joined by one space; ``[]`` if too short."""
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``.
+
+    An outer expression referenced inside a higher-order-function lambda is
+    re-evaluated for every element; binding it to a lambda variable first
+    evaluates it once per row.
+    """
+    return F.transform(F.array(value), body).getItem(0)
+
+
+def _ngrams(t: Column, n: int) -> Column:
     if n == 1:
-        return tokens
-    size = F.size(tokens)
-    return F.when(size >= n, F.transform(F.sequence(F.lit(1), size - n + 1), lambda i: F.array_join(F.slice(tokens, i, n), " "))).otherwise(
+        return t
+    size = F.size(t)
+    return F.when(size >= n, F.transform(F.sequence(F.lit(1), size - n + 1), lambda i: F.array_join(F.slice(t, i, n), " "))).otherwise(
         F.array().cast(EMPTY_STRINGS)
     )
 
 
+def ngrams(tokens: Column, n: int) -> Column:
+    """Every run of ``n`` consecutive tokens joined by one space; ``[]`` if too short."""
+    return let(tokens, lambda t: _ngrams(t, n))
+
+
 def phrases(tokens: Column, max_n: int) -> Column:
     """All 1- to ``max_n``-grams of the tokens, concatenated."""
-    return F.concat(*[ngrams(tokens, n) for n in range(1, max_n + 1)])
+    return let(tokens, lambda t: F.concat(*[_ngrams(t, n) for n in range(1, max_n + 1)]))
 
 
 def whitespace_runs(text: Column) -> Column:
@@ -72,4 +86,4 @@ def whitespace_runs(text: Column) -> Column:
 def spaced_ngrams(text: Column, max_n: int) -> Column:
     """Distinct word n-grams (n <= ``max_n``) whose words are separated only by white space."""
     runs = whitespace_runs(text)
-    return F.array_distinct(F.flatten(F.transform(runs, lambda ws: phrases(ws, max_n))))
+    return F.array_distinct(F.flatten(F.transform(runs, lambda ws: F.concat(*[_ngrams(ws, n) for n in range(1, max_n + 1)]))))

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.json import is_valid_post, parse_created_at, parse_post, reject_reason, tag_texts
-from tagpulse.functions.text import words
+from tagpulse.functions.schemas import POST as POST_SCHEMA
+from tagpulse.functions.schemas import prune
+from tagpulse.functions.text import let, words
 from tagpulse.functions.time import MICROS_PER_SECOND, micros
 
 
@@ -33,14 +35,52 @@ class _PostColumn:
 POST = _PostColumn()
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the parsed ``post`` struct (NULL fields where the JSON lacks them)."""
-    return lines.withColumn("post", parse_post(F.col("line")))
+# Post fields read by each operator; the parse builds only these.
+TYPED_FIELDS = ("id", "created_at", "user.id", "lang", "text", "retweeted_status.id", "quoted_status.id")
+FLAT_FIELDS = (
+    "created_at", "id", "text", "entities.hashtags.text", "extended_tweet", "retweeted_status.id",
+    "retweeted_status.text", "retweeted_status.extended_tweet", "retweeted_status.quote_count",
+    "retweeted_status.retweet_count", "retweeted_status.favorite_count", "is_quote_status", "quoted_status.id",
+    "quoted_status.text",
+)
+CORE_FIELDS = ("id", "text", "is_quote_status", "entities.hashtags.text")
+EXTENDED_FIELDS = ("id", "extended_tweet", "quoted_status.text")
+QUOTE_FIELDS = ("id", "text", "quoted_status.id", "quoted_status.text")
+TEXT_FIELDS = ("id", "text")
+TAG_FIELDS = ("id", "entities.hashtags.text")
+EXTENDED_TAG_FIELDS = ("id", "extended_tweet.entities.hashtags.text")
+TRACK_FIELDS = ("id", "text", "entities.hashtags.text")
+LATE_FIELDS = ("id", "created_at")
+COUNTER_FIELDS = (
+    "id", "retweeted_status.id", "retweeted_status.favorite_count", "retweeted_status.quote_count",
+    "retweeted_status.retweet_count",
+)
+ID_FIELDS = ("id",)
+
+
+def bind(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` evaluated exactly once per row.
+
+    Catalyst pushes a filter on a projected expression below the projection
+    and evaluates the expression twice.  A one-element generator is a
+    boundary filters on its output cannot cross, so an expensive value (such
+    as a JSON parse) is computed once and then filtered on.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def parse_lines(lines: DataFrame, fields=None) -> DataFrame:
+    """Add the parsed ``post`` struct (NULL fields where the JSON lacks them).
+
+    ``fields`` lists the dotted post fields to build; all when omitted.
+    """
+    schema = prune(POST_SCHEMA, fields) if fields else POST_SCHEMA
+    return bind(lines, "post", parse_post(F.col("line"), schema))
 
 
-def valid_posts(lines: DataFrame) -> DataFrame:
+def valid_posts(lines: DataFrame, fields=None) -> DataFrame:
     """Valid posts: ``seq``, ``arrived_at``, ``post``; repeated deliveries stay."""
-    return parse_lines(lines).where(is_valid_post(POST.col())).select("seq", "arrived_at", "post")
+    return parse_lines(lines, fields).where(is_valid_post(POST.col())).select("seq", "arrived_at", "post")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -50,11 +90,9 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     not one JSON object, ``no_id`` for objects whose id is missing, NULL or
     not an integer.  With the valid posts they cover every line once.
     """
-    parsed = parse_lines(lines)
-    return (
-        parsed.select("seq", "arrived_at", "line", reject_reason(F.col("line"), POST.col()).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    parsed = parse_lines(lines, ID_FIELDS)
+    with_reason = bind(parsed.select("seq", "arrived_at", "line", "post"), "reason", reject_reason(F.col("line"), POST.col()))
+    return with_reason.where(F.col("reason").isNotNull()).select("seq", "arrived_at", "line", "reason")
 
 
 def typed_posts(valid: DataFrame) -> DataFrame:
@@ -165,13 +203,18 @@ def track_match(tags: Column, text: Column, terms: Sequence[str]) -> Column:
     )
     tags_l = F.transform(F.coalesce(tags, F.array().cast("array<string>")), lambda x: F.lower(x))
     words_l = F.coalesce(words(text), F.array().cast("array<string>"))
-    hit = F.filter(
-        specs,
-        lambda s: F.when(s["tag_only"], F.array_contains(tags_l, s["key"])).otherwise(
-            F.array_contains(tags_l, s["key"]) | F.array_contains(words_l, s["key"])
-        ),
-    )
-    return F.array_sort(F.array_distinct(F.transform(hit, lambda s: s["term"])))
+    both = F.struct(tags_l.alias("tags"), words_l.alias("words"))
+
+    def matched(b: Column) -> Column:
+        hit = F.filter(
+            specs,
+            lambda s: F.when(s["tag_only"], F.array_contains(b["tags"], s["key"])).otherwise(
+                F.array_contains(b["tags"], s["key"]) | F.array_contains(b["words"], s["key"])
+            ),
+        )
+        return F.array_sort(F.array_distinct(F.transform(hit, lambda s: s["term"])))
+
+    return let(both, matched)
 
 
 def track_posts(valid: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -221,7 +264,7 @@ def late_arrivals(valid: DataFrame, lateness_s: float = 60) -> DataFrame:
 
 def line_flags(lines: DataFrame) -> DataFrame:
     """Every line with ``is_post`` and ``is_retweet`` flags (for batch statistics)."""
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, ("id", "retweeted_status.id"))
     valid = is_valid_post(POST.col())
     return parsed.select(
         "seq",

@@ -16,13 +16,14 @@ BATCH_SECONDS = 10
 LATENESS_SECONDS = 60
 
 
-def valid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.valid_posts(post_lines(spark, base_dir))
+def valid(spark: SparkSession, base_dir: str, fields=None) -> DataFrame:
+    """Valid posts, parsing only ``fields`` of each line."""
+    return P.valid_posts(post_lines(spark, base_dir), fields)
 
 
 def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed post rows with a fixed schema, one per valid line."""
-    return P.typed_posts(valid(spark, base_dir))
+    return P.typed_posts(valid(spark, base_dir, P.TYPED_FIELDS))
 
 
 def quarantine_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,40 +32,40 @@ def quarantine_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def project_core(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.project_core(valid(spark, base_dir))
+    return P.project_core(valid(spark, base_dir, P.CORE_FIELDS))
 
 
 def project_extended(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.project_extended(valid(spark, base_dir))
+    return P.project_extended(valid(spark, base_dir, P.EXTENDED_FIELDS))
 
 
 def quote_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.quote_pairs(valid(spark, base_dir))
+    return P.quote_pairs(valid(spark, base_dir, P.QUOTE_FIELDS))
 
 
 def post_texts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.post_texts(valid(spark, base_dir))
+    return P.post_texts(valid(spark, base_dir, P.TEXT_FIELDS))
 
 
 def flatten_post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid line as one flat row of the post, long form, original and quote."""
-    return P.flatten_posts(valid(spark, base_dir))
+    return P.flatten_posts(valid(spark, base_dir, P.FLAT_FIELDS))
 
 
 def track_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts matching a tracked hashtag or keyword, with the matched terms."""
     terms = load_track_terms(spark, base_dir)
-    return P.track_posts(valid(spark, base_dir), terms).select("seq", "id", "matched")
+    return P.track_posts(valid(spark, base_dir, P.TRACK_FIELDS), terms).select("seq", "id", "matched")
 
 
 def dedupe_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per post id: first delivery and number of deliveries."""
-    return P.dedupe_posts(valid(spark, base_dir))
+    return P.dedupe_posts(valid(spark, base_dir, P.ID_FIELDS))
 
 
 def late_arrivals(spark: SparkSession, base_dir: str, lateness_s: float = LATENESS_SECONDS) -> DataFrame:
     """Posts that arrived more than ``lateness_s`` seconds after creation."""
-    return P.late_arrivals(valid(spark, base_dir), lateness_s)
+    return P.late_arrivals(valid(spark, base_dir, P.LATE_FIELDS), lateness_s)
 
 
 def stream_batch_stats(spark: SparkSession, base_dir: str, seconds: int = BATCH_SECONDS) -> DataFrame:

@@ -34,7 +34,8 @@ def stream_tag_rows(spark: SparkSession, base_dir: str, *, profile: str = "strea
     ``source`` is ``own`` (``entities``) or ``extended`` (the long form's tags).
     """
     prof = load_profile(spark, base_dir, profile)
-    v = valid if valid is not None else P.valid_posts(post_lines(spark, base_dir))
+    fields = P.TAG_FIELDS if source == "own" else P.EXTENDED_TAG_FIELDS
+    v = valid if valid is not None else P.valid_posts(post_lines(spark, base_dir), fields)
     raw = P.own_tags(v) if source == "own" else P.extended_tags(v)
     return v.select("seq", "arrived_at", P.POST["id"].alias("id"), normalize_tags(raw, prof).alias("tags"))
 
@@ -95,7 +96,7 @@ def trending_tags_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def trending_tags_tracked(spark: SparkSession, base_dir: str) -> DataFrame:
     """The live trend among posts matching a tracked term."""
     terms = load_track_terms(spark, base_dir)
-    tracked = P.track_posts(P.valid_posts(post_lines(spark, base_dir)), terms)
+    tracked = P.track_posts(P.valid_posts(post_lines(spark, base_dir), P.TRACK_FIELDS), terms)
     rows = stream_tag_rows(spark, base_dir, valid=tracked)
     counts = trends.tumbling_tag_counts(rows, TREND_WINDOW_S)
     return trends.rank_tags(counts, ["window_end"], min_count=MIN_COUNT, k=STREAM_TOP_K)

@@ -23,7 +23,7 @@ NUM_BUCKETS = 50
 
 
 def docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.documents(P.valid_posts(post_lines(spark, base_dir)))
+    return T.documents(P.valid_posts(post_lines(spark, base_dir), P.TEXT_FIELDS))
 
 
 def windowed_docs(spark: SparkSession, base_dir: str) -> DataFrame:
