@@ -107,3 +107,80 @@ def trending_posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     windowed = obs.withColumn("window_end", F.window("arrived_at", f"{STREAM_WINDOW_S} seconds").end)
     latest = E.latest_observation(windowed.select("window_end", "tweet_id", "arrived_at", "seq", "total"), ["window_end", "tweet_id"], order=("arrived_at", "seq"))
     return E.rank_posts(latest, ["window_end"], TOP_K).select("window_end", "rank", "tweet_id", "total")
+
+
+# Reference SQL (DuckDB) for the jobs above, used to test them.  An
+# observation is a stored row whose original is a JSON object with integer
+# id and counters; ticks are multiples of the tick period whose closed
+# lookback holds the row.
+def _observations_sql(table: str, where: str = "TRUE") -> str:
+    counters = ("id", "favorite_count", "quote_count", "retweet_count")
+    typed = " AND ".join(
+        f"json_type(retweeted_status, '$.{c}') IN ('BIGINT', 'UBIGINT') "
+        f"AND TRY_CAST(json_extract(retweeted_status, '$.{c}') AS BIGINT) IS NOT NULL"
+        for c in counters
+    )
+    return f"""observations AS (
+  SELECT id, TRY_CAST(json_extract(retweeted_status, '$.id') AS BIGINT) AS tweet_id,
+         retweeted_status AS tweet_content,
+         TRY_CAST(json_extract(retweeted_status, '$.favorite_count') AS BIGINT) AS favorite_count,
+         TRY_CAST(json_extract(retweeted_status, '$.quote_count') AS BIGINT) AS quote_count,
+         TRY_CAST(json_extract(retweeted_status, '$.retweet_count') AS BIGINT) AS retweeted_count,
+         TRY_CAST(json_extract(retweeted_status, '$.favorite_count') AS BIGINT)
+           + TRY_CAST(json_extract(retweeted_status, '$.quote_count') AS BIGINT)
+           + TRY_CAST(json_extract(retweeted_status, '$.retweet_count') AS BIGINT) AS total,
+         timestamp, date, hour
+  FROM {table}
+  WHERE ({where}) AND CASE WHEN json_valid(retweeted_status) THEN
+                             CASE WHEN json_type(retweeted_status) = 'OBJECT' THEN {typed} ELSE FALSE END
+                           ELSE FALSE END
+)"""
+
+
+def _ticks_sql(span_us: int, every_us: int) -> str:
+    first = f"timestamp + (({every_us} - timestamp % {every_us}) % {every_us})"
+    last = f"timestamp + {span_us} - ((timestamp + {span_us}) % {every_us})"
+    return f"unnest(range({first}, {last} + 1, {every_us}))"
+
+
+ENGAGEMENT_OBSERVATIONS_SQL = f"""WITH {_observations_sql('stored_retweets')}
+SELECT id, tweet_id, tweet_content, favorite_count, quote_count, retweeted_count, total, timestamp FROM observations"""
+
+LATEST_ENGAGEMENT_SQL = f"""WITH {_observations_sql('stored_retweets')},
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY timestamp DESC, total DESC, tweet_content DESC) AS newest
+  FROM observations
+)
+SELECT tweet_id, tweet_content, favorite_count, quote_count, retweeted_count, total, timestamp FROM ordered WHERE newest = 1"""
+
+
+def _ranked_posts_sql(clip: bool) -> str:
+    local = "make_timestamp(tick) + INTERVAL 9 HOUR"
+    clip_sql = f"WHERE date = strftime({local}, '%Y-%m-%d') AND hour = hour({local})" if clip else ""
+    return f"""WITH {_observations_sql('stored_retweets')},
+ticked AS (SELECT * FROM (SELECT *, {_ticks_sql(30_000_000, 20_000_000)} AS tick FROM observations) {clip_sql}),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY tick, tweet_id ORDER BY timestamp DESC, total DESC, tweet_content DESC) AS newest
+  FROM ticked
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY tick ORDER BY total DESC, tweet_id ASC) AS rank FROM latest WHERE newest = 1
+)"""
+
+
+TRENDING_POSTS_SQL = f"""{_ranked_posts_sql(True)}
+SELECT to_timestamp(tick // 1000000) AS window_end, CAST(rank AS INTEGER) AS rank, tweet_id, total,
+       favorite_count, quote_count, retweeted_count, timestamp, tweet_content
+FROM ranked WHERE rank <= 10"""
+
+TRENDING_POSTS_FULL_SQL = f"""{_ranked_posts_sql(False)}
+SELECT to_timestamp(tick // 1000000) AS window_end, CAST(rank AS INTEGER) AS rank, tweet_id, total, timestamp, tweet_content
+FROM ranked WHERE rank <= 10"""
+
+SAMPLE_REPOSTS_SQL = f"""WITH {_observations_sql('stored_master', 'retweeted')},
+ticked AS (SELECT *, {_ticks_sql(10_000_000, 10_000_000)} AS tick FROM observations),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY tick ORDER BY timestamp, id, tweet_content) AS pos FROM ticked)
+SELECT to_timestamp(tick // 1000000) AS window_end, id, tweet_id, tweet_content AS tweet_tweet_content,
+       favorite_count AS tweet_favorite_count, quote_count AS tweet_quote_count,
+       retweeted_count AS tweet_retweeted_count, timestamp
+FROM ordered WHERE pos <= 10"""

@@ -71,3 +71,79 @@ def late_arrivals(spark: SparkSession, base_dir: str, lateness_s: float = LATENE
 def stream_batch_stats(spark: SparkSession, base_dir: str, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Lines, valid posts, rejected lines and retweets per arrival batch."""
     return P.batch_stats(post_lines(spark, base_dir), seconds)
+
+
+# Reference SQL (DuckDB) stating the results of the jobs above over the same
+# tables, used to test them.  A valid line is a JSON object whose id is a
+# JSON integer that fits in 64 bits.
+VALID_LINES_SQL = """valid_lines AS (
+  SELECT seq, arrived_at, line, TRY_CAST(json_extract(line, '$.id') AS BIGINT) AS id
+  FROM post_lines
+  WHERE CASE WHEN json_valid(line) THEN
+          CASE WHEN json_type(line) = 'OBJECT'
+               THEN json_type(line, '$.id') IN ('BIGINT', 'UBIGINT')
+                    AND TRY_CAST(json_extract(line, '$.id') AS BIGINT) IS NOT NULL
+               ELSE FALSE END
+        ELSE FALSE END
+)"""
+
+DEDUPE_POSTS_SQL = f"""WITH {VALID_LINES_SQL}
+SELECT id, min(seq) AS first_seq, arg_min(arrived_at, seq) AS first_arrived_at, count(*) AS deliveries
+FROM valid_lines GROUP BY id"""
+
+POST_TEXTS_SQL = f"""WITH {VALID_LINES_SQL}
+SELECT seq, id, json_extract_string(line, '$.text') AS text
+FROM valid_lines WHERE json_type(line, '$.text') = 'VARCHAR'"""
+
+PARSE_POSTS_SQL = f"""WITH {VALID_LINES_SQL}
+SELECT seq, arrived_at, id,
+  try_strptime(json_extract_string(line, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') AS created,
+  CASE WHEN json_type(line, '$.user.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(line, '$.user.id') AS BIGINT) END AS user_id,
+  CASE WHEN json_type(line, '$.lang') = 'VARCHAR' THEN json_extract_string(line, '$.lang') END AS lang,
+  CASE WHEN json_type(line, '$.text') = 'VARCHAR' THEN json_extract_string(line, '$.text') END AS text,
+  CASE WHEN json_type(line, '$.retweeted_status.id') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(line, '$.retweeted_status.id') AS BIGINT) END AS retweet_of,
+  CASE WHEN json_type(line, '$.quoted_status.id') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(line, '$.quoted_status.id') AS BIGINT) END AS quote_of
+FROM valid_lines"""
+
+LATE_ARRIVALS_SQL = f"""WITH {VALID_LINES_SQL},
+created AS (
+  SELECT seq, id, arrived_at,
+         try_strptime(json_extract_string(line, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') AS created
+  FROM valid_lines
+)
+SELECT seq, id, created, arrived_at, (epoch_us(arrived_at) - epoch_us(created)) // 1000 AS delay_ms
+FROM created
+WHERE created IS NOT NULL AND epoch_us(arrived_at) - epoch_us(created) > 60000000"""
+
+QUARANTINE_LINES_SQL = """SELECT seq, arrived_at, line, reason FROM (
+  SELECT seq, arrived_at, line,
+    CASE WHEN regexp_full_match(line, '[ \\t\\n\\x0b\\f\\r]*') THEN 'blank'
+         WHEN NOT json_valid(line) THEN 'malformed'
+         ELSE CASE WHEN json_type(line) <> 'OBJECT' THEN 'malformed'
+                   WHEN json_type(line, '$.id') IN ('BIGINT', 'UBIGINT')
+                        AND TRY_CAST(json_extract(line, '$.id') AS BIGINT) IS NOT NULL THEN NULL
+                   ELSE 'no_id' END
+    END AS reason
+  FROM post_lines
+) WHERE reason IS NOT NULL"""
+
+STREAM_BATCH_STATS_SQL = """WITH flags AS (
+  SELECT arrived_at,
+    CASE WHEN json_valid(line) THEN
+      CASE WHEN json_type(line) = 'OBJECT'
+           THEN json_type(line, '$.id') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(line, '$.id') AS BIGINT) IS NOT NULL
+           ELSE FALSE END
+    ELSE FALSE END AS is_post,
+    CASE WHEN json_valid(line) THEN
+      CASE WHEN json_type(line) = 'OBJECT' THEN coalesce(json_type(line, '$.retweeted_status') = 'OBJECT', FALSE) ELSE FALSE END
+    ELSE FALSE END AS has_original
+  FROM post_lines
+)
+SELECT to_timestamp((epoch_us(arrived_at) // 10000000 + 1) * 10) AS window_end,
+  count(*) AS lines,
+  count(*) FILTER (WHERE is_post) AS posts,
+  count(*) - count(*) FILTER (WHERE is_post) AS rejected,
+  count(*) FILTER (WHERE is_post AND has_original) AS retweets
+FROM flags GROUP BY 1"""

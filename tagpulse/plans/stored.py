@@ -151,3 +151,25 @@ def stream_as_stored(lines: DataFrame, zone: str = ARCHIVE_ZONE) -> DataFrame:
 def archive_post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The master archive rows of the live stream, in the stored layout."""
     return stream_as_stored(post_lines(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, used to test them.  A readable
+# JSON value is a string that parses as one JSON object.
+LOOKBACK_SCAN_SQL = """SELECT id, timestamp, date, hour, retweeted_status FROM stored_retweets
+WHERE timestamp BETWEEN 1750431610000000 - 30000000 AND 1750431610000000
+  AND date = strftime(make_timestamp(1750431610000000) + INTERVAL 9 HOUR, '%Y-%m-%d')
+  AND hour = hour(make_timestamp(1750431610000000) + INTERVAL 9 HOUR)"""
+
+MASTER_FLAG_CHECK_SQL = """SELECT id, timestamp, retweeted, has_original FROM (
+  SELECT id, timestamp, retweeted,
+    CASE WHEN retweeted_status <> '' AND json_valid(retweeted_status)
+         THEN json_type(retweeted_status) = 'OBJECT' ELSE FALSE END AS has_original
+  FROM stored_master
+) WHERE retweeted <> has_original"""
+
+QUARANTINE_STORED_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS source, id, timestamp, '{field}' AS field FROM {table}
+WHERE {field} <> '' AND NOT (CASE WHEN json_valid({field}) THEN json_type({field}) = 'OBJECT' ELSE FALSE END)"""
+    for table in ("stored_tweets", "stored_retweets", "stored_master")
+    for field in ("entities", "retweeted_status", "quoted_status", "extended_entities", "extended_tweet")
+)
