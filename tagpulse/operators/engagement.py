@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.schemas import ENGAGEMENT
+from tagpulse.operators.columns import bind
 from tagpulse.operators.trends import top_k
 
 OBSERVATION_COLUMNS = ["tweet_id", "tweet_content", "favorite_count", "quote_count", "retweeted_count", "total", "timestamp"]
@@ -26,24 +27,12 @@ def _counters(json_text: Column) -> Column:
     return F.from_json(json_text, ENGAGEMENT)
 
 
-def readable_observation(json_text: Column) -> Column:
-    """True when the original's JSON has an integer id and all three counters."""
-    c = _counters(json_text)
-    return (
-        c["id"].isNotNull()
-        & c["favorite_count"].isNotNull()
-        & c["quote_count"].isNotNull()
-        & c["retweet_count"].isNotNull()
-    )
-
-
 def observations(stored: DataFrame, json_col: str = "retweeted_status", keep: Sequence[str] = ("id", "timestamp")) -> DataFrame:
     """Readable observations: the original's id, JSON (unchanged) and counters.
 
     ``keep`` lists columns of the stored row carried along.
     """
-    c = _counters(F.col(json_col))
-    parsed = stored.select(*keep, F.col(json_col).alias("tweet_content"), c.alias("_c"))
+    parsed = bind(stored.select(*keep, F.col(json_col).alias("tweet_content")), "_c", _counters(F.col("tweet_content")))
     return parsed.where(
         F.col("_c.id").isNotNull()
         & F.col("_c.favorite_count").isNotNull()
@@ -63,14 +52,14 @@ def observations(stored: DataFrame, json_col: str = "retweeted_status", keep: Se
 
 def rejected_observations(stored: DataFrame, json_col: str = "retweeted_status") -> DataFrame:
     """Stored rows whose original or counters cannot be read."""
-    c = _counters(F.col(json_col))
+    c = F.col("_c")
     ok = (
         c["id"].isNotNull()
         & c["favorite_count"].isNotNull()
         & c["quote_count"].isNotNull()
         & c["retweet_count"].isNotNull()
     )
-    return stored.where(~F.coalesce(ok, F.lit(False)))
+    return bind(stored, "_c", _counters(F.col(json_col))).where(~F.coalesce(ok, F.lit(False))).drop("_c")
 
 
 def latest_observation(obs: DataFrame, group_cols: Sequence[str], order: Sequence[str] = ("timestamp", "total", "tweet_content")) -> DataFrame:

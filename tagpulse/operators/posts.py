@@ -18,6 +18,7 @@ from tagpulse.functions.json import is_valid_post, parse_created_at, parse_post,
 from tagpulse.functions.schemas import POST as POST_SCHEMA
 from tagpulse.functions.schemas import prune
 from tagpulse.functions.text import let, words
+from tagpulse.operators.columns import bind
 from tagpulse.functions.time import MICROS_PER_SECOND, micros
 
 
@@ -58,17 +59,6 @@ COUNTER_FIELDS = (
 ID_FIELDS = ("id",)
 
 
-def bind(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add column ``name`` evaluated exactly once per row.
-
-    Catalyst pushes a filter on a projected expression below the projection
-    and evaluates the expression twice.  A one-element generator is a
-    boundary filters on its output cannot cross, so an expensive value (such
-    as a JSON parse) is computed once and then filtered on.
-    """
-    return df.select("*", F.explode(F.array(value)).alias(name))
-
-
 def parse_lines(lines: DataFrame, fields=None) -> DataFrame:
     """Add the parsed ``post`` struct (NULL fields where the JSON lacks them).
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tagpulse.functions.json import is_json_object, parse_created_at, tag_texts
 from tagpulse.functions.schemas import ENGAGEMENT, ORIGINAL_TAGS, TAG_LIST
+from tagpulse.operators.columns import bind, explode_once
 
 JSON_COLUMNS = ("entities", "retweeted_status", "quoted_status", "extended_entities", "extended_tweet")
 
@@ -67,10 +68,8 @@ def decode_stored(master: DataFrame) -> DataFrame:
 def master_flag_check(master: DataFrame) -> DataFrame:
     """Rows whose ``retweeted`` flag disagrees with carrying a readable original."""
     has_original = F.coalesce((F.col("retweeted_status") != "") & is_json_object(F.col("retweeted_status")), F.lit(False))
-    return (
-        master.select("id", "timestamp", "retweeted", has_original.alias("has_original"))
-        .where(F.col("retweeted") != F.col("has_original"))
-    )
+    checked = bind(master.select("id", "timestamp", "retweeted", "retweeted_status"), "has_original", has_original)
+    return checked.where(F.col("retweeted") != F.col("has_original")).select("id", "timestamp", "retweeted", "has_original")
 
 
 def quarantine_stored(tables: dict[str, DataFrame]) -> DataFrame:
@@ -83,6 +82,8 @@ def quarantine_stored(tables: dict[str, DataFrame]) -> DataFrame:
                 for c in JSON_COLUMNS
             ]
         )
-        bad = df.select(F.lit(name).alias("source"), "id", "timestamp", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("field"))
+        bad = explode_once(
+            df.withColumn("source", F.lit(name)), F.filter(checks, lambda x: x.isNotNull()), "field", keep=("source", "id", "timestamp")
+        )
         out = bad if out is None else out.unionByName(bad)
     return out

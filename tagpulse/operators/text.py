@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions import text as tx
+from tagpulse.operators.columns import explode_once
 from tagpulse.operators.posts import POST
 from tagpulse.operators.trends import top_k
 
@@ -44,7 +45,7 @@ def hashed_counts(docs: DataFrame, num_buckets: int = NUM_BUCKETS, keep: Sequenc
     """``(seq, bucket, count)`` for every bucket holding at least one token."""
     tokens = docs.select("seq", *keep, tx.tokenize(F.col("text")).alias("words"))
     tf = HashingTF(numFeatures=num_buckets, inputCol="words", outputCol="tf").transform(tokens)
-    dense = tf.select("seq", *keep, F.posexplode(vector_to_array("tf")).alias("bucket", "c"))
+    dense = explode_once(tf, vector_to_array("tf"), "c", keep=("seq", *keep), pos="bucket")
     return dense.where(F.col("c") > 0).select("seq", *keep, F.col("bucket").cast("int"), F.col("c").cast("bigint").alias("count"))
 
 
@@ -94,7 +95,7 @@ def document_phrases(docs: DataFrame, max_n: int = 3) -> DataFrame:
 
 def term_document_frequency(doc_terms: DataFrame) -> DataFrame:
     """Number of documents containing each term (terms are distinct per document)."""
-    return doc_terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
+    return explode_once(doc_terms, F.col("terms"), "term").groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
 
 
 def dense_index(values: DataFrame, col: str, num_ranges: int, index_col: str = "index") -> DataFrame:
@@ -121,7 +122,7 @@ def dense_index(values: DataFrame, col: str, num_ranges: int, index_col: str = "
 
 def term_vocabulary(docs: DataFrame, num_ranges: int = 64) -> DataFrame:
     """Every distinct term of the texts with its alphabetical (code point) index."""
-    distinct_terms = docs.select(F.explode(tx.terms(F.col("text"))).alias("term")).distinct()
+    distinct_terms = explode_once(docs, tx.terms(F.col("text")), "term").distinct()
     return dense_index(distinct_terms, "term", num_ranges)
 
 

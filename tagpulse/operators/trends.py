@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import TagProfile, normalize_tags
 from tagpulse.functions.time import instant, lookback_ticks, micros, tumbling_end
+from tagpulse.operators.columns import explode_once
 
 
 def count_tags(rows: DataFrame, keys: Sequence[str], tags_col: str = "tags", tag_name: str = "tag") -> DataFrame:
@@ -26,7 +27,7 @@ def count_tags(rows: DataFrame, keys: Sequence[str], tags_col: str = "tags", tag
     it counts every occurrence.
     """
     return (
-        rows.select(*keys, F.explode(tags_col).alias(tag_name))
+        explode_once(rows, F.col(tags_col), tag_name, keep=keys)
         .groupBy(*keys, tag_name)
         .agg(F.count(F.lit(1)).alias("n"))
     )

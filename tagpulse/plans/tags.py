@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.tags import normalize_tags
 from tagpulse.operators import posts as P
 from tagpulse.operators import sketches, snapshots, trends
+from tagpulse.operators.columns import explode_once
 from tagpulse.sources.tables import load_profile, load_track_terms, post_lines
 
 TREND_WINDOW_S = 20
@@ -128,7 +129,7 @@ def top_tags_overall(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _exploded_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_tag_rows(spark, base_dir).select("id", F.explode("tags").alias("tag"))
+    return explode_once(stream_tag_rows(spark, base_dir), F.col("tags"), "tag", keep=("id",))
 
 
 def approx_tag_counts(spark: SparkSession, base_dir: str, k: int = SKETCH_COUNTERS) -> DataFrame:

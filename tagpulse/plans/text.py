@@ -14,6 +14,7 @@ from tagpulse.functions import text as tx
 from tagpulse.operators import entities as EN
 from tagpulse.operators import posts as P
 from tagpulse.operators import text as T
+from tagpulse.operators.columns import explode_once
 from tagpulse.sources.tables import load_entity_names, load_stopwords, post_lines
 
 TEXT_WINDOW_S = 10
@@ -68,7 +69,7 @@ def trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 trigrams per 10-second window, counting every occurrence."""
     d = windowed_docs(spark, base_dir)
-    grams = d.select("window_end", F.explode(tx.ngrams(tx.tokenize(F.col("text")), 3)).alias("ngram"))
+    grams = explode_once(d, tx.ngrams(tx.tokenize(F.col("text")), 3), "ngram", keep=("window_end",))
     return T.ranked_window_items(grams, "ngram", TOP_TRIGRAMS)
 
 
@@ -97,7 +98,7 @@ def trending_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 terms per 10-second window by the number of posts containing them."""
     stops = load_stopwords(spark, base_dir, "text")
     d = windowed_docs(spark, base_dir)
-    terms = d.select("window_end", F.explode(F.array_distinct(_filtered_terms(stops))).alias("term"))
+    terms = explode_once(d, F.array_distinct(_filtered_terms(stops)), "term", keep=("window_end",))
     return T.ranked_window_items(terms, "term", TOP_TERMS)
 
 

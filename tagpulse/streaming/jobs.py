@@ -32,6 +32,7 @@ from tagpulse.operators import engagement as E
 from tagpulse.operators import posts as P
 from tagpulse.operators import sketches, snapshots, trends
 from tagpulse.operators import text as TX
+from tagpulse.operators.columns import explode_once
 from tagpulse.sources.sinks import batch_dir, ranking_table_rows, write_batch
 
 BatchFn = Callable[[DataFrame, int], dict[str, DataFrame]]
@@ -87,7 +88,7 @@ def tag_counts_stream(lines: DataFrame, profile: TagProfile, window_s: int, wate
         rows = rows.withWatermark("arrived_at", dedup_horizon).dropDuplicatesWithinWatermark(["id"])
     else:
         rows = rows.withWatermark("arrived_at", watermark)
-    exploded = rows.select("arrived_at", F.explode("tags").alias("tag"))
+    exploded = explode_once(rows, F.col("tags"), "tag", keep=("arrived_at",))
     return (
         exploded.groupBy(F.window("arrived_at", f"{window_s} seconds").alias("w"), "tag")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -196,7 +197,7 @@ def approx_top_tags(lines: DataFrame, profile: TagProfile, out_dir: str, setting
     """
     spark = lines.sparkSession
     valid = P.valid_posts(lines, P.TAG_FIELDS)
-    tags = valid.select(F.explode(normalize_tags(P.own_tags(valid), profile)).alias("tag"))
+    tags = explode_once(valid, normalize_tags(P.own_tags(valid), profile), "tag")
     state_dir = os.path.join(out_dir, "summary")
 
     def merge(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
