@@ -57,16 +57,17 @@ def lookback_ticks(epoch_micros: Column, span_s: int, every_s: int) -> Column:
     )
 
 
-def sliding_window_end(ts: Column, span_s: int, every_s: int) -> Column:
-    """Tick of a closed lookback window for streaming aggregations.
+def closed_lookback_window(ts: Column, span_s: int, every_s: int) -> Column:
+    """Sliding ``window()`` whose windows are the closed lookbacks [T - span, T].
 
     ``window()`` windows exclude their end, so the window is one microsecond
     longer than the lookback and shifted so that its start plus the span falls
-    on a tick.  Each row joins every tick whose [T - span, T] holds it.
+    on a tick T (a multiple of ``every_s``).  Streaming aggregations need a
+    ``window()`` on the watermarked column to emit closed windows; the tick is
+    ``start + span``.
     """
     offset = (-span_s) % every_s
-    w = F.window(ts, f"{span_s * MICROS_PER_SECOND + 1} microseconds", f"{every_s} seconds", f"{offset} seconds")
-    return w.start + F.expr(f"INTERVAL {span_s} SECONDS")
+    return F.window(ts, f"{span_s * MICROS_PER_SECOND + 1} microseconds", f"{every_s} seconds", f"{offset} seconds")
 
 
 def local_wall_clock(ts: Column, zone: str) -> Column:

@@ -281,3 +281,137 @@ def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
     versions = spark.read.parquet(path)
     newest = versions.agg(F.max("batch_id")).first()[0]
     return versions.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def _lookback_windows(rows: DataFrame, ts_micros: str, span_s: int, every_s: int, watermark: str, clip_zone: str | None) -> DataFrame:
+    """Rows of an archive stream tagged with each closed lookback ``[T - span, T]`` holding them.
+
+    The event time is the store time; with ``clip_zone`` a row only counts
+    for ticks in its own local date and hour partition.
+    """
+    from tagpulse.functions.time import closed_lookback_window, instant, local_date, local_hour
+
+    timed = rows.withColumn("event_time", instant(F.col(ts_micros))).withWatermark("event_time", watermark)
+    w = closed_lookback_window(F.col("event_time"), span_s, every_s)
+    windowed = timed.select(w.alias("w"), *[c for c in timed.columns if c != "event_time"])
+    if clip_zone is not None:
+        tick = F.col("w.start") + F.expr(f"INTERVAL {span_s} SECONDS")
+        windowed = windowed.where((F.col("date") == local_date(tick, clip_zone)) & (F.col("hour") == local_hour(tick, clip_zone)))
+    return windowed
+
+
+def stored_trend(
+    tweets: DataFrame,
+    retweets: DataFrame,
+    profile: TagProfile,
+    out_dir: str,
+    settings: StreamSettings,
+    *,
+    clip: bool = True,
+    span_s: int = 30,
+    every_s: int = 20,
+    min_count: int = 3,
+    k: int = 15,
+    ttl_s: int = 7 * 86400,
+    zone: str = "+09:00",
+) -> StreamingQuery:
+    """The stored hashtag trend over streams of stored posts and retweets.
+
+    Each closed lookback is ranked once; ticks with a kept tag publish the
+    fixed key ``hashtag`` (the latest tick wins on read), ticks without one
+    publish nothing.  Outputs: ``ranking`` and ``snapshots``.
+    """
+    from tagpulse.operators.stored import stored_tag_lists
+
+    lists = stored_tag_lists(tweets, retweets, keep=("date", "hour")).withColumn("tags", normalize_tags(F.col("tags"), profile))
+    windowed = _lookback_windows(lists, "timestamp", span_s, every_s, settings.watermark, zone if clip else None)
+    counts = (
+        explode_once(windowed, F.col("tags"), "tag", keep=("w",))
+        .groupBy("w", "tag")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select((F.col("w.start") + F.expr(f"INTERVAL {span_s} SECONDS")).alias("window_end"), "tag", "n")
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        ranked = trends.rank_tags(batch, ["window_end"], min_count=min_count, k=k)
+        snaps = snapshots.tag_snapshot_rows(ranked, None, key=F.lit("hashtag"), ttl_s=ttl_s)
+        return {"ranking": ranked, "snapshots": snaps}
+
+    return _start(counts, settings, batch_fn=publish, out_dir=out_dir)
+
+
+def engagement_ranking(
+    retweets: DataFrame,
+    out_dir: str,
+    settings: StreamSettings,
+    *,
+    clip: bool = True,
+    span_s: int = 30,
+    every_s: int = 20,
+    k: int = 10,
+    ttl_s: int = 7 * 86400,
+    zone: str = "+09:00",
+) -> StreamingQuery:
+    """Rank retweeted originals per closed lookback of a stream of stored retweets.
+
+    Per tick, the latest observation of each original is kept (a streaming
+    ``max_by``), the top ``k`` are ranked, and the ranking is published under
+    ``tweetRank`` and the tick's minute key from one computation.  Outputs:
+    ``ranking``, ``snapshots`` and ``quarantine`` (rejected rows come from
+    :func:`quarantine_observations`).
+    """
+    obs = E.observations(retweets, keep=("timestamp", "date", "hour"))
+    windowed = _lookback_windows(obs, "timestamp", span_s, every_s, settings.watermark, zone if clip else None)
+    carried = ["tweet_content", "favorite_count", "quote_count", "retweeted_count", "total", "timestamp"]
+    latest = (
+        windowed.groupBy("w", "tweet_id")
+        .agg(F.max_by(F.struct(*carried), F.struct("timestamp", "total", "tweet_content")).alias("_best"))
+        .select((F.col("w.start") + F.expr(f"INTERVAL {span_s} SECONDS")).alias("window_end"), "tweet_id", "_best.*")
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        ranked = E.rank_posts(batch, ["window_end"], k)
+        snaps = snapshots.post_snapshot_rows(
+            ranked, keys=[F.lit("tweetRank"), snapshots.minute_key(F.col("window_end"))], ttl_s=ttl_s
+        )
+        return {"ranking": ranked, "snapshots": snaps}
+
+    return _start(latest, settings, batch_fn=publish, out_dir=out_dir)
+
+
+def quarantine_observations(retweets: DataFrame, out_dir: str, settings: StreamSettings) -> StreamingQuery:
+    """Write stored retweets whose original or counters cannot be read (exactly once)."""
+    return _start(E.rejected_observations(retweets), settings, out_dir=out_dir)
+
+
+def trending_terms(lines: DataFrame, stopwords, out_dir: str, settings: StreamSettings, *, window_s: int = 10, k: int = 10) -> StreamingQuery:
+    """Top terms per closed arrival window by the number of posts containing them."""
+    from tagpulse.functions import text as tx
+
+    docs = TX.documents(P.valid_posts(lines, P.TEXT_FIELDS)).withWatermark("arrived_at", settings.watermark)
+    t = tx.terms(F.col("text"))
+    if stopwords:
+        stops = list(stopwords)
+        t = F.filter(t, lambda x: ~x.isin(stops))
+    per_post = explode_once(docs, F.array_distinct(t), "term", keep=("arrived_at",))
+    counts = (
+        per_post.groupBy(F.window("arrived_at", f"{window_s} seconds").alias("w"), "term")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.col("w.end").alias("window_end"), "term", "n")
+    )
+
+    def rank(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        ranked = trends.top_k(batch, ["window_end"], [F.desc("n"), F.asc("term")], k)
+        return {"ranking": ranked.select("window_end", "rank", "term", "n")}
+
+    return _start(counts, settings, batch_fn=rank, out_dir=out_dir)
+
+
+def read_stored_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of stored archive rows (the stored layout) from files."""
+    from tagpulse.functions.schemas import STORED_POST
+
+    reader = spark.readStream.schema(STORED_POST)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)

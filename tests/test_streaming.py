@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
+from tagpulse.operators.engagement import merge_latest
 from tagpulse.plans import engagement, posts, tags
 from tagpulse.sources.stream import read_post_stream
 from tagpulse.sources.tables import load_profile
@@ -151,3 +152,87 @@ def test_approx_top_tags_stream(spark, sf01, stream_dir):
     for _, t, est in top:
         assert exact[t] - est <= posts_n * 3 / 201 + 1
         assert est <= exact[t]
+
+
+def split_archive(src_base, name, parts):
+    """Write an archive table as ``parts`` files in store-time order."""
+    d = tempfile.mkdtemp(prefix="run-archive-", dir="/tmp")
+    t = pq.read_table(os.path.join(src_base, f"{name}.parquet")).sort_by("timestamp")
+    n = t.num_rows
+    for i in range(parts):
+        lo, hi = i * n // parts, (i + 1) * n // parts
+        path = os.path.join(d, f"part-{i:03d}.parquet")
+        pq.write_table(t.slice(lo, hi - lo), path)
+        deliver_in_order(path, i)
+    return d
+
+
+@pytest.mark.parametrize("clip", [True, False])
+def test_stored_trend_stream(spark, sf01, clip):
+    from tagpulse.plans import stored
+
+    tw = S.read_stored_stream(spark, split_archive(sf01, "stored_tweets", 4), 1)
+    rt = S.read_stored_stream(spark, split_archive(sf01, "stored_retweets", 4), 1)
+    out, ck = scratch(), scratch()
+    # Stored rows can arrive minutes late, so the watermark waits ten minutes.
+    settings = S.StreamSettings(ck, watermark="10 minutes")
+    S.stored_trend(tw, rt, load_profile(spark, sf01, "stored"), out, settings, clip=clip).awaitTermination()
+    got = rows(read_out(spark, os.path.join(out, "ranking")).drop("batch_id"))
+    batch = rows((stored.trending_tags_stored if clip else stored.trending_tags_stored_full)(spark, sf01))
+    emitted = {r[0] for r in got}
+    assert emitted
+    assert sorted(got) == sorted(r for r in batch if r[0] in emitted)
+
+
+def test_engagement_ranking_stream(spark, sf01):
+    rt = S.read_stored_stream(spark, split_archive(sf01, "stored_retweets", 4), 1)
+    out, ck = scratch(), scratch()
+    S.engagement_ranking(rt, out, S.StreamSettings(ck, watermark="10 minutes")).awaitTermination()
+    got = rows(read_out(spark, os.path.join(out, "ranking")).drop("batch_id"))
+    batch = rows(engagement.trending_posts(spark, sf01).select(
+        "window_end", "tweet_id", "tweet_content", "favorite_count", "quote_count", "retweeted_count", "total", "timestamp", "rank"))
+    emitted = {r[0] for r in got}
+    assert emitted
+    assert sorted(got) == sorted(r for r in batch if r[0] in emitted)
+    snaps = rows(read_out(spark, os.path.join(out, "snapshots")).drop("batch_id"))
+    assert len(snaps) == 2 * len(emitted)
+
+
+def test_trending_terms_stream(spark, sf01, stream_dir):
+    from tagpulse.plans import text
+    from tagpulse.sources.tables import load_stopwords
+
+    out, ck = scratch(), scratch()
+    S.trending_terms(read_post_stream(spark, stream_dir, max_files_per_trigger=1), load_stopwords(spark, sf01, "text"), out,
+                     S.StreamSettings(ck)).awaitTermination()
+    got = rows(read_out(spark, os.path.join(out, "ranking")).drop("batch_id"))
+    batch = rows(text.trending_terms(spark, sf01))
+    emitted = {r[0] for r in got}
+    assert emitted
+    assert sorted(got) == sorted(r for r in batch if r[0] in emitted)
+
+
+def test_archive_stream_round_trip(spark, sf01, stream_dir):
+    from tagpulse.plans import stored
+
+    out, ck = scratch(), scratch()
+    S.archive_stream(read_post_stream(spark, stream_dir, max_files_per_trigger=2), out, S.StreamSettings(ck)).awaitTermination()
+    master = spark.read.parquet(os.path.join(out, "stored_master")).drop("batch_id")
+    expect = stored.archive_post_stream(spark, sf01)
+    cols = ["id", "timestamp", "retweeted", "entities"]
+    assert sorted(rows(master.select(*cols))) == sorted(rows(expect.select(*cols)))
+    tweets = spark.read.parquet(os.path.join(out, "stored_tweets")).count()
+    retweets = spark.read.parquet(os.path.join(out, "stored_retweets")).count()
+    assert tweets + retweets == master.count()
+
+
+def test_engagement_upsert_replay_is_idempotent(spark, sf01):
+    arch = split_archive(sf01, "stored_retweets", 3)
+    out, ck = scratch(), scratch()
+    S.engagement_upsert(S.read_stored_stream(spark, arch, 1), out, S.StreamSettings(ck)).awaitTermination()
+    latest = S.read_latest_version(spark, os.path.join(out, "latest"))
+    expect = rows(engagement.engagement_latest_upsert(spark, sf01))
+    assert sorted(rows(latest)) == sorted(expect)
+    # Replaying every batch into a fresh checkpoint on top of the same table changes nothing.
+    again = rows(merge_latest(latest, engagement.engagement_latest_upsert(spark, sf01)))
+    assert sorted(again) == sorted(expect)
