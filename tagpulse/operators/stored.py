@@ -65,6 +65,13 @@ def decode_stored(master: DataFrame) -> DataFrame:
     )
 
 
+def project_reposts(master: DataFrame) -> DataFrame:
+    """Retweet rows renamed for the engagement sample: flag, original JSON and store time."""
+    return master.where(F.col("retweeted")).select(
+        F.col("id"), F.col("retweeted").alias("is_retweeted"), F.col("retweeted_status").alias("tweet_content"), "timestamp"
+    )
+
+
 def master_flag_check(master: DataFrame) -> DataFrame:
     """Rows whose ``retweeted`` flag disagrees with carrying a readable original."""
     has_original = F.coalesce((F.col("retweeted_status") != "") & is_json_object(F.col("retweeted_status")), F.lit(False))

@@ -70,6 +70,11 @@ def observation_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.rejected_observations(stored_table(spark, base_dir, "stored_retweets"))
 
 
+def sample_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Master rows flagged as retweets whose original or counters cannot be read."""
+    return E.rejected_observations(stored_table(spark, base_dir, "stored_master").where(F.col("retweeted")))
+
+
 def sample_reposts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to ten retweet observations per closed 10-second lookback."""
     flagged = stored_table(spark, base_dir, "stored_master").where(F.col("retweeted"))

@@ -22,6 +22,7 @@ from tagpulse.functions.tags import normalize_tags
 from tagpulse.functions.time import local_date, local_hour, micros
 from tagpulse.operators import snapshots, stored, trends
 from tagpulse.sources.archive import ARCHIVE_ZONE, scan_range, stored_table
+from tagpulse.sources.sinks import write_partitioned
 from tagpulse.sources.tables import load_profile, post_lines
 
 LOOKBACK_S = 30
@@ -97,6 +98,14 @@ def decode_stored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded_master(spark, base_dir).drop("date", "hour")
 
 
+def write_decoded_archive(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write the decoded master rows as Parquet partitioned by ``date`` and ``hour``.
+
+    Rewriting replaces only the partitions present in the input.
+    """
+    write_partitioned(decoded_master(spark, base_dir), out_path, ("date", "hour"))
+
+
 def master_flag_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Master rows whose retweet flag disagrees with carrying a readable original."""
     return stored.master_flag_check(stored_table(spark, base_dir, "stored_master"))

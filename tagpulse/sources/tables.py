@@ -34,6 +34,21 @@ def post_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "post_lines").select("seq", "arrived_at", "line")
 
 
+def infer_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON post files inferring the schema (batch only, for exploration).
+
+    Jobs use the fixed post schema instead: inference scans the data first
+    and a field missing from every row would not exist at all.
+    """
+    return spark.read.json(path)
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a DataFrame to SQL as a temporary view and return it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def _bounded_collect(df: DataFrame, what: str) -> list:
     rows = df.limit(MAX_DICTIONARY_ROWS + 1).collect()
     if len(rows) > MAX_DICTIONARY_ROWS:

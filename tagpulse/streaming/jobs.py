@@ -75,6 +75,13 @@ def _start(df: DataFrame, settings: StreamSettings, *, mode: str = "append", bat
     return w.format("parquet").option("path", out_dir).start()
 
 
+def preview_stream(df: DataFrame, settings: StreamSettings, rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch's first rows to the console (a debugging sink)."""
+    w = df.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+    w = w.option("checkpointLocation", settings.checkpoint).outputMode("append")
+    return (w.trigger(availableNow=True) if settings.trigger == "available_now" else w.trigger(processingTime=settings.trigger)).start()
+
+
 def quarantine_stream(lines: DataFrame, out_dir: str, settings: StreamSettings) -> StreamingQuery:
     """Write every rejected line, with its reason, to ``out_dir`` (exactly once)."""
     return _start(P.quarantine_lines(lines), settings, out_dir=out_dir)

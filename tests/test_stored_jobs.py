@@ -184,3 +184,18 @@ def test_snapshot_payload_rows(spark, base):
             if isinstance(e, list) and len(e) == 2 and isinstance(e[0], str) and B.is_int(e[1]):
                 expect.append((r["snap_id"], r["key"], B.micros(r["written_at"]), i + 1, e[0], e[1]))
     assert sorted(rows(snapshots.snapshot_payload_rows(spark, base))) == sorted(expect)
+
+
+def test_decoded_archive_is_partitioned(spark, base):
+    import os
+    import tempfile
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-decoded-", dir="/tmp"), "decoded")
+    stored.write_decoded_archive(spark, base, out)
+    parts = sorted(p for p in os.listdir(out) if p.startswith("date="))
+    assert parts
+    back = spark.read.parquet(out)
+    assert back.count() == len(B.table(base, "stored_master"))
+    expect = sorted({(r["date"], r["hour"]) for r in B.table(base, "stored_master")})
+    got = sorted((str(r[0]), r[1]) for r in back.select("date", "hour").distinct().collect())
+    assert got == expect

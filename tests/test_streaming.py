@@ -236,3 +236,20 @@ def test_engagement_upsert_replay_is_idempotent(spark, sf01):
     # Replaying every batch into a fresh checkpoint on top of the same table changes nothing.
     again = rows(merge_latest(latest, engagement.engagement_latest_upsert(spark, sf01)))
     assert sorted(again) == sorted(expect)
+
+
+def test_raw_trend_stream_publishes_day_keys(spark, sf01, stream_dir):
+    from tagpulse.functions.time import DAY_KEY
+
+    out, ck = scratch(), scratch()
+    lines = read_post_stream(spark, stream_dir, max_files_per_trigger=1)
+    S.trending_tags(lines, load_profile(spark, sf01, "raw"), out, S.StreamSettings(ck), k=10, key_format=DAY_KEY, ttl_s=300).awaitTermination()
+    got = rows(read_out(spark, os.path.join(out, "ranking")).drop("batch_id"))
+    batch = rows(tags.trending_tags_raw(spark, sf01))
+    emitted = {r[0] for r in got}
+    assert emitted and sorted(got) == sorted(r for r in batch if r[0] in emitted)
+    table = read_out(spark, os.path.join(out, "ranking_table")).drop("batch_id")
+    assert table.columns == ["Words", "total"] and table.count() == len(got)
+    snaps = rows(read_out(spark, os.path.join(out, "snapshots")).drop("batch_id"))
+    for key, payload, written, expires in snaps:
+        assert len(key) == 10 and key[2] == "/" and expires - written == 300 * 1_000_000
