@@ -14,6 +14,10 @@ query resumes where it stopped.  Conventions:
 * Rejected lines are written to a quarantine output instead of being dropped.
 * Keyed state is bounded: de-duplication forgets ids after a horizon, and the
   approximate top-k keeps a fixed number of counters.
+* A job that needs a second stateful step after a custom stateful one (count
+  each post once, then window) runs as two streams joined by storage:
+  :func:`dedupe_stream` writes first deliveries as a raw line stream that the
+  trend job reads.
 """
 
 from __future__ import annotations
@@ -87,14 +91,11 @@ def quarantine_stream(lines: DataFrame, out_dir: str, settings: StreamSettings)
     return _start(P.quarantine_lines(lines), settings, out_dir=out_dir)
 
 
-def tag_counts_stream(lines: DataFrame, profile: TagProfile, window_s: int, watermark: str, *, dedup_horizon: str | None = None) -> DataFrame:
+def tag_counts_stream(lines: DataFrame, profile: TagProfile, window_s: int, watermark: str) -> DataFrame:
     """Streaming ``(window_end, tag, n)`` counts over closed arrival windows."""
     valid = P.valid_posts(lines, P.TAG_FIELDS)
-    rows = valid.select("seq", "arrived_at", P.POST["id"].alias("id"), normalize_tags(P.own_tags(valid), profile).alias("tags"))
-    if dedup_horizon is not None:
-        rows = rows.withWatermark("arrived_at", dedup_horizon).dropDuplicatesWithinWatermark(["id"])
-    else:
-        rows = rows.withWatermark("arrived_at", watermark)
+    rows = valid.select("seq", "arrived_at", normalize_tags(P.own_tags(valid), profile).alias("tags"))
+    rows = rows.withWatermark("arrived_at", watermark)
     exploded = explode_once(rows, F.col("tags"), "tag", keep=("arrived_at",))
     return (
         exploded.groupBy(F.window("arrived_at", f"{window_s} seconds").alias("w"), "tag")
@@ -115,16 +116,16 @@ def trending_tags(
     key_format: str = SECOND_KEY,
     ttl_s: int | None = 3600,
     publish_empty: bool = True,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """The live hashtag trend: rank closed windows and publish expiring snapshots.
 
     Outputs under ``out_dir``: ``ranking`` (window_end, rank, tag, n),
     ``ranking_table`` (Words, total) and ``snapshots`` (key, payload,
     written_at, expires_at).  With ``publish_empty`` a window that had tags
-    but none reaching ``min_count`` publishes ``[]``.
+    but none reaching ``min_count`` publishes ``[]``.  To count each post
+    once, read the output of :func:`dedupe_stream` as ``lines``.
     """
-    counts = tag_counts_stream(lines, profile, window_s, settings.watermark, dedup_horizon=dedup_horizon)
+    counts = tag_counts_stream(lines, profile, window_s, settings.watermark)
 
     def publish(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         ranked = trends.rank_tags(batch, ["window_end"], min_count=min_count, k=k)
@@ -162,14 +163,50 @@ def batch_stats_stream(lines: DataFrame, out_dir: str, settings: StreamSettings,
     return _start(stats, settings, out_dir=out_dir)
 
 
-def dedupe_stream(lines: DataFrame, out_dir: str, settings: StreamSettings, horizon: str = "15 minutes") -> StreamingQuery:
-    """First deliveries only: a repeat of an id seen within ``horizon`` is dropped.
+def _first_delivery(horizon_ms: int):
+    """Group-state function: emit an id's smallest-seq line once, then remember the id.
 
-    State holds each id until the watermark passes its first arrival plus the
-    horizon, so memory is bounded by the ids of one horizon.
+    The state is one flag per id, dropped by an event-time timeout
+    ``horizon_ms`` after the first delivery, so it holds the ids of one
+    horizon.  Within a micro-batch the smallest ``seq`` wins, as in the batch
+    definition.
+    """
+    import pandas as pd
+
+    def run(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists or rows.empty:
+            return
+        first = rows.loc[[rows["seq"].idxmin()]]
+        state.update((True,))
+        arrived_ms = int(pd.Timestamp(first["arrived_at"].iloc[0]).timestamp() * 1000)
+        state.setTimeoutTimestamp(arrived_ms + horizon_ms)
+        yield first
+
+    return run
+
+
+def dedupe_stream(lines: DataFrame, out_dir: str, settings: StreamSettings, horizon_s: int = 900) -> StreamingQuery:
+    """Write each post's first delivery only, as raw lines ``(id, seq, arrived_at, line)``.
+
+    A repeat of an id seen within ``horizon_s`` is dropped; when several
+    deliveries meet in one micro-batch the smallest ``seq`` is kept.  The
+    output is itself a raw post stream, so any job (for example
+    :func:`trending_tags`) can read it to count each post once.  Rows of one
+    output batch are not in arrival order, so the reading job must take each
+    committed batch whole (no per-trigger file cap) or use a watermark delay
+    longer than this job's trigger interval.
     """
-    valid = P.valid_posts(lines, P.ID_FIELDS).select(P.POST["id"].alias("id"), "seq", "arrived_at")
-    first = valid.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(["id"])
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    parsed = P.parse_lines(lines, P.ID_FIELDS).where(P.POST["id"].isNotNull())
+    rows = parsed.select(P.POST["id"].alias("id"), "seq", "arrived_at", "line")
+    first = rows.withWatermark("arrived_at", settings.watermark).groupBy("id").applyInPandasWithState(
+        _first_delivery(horizon_s * 1000), rows.schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+    )
     return _start(first, settings, out_dir=out_dir)
 
 

@@ -128,14 +128,26 @@ def test_trending_posts_stream(spark, sf01, stream_dir):
     assert sorted(got) == sorted(r for r in batch if r[0] in emitted)
 
 
-def test_dedupe_stream_keeps_one_row_per_id(spark, sf01, stream_dir):
+def test_dedupe_stream_keeps_first_delivery(spark, sf01):
+    src = split_stream(sf01, 3)
     out, ck = scratch(), scratch()
-    S.dedupe_stream(read_post_stream(spark, stream_dir, max_files_per_trigger=1), out, S.StreamSettings(ck)).awaitTermination()
+    S.dedupe_stream(read_post_stream(spark, src, max_files_per_trigger=1), out, S.StreamSettings(ck)).awaitTermination()
     got = rows(read_out(spark, out).select("id", "seq"))
-    ids = [r[0] for r in got]
-    assert len(ids) == len(set(ids))
-    batch = {r[0]: r[1] for r in rows(posts.dedupe_posts(spark, sf01).select("id", "first_seq"))}
-    assert set(ids) == set(batch)
+    batch = rows(posts.dedupe_posts(spark, sf01).select("id", "first_seq"))
+    assert sorted(got) == sorted(batch)
+
+
+def test_trend_over_first_deliveries_equals_dedup_batch(spark, sf01):
+    src = split_stream(sf01, 3)
+    firsts, ck1, out, ck2 = scratch(), scratch(), scratch(), scratch()
+    S.dedupe_stream(read_post_stream(spark, src, max_files_per_trigger=1), firsts, S.StreamSettings(ck1)).awaitTermination()
+    # Each committed batch of the first stage is read whole.
+    staged = read_post_stream(spark, firsts)
+    S.trending_tags(staged, load_profile(spark, sf01, "stream"), out, S.StreamSettings(ck2)).awaitTermination()
+    got = rows(read_out(spark, os.path.join(out, "ranking")).drop("batch_id"))
+    batch = rows(tags.trending_tags_stream_dedup(spark, sf01))
+    emitted = {r[0] for r in got}
+    assert emitted and sorted(got) == sorted(r for r in batch if r[0] in emitted)
 
 
 def test_approx_top_tags_stream(spark, sf01, stream_dir):
