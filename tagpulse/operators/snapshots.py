@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.payloads import ranked_items, string_list_json, tag_pairs_json
 from tagpulse.functions.time import seconds_interval, time_key
+from tagpulse.operators.trends import top_k
 
 HOUR = 3600
 DAY = 86400
@@ -65,23 +66,35 @@ def payload_rows(snaps: DataFrame) -> DataFrame:
 
 
 def tag_snapshot_rows(
-    ranked: DataFrame,
-    windows: DataFrame | None,
+    counts: DataFrame,
     *,
     key: Column,
     ttl_s: int | None,
+    min_count: int,
+    k: int,
+    publish_empty: bool,
     window_col: str = "window_end",
 ) -> DataFrame:
     """Snapshot rows of a tag ranking: one write per window.
 
-    ``ranked`` holds ``(window_end, rank, tag, n)`` after the top-k cut.  When
-    ``windows`` is given, each of its windows gets a row and windows without
-    ranked tags publish ``[]``; otherwise only windows with ranked tags do.
-    ``key`` is an expression of ``window_end``.
+    ``counts`` holds ``(window_end, tag, n)``.  The ranking keeps tags with
+    ``n >= min_count``, top ``k`` by n descending then tag.  With
+    ``publish_empty`` every window that had a tag publishes, ``[]`` when no
+    tag is kept; otherwise only windows with kept tags do.  ``key`` is an
+    expression of ``window_end``.
+
+    Kept tags are a prefix of the window's tags in ranking order, so the top
+    k of all tags holds the top k of the kept ones: one ranking pass serves
+    both the payload and the set of windows, without a join or a second scan.
     """
-    per_window = ranked.groupBy(window_col).agg(ranked_items(F.col("rank"), F.col("tag"), F.col("n")).alias("items"))
-    if windows is not None:
-        per_window = windows.select(window_col).join(per_window, window_col, "left")
+    order = [F.desc("n"), F.asc("tag")]
+    if publish_empty:
+        ranked = top_k(counts, [window_col], order, k)
+        kept = F.when(F.col("n") >= min_count, F.struct(F.col("rank").alias("r"), F.col("tag"), F.col("n")))
+        per_window = ranked.groupBy(window_col).agg(F.array_sort(F.collect_list(kept)).alias("items"))
+    else:
+        ranked = top_k(counts.where(F.col("n") >= min_count), [window_col], order, k)
+        per_window = ranked.groupBy(window_col).agg(ranked_items(F.col("rank"), F.col("tag"), F.col("n")).alias("items"))
     return per_window.select(
         key.alias("key"),
         tag_pairs_json(F.col("items")).alias("payload"),

@@ -41,31 +41,58 @@ def remove_stop_tokens(tokens: DataFrame, stopwords: Sequence[str], col: str = "
     return tokens.select("seq", F.filter(col, lambda w: ~F.array_contains(stops_l, F.lower(w))).alias("filtered"))
 
 
-def hashed_counts(docs: DataFrame, num_buckets: int = NUM_BUCKETS, keep: Sequence[str] = ()) -> DataFrame:
-    """``(seq, bucket, count)`` for every bucket holding at least one token."""
+# Bucket number of the one marker row per document added by ``hashed_counts``.
+DOC_MARKER = -1
+
+
+def hashed_counts(docs: DataFrame, num_buckets: int = NUM_BUCKETS, keep: Sequence[str] = (), doc_rows: bool = False) -> DataFrame:
+    """``(seq, bucket, count)`` for every bucket holding at least one token.
+
+    With ``doc_rows`` each document also gets one row with bucket
+    ``DOC_MARKER`` and count 0, so documents without tokens are still
+    counted by aggregates over the result.
+    """
     tokens = docs.select("seq", *keep, tx.tokenize(F.col("text")).alias("words"))
     tf = HashingTF(numFeatures=num_buckets, inputCol="words", outputCol="tf").transform(tokens)
-    dense = explode_once(tf, vector_to_array("tf"), "c", keep=("seq", *keep), pos="bucket")
-    return dense.where(F.col("c") > 0).select("seq", *keep, F.col("bucket").cast("int"), F.col("c").cast("bigint").alias("count"))
+    counts = vector_to_array("tf")
+    entries = F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit(num_buckets - 1)), lambda i: F.struct(i.alias("bucket"), counts[i].alias("c"))),
+        lambda e: e["c"] > 0,
+    )
+    if doc_rows:
+        entries = F.concat(F.array(F.struct(F.lit(DOC_MARKER).alias("bucket"), F.lit(0.0).alias("c"))), entries)
+    rows = explode_once(tf, entries, "e", keep=("seq", *keep))
+    return rows.select("seq", *keep, F.col("e.bucket").cast("int").alias("bucket"), F.col("e.c").cast("bigint").alias("count"))
 
 
-def idf_weights(counts: DataFrame, docs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def idf_weights(docs: DataFrame, group_cols: Sequence[str] = (), num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """TF-IDF weights ``count * ln((N + 1) / (df + 1))`` per document and bucket.
 
     N (documents, including those without tokens) and df (documents with a
     non-zero count in the bucket) are computed per group, e.g. per window, or
-    over all documents when ``group_cols`` is empty.  The statistics table has
-    at most one row per group and bucket.
+    over all documents when ``group_cols`` is empty.
+
+    Each document is parsed and hashed once: its bucket counts and one marker
+    row are checkpointed, then one aggregate gives df per bucket and N (the
+    marker rows), and the counts are joined to those statistics.  Over all
+    documents the statistics have at most ``num_buckets`` rows and are
+    broadcast; per window they are joined by (window, bucket).
     """
+    from tagpulse.sources.checkpoints import reliable_checkpoint
+
     g = list(group_cols)
     if not g:
-        counts = counts.withColumn("_all", F.lit(0))
         docs = docs.withColumn("_all", F.lit(0))
         g = ["_all"]
-    df_table = counts.groupBy(*g, "bucket").agg(F.count(F.lit(1)).alias("df"))
-    n_table = docs.groupBy(*g).agg(F.count(F.lit(1)).alias("N"))
-    stats = df_table.join(n_table, g, "inner")
-    weighted = counts.join(stats, [*g, "bucket"], "inner")
+    rows = reliable_checkpoint(hashed_counts(docs, num_buckets, keep=g, doc_rows=True))
+    per_bucket = rows.groupBy(*g, "bucket").agg(F.count(F.lit(1)).alias("df"))
+    n_table = per_bucket.where(F.col("bucket") == DOC_MARKER).select(*g, F.col("df").alias("N"))
+    stats = per_bucket.where(F.col("bucket") != DOC_MARKER).join(n_table, g, "inner")
+    if group_cols:
+        weighted = rows.where(F.col("bucket") != DOC_MARKER).join(stats, [*g, "bucket"], "inner")
+    else:
+        # One statistics row per bucket: bounded by num_buckets.
+        weighted = rows.where(F.col("bucket") != DOC_MARKER).join(F.broadcast(stats), [*g, "bucket"], "inner")
     out_groups = [c for c in g if c != "_all"]
     return weighted.select(
         *out_groups,
@@ -120,8 +147,14 @@ def dense_index(values: DataFrame, col: str, num_ranges: int, index_col: str = "
     return local.join(F.broadcast(offsets), "_range").select(col, (F.col("_off") + F.col("_i") - 1).cast("int").alias(index_col))
 
 
-def term_vocabulary(docs: DataFrame, num_ranges: int = 64) -> DataFrame:
-    """Every distinct term of the texts with its alphabetical (code point) index."""
+def term_vocabulary(docs: DataFrame, num_ranges: int | None = None) -> DataFrame:
+    """Every distinct term of the texts with its alphabetical (code point) index.
+
+    The number of sorted ranges defaults to the session's shuffle
+    parallelism, so range sizes stay bounded as the vocabulary grows.
+    """
+    if num_ranges is None:
+        num_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct_terms = explode_once(docs, tx.terms(F.col("text")), "term").distinct()
     return dense_index(distinct_terms, "term", num_ranges)
 

@@ -55,10 +55,15 @@ def normalized_tags_stored(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("source", "id", "timestamp", F.array_sort("tags").alias("tags"))
 
 
-def stored_trend(spark: SparkSession, base_dir: str, *, clip: bool) -> DataFrame:
+def stored_tick_counts(spark: SparkSession, base_dir: str, *, clip: bool) -> DataFrame:
+    """``(window_end, tag, n)``: stored rows per tick's lookback holding each tag."""
     rows = stored_tag_rows(spark, base_dir)
     ticked = trends.lookback_rows(rows, F.col("timestamp"), LOOKBACK_S, EVERY_S, clip_zone=ARCHIVE_ZONE if clip else None)
-    counts = trends.count_tags(ticked.select("window_end", "tags"), ["window_end"])
+    return trends.count_tags(ticked.select("window_end", "tags"), ["window_end"])
+
+
+def stored_trend(spark: SparkSession, base_dir: str, *, clip: bool) -> DataFrame:
+    counts = stored_tick_counts(spark, base_dir, clip=clip)
     return trends.rank_tags(counts, ["window_end"], min_count=MIN_COUNT, k=STORED_TOP_K)
 
 
@@ -74,8 +79,10 @@ def trending_tags_stored_full(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stored_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes of the fixed key ``hashtag``: one per tick with a non-empty ranking."""
-    ranked = trending_tags_stored(spark, base_dir)
-    return snapshots.tag_snapshot_rows(ranked, None, key=F.lit("hashtag"), ttl_s=SNAPSHOT_TTL_S)
+    counts = stored_tick_counts(spark, base_dir, clip=True)
+    return snapshots.tag_snapshot_rows(
+        counts, key=F.lit("hashtag"), ttl_s=SNAPSHOT_TTL_S, min_count=MIN_COUNT, k=STORED_TOP_K, publish_empty=False
+    )
 
 
 def trending_tags_stored_at(spark: SparkSession, base_dir: str, as_of: datetime, *, clip: bool = True) -> DataFrame:

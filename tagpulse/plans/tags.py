@@ -65,10 +65,9 @@ def publish_tag_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     Windows that had tags but no tag reaching the threshold publish ``[]``.
     """
     counts = trends.tumbling_tag_counts(stream_tag_rows(spark, base_dir), TREND_WINDOW_S)
-    ranked = trends.rank_tags(counts, ["window_end"], min_count=MIN_COUNT, k=STREAM_TOP_K)
-    windows = counts.select("window_end").distinct()
     return snapshots.tag_snapshot_rows(
-        ranked, windows, key=snapshots.second_key(F.col("window_end")), ttl_s=STREAM_SNAPSHOT_TTL_S
+        counts, key=snapshots.second_key(F.col("window_end")), ttl_s=STREAM_SNAPSHOT_TTL_S,
+        min_count=MIN_COUNT, k=STREAM_TOP_K, publish_empty=True,
     )
 
 
@@ -81,9 +80,10 @@ def trending_tags_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 def raw_tag_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot writes of the raw trend: day key, five-minute expiry, ``[]`` when empty."""
     counts = trends.tumbling_tag_counts(stream_tag_rows(spark, base_dir, profile="raw"), TREND_WINDOW_S)
-    ranked = trends.rank_tags(counts, ["window_end"], min_count=MIN_COUNT, k=RAW_TOP_K)
-    windows = counts.select("window_end").distinct()
-    return snapshots.tag_snapshot_rows(ranked, windows, key=snapshots.day_key(F.col("window_end")), ttl_s=RAW_SNAPSHOT_TTL_S)
+    return snapshots.tag_snapshot_rows(
+        counts, key=snapshots.day_key(F.col("window_end")), ttl_s=RAW_SNAPSHOT_TTL_S,
+        min_count=MIN_COUNT, k=RAW_TOP_K, publish_empty=True,
+    )
 
 
 def trending_tags_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,15 +50,13 @@ def hashed_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tf_idf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashed counts weighted by IDF fitted on all documents."""
-    d = docs(spark, base_dir)
-    return T.idf_weights(T.hashed_counts(d, NUM_BUCKETS), d)
+    return T.idf_weights(docs(spark, base_dir), num_buckets=NUM_BUCKETS)
 
 
 def tf_idf_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashed counts weighted by IDF fitted within each 10-second window."""
     d = windowed_docs(spark, base_dir)
-    counts = T.hashed_counts(d, NUM_BUCKETS, keep=["window_end"])
-    return T.idf_weights(counts, d, ["window_end"]).select("window_end", "seq", "bucket", "weight")
+    return T.idf_weights(d, ["window_end"], NUM_BUCKETS).select("window_end", "seq", "bucket", "weight")
 
 
 def trigrams(spark: SparkSession, base_dir: str) -> DataFrame:

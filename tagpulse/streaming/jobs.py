@@ -129,8 +129,9 @@ def trending_tags(
 
     def publish(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         ranked = trends.rank_tags(batch, ["window_end"], min_count=min_count, k=k)
-        windows = batch.select("window_end").distinct() if publish_empty else None
-        snaps = snapshots.tag_snapshot_rows(ranked, windows, key=time_key(F.col("window_end"), key_format), ttl_s=ttl_s)
+        snaps = snapshots.tag_snapshot_rows(
+            batch, key=time_key(F.col("window_end"), key_format), ttl_s=ttl_s, min_count=min_count, k=k, publish_empty=publish_empty
+        )
         return {"ranking": ranked, "ranking_table": ranking_table_rows(ranked), "snapshots": snaps}
 
     return _start(counts, settings, batch_fn=publish, out_dir=out_dir)
@@ -264,8 +265,7 @@ def tf_idf_per_batch(lines: DataFrame, out_dir: str, settings: StreamSettings, *
         docs = TX.documents(P.valid_posts(batch, P.TEXT_FIELDS)).withColumn(
             "window_end", F.window("arrived_at", f"{window_s} seconds").end
         )
-        counts = TX.hashed_counts(docs, num_buckets, keep=["window_end"])
-        return {"weights": TX.idf_weights(counts, docs, ["window_end"]).select("window_end", "seq", "bucket", "weight")}
+        return {"weights": TX.idf_weights(docs, ["window_end"], num_buckets).select("window_end", "seq", "bucket", "weight")}
 
     return _start(lines, settings, batch_fn=fit, out_dir=out_dir)
 
@@ -378,7 +378,7 @@ def stored_trend(
 
     def publish(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         ranked = trends.rank_tags(batch, ["window_end"], min_count=min_count, k=k)
-        snaps = snapshots.tag_snapshot_rows(ranked, None, key=F.lit("hashtag"), ttl_s=ttl_s)
+        snaps = snapshots.tag_snapshot_rows(batch, key=F.lit("hashtag"), ttl_s=ttl_s, min_count=min_count, k=k, publish_empty=False)
         return {"ranking": ranked, "snapshots": snaps}
 
     return _start(counts, settings, batch_fn=publish, out_dir=out_dir)
