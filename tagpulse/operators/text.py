@@ -54,10 +54,12 @@ def hashed_counts(docs: DataFrame, num_buckets: int = NUM_BUCKETS, keep: Sequenc
     """
     tokens = docs.select("seq", *keep, tx.tokenize(F.col("text")).alias("words"))
     tf = HashingTF(numFeatures=num_buckets, inputCol="words", outputCol="tf").transform(tokens)
-    counts = vector_to_array("tf")
-    entries = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(num_buckets - 1)), lambda i: F.struct(i.alias("bucket"), counts[i].alias("c"))),
-        lambda e: e["c"] > 0,
+    entries = tx.let(
+        vector_to_array("tf"),
+        lambda counts: F.filter(
+            F.transform(F.sequence(F.lit(0), F.lit(num_buckets - 1)), lambda i: F.struct(i.alias("bucket"), counts[i].alias("c"))),
+            lambda e: e["c"] > 0,
+        ),
     )
     if doc_rows:
         entries = F.concat(F.array(F.struct(F.lit(DOC_MARKER).alias("bucket"), F.lit(0.0).alias("c"))), entries)
