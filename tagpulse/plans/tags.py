@@ -145,6 +145,31 @@ def approx_top_tags(spark: SparkSession, base_dir: str, k: int = SKETCH_COUNTERS
     return trends.top_k(top, [], [F.desc("n_est"), F.asc("tag")], STREAM_TOP_K).select("rank", "tag", "n_est")
 
 
+def approx_top_tags_stream(spark: SparkSession, base_dir: str, counters: int = SKETCH_COUNTERS) -> DataFrame:
+    """The running approximate top 20, computed by streaming the post lines.
+
+    The stream's only state is a Misra-Gries summary of at most ``counters``
+    rows.  This runs the stream over the lines present now (in a fresh
+    directory under the session's checkpoint directory) and returns the
+    ranking after the last micro-batch.
+    """
+    import os
+    import uuid
+
+    from tagpulse.sources.checkpoints import checkpoint_dir
+    from tagpulse.sources.stream import read_post_stream, stream_path
+    from tagpulse.streaming import jobs
+
+    run = os.path.join(checkpoint_dir(spark), f"approx-top-tags-{uuid.uuid4().hex}")
+    lines = read_post_stream(spark, stream_path(base_dir, "post_lines"))
+    query = jobs.approx_top_tags(
+        lines, load_profile(spark, base_dir, "stream"), os.path.join(run, "out"),
+        jobs.StreamSettings(os.path.join(run, "checkpoint")), counters=counters, k=STREAM_TOP_K,
+    )
+    query.awaitTermination()
+    return jobs.read_latest_version(spark, os.path.join(run, "out", "top")).select("rank", "tag", "n_est")
+
+
 def approx_distinct_posts_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct post ids per normalised tag."""
     return sketches.approx_distinct_per_key(_exploded_tags(spark, base_dir), "tag", "id")

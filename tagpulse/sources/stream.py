@@ -7,12 +7,24 @@ socket yields lines stamped with their arrival time.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.schemas import POST_LINES
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A path the file stream source accepts for table ``name`` under ``base_dir``.
+
+    The stream source reads directories or globs, not single files; a glob
+    matching the table's own name covers a one-file table and a directory of
+    part files alike.
+    """
+    return os.path.join(base_dir, f"{name}.parque[t]")
+
+
 def read_post_stream(
     spark: SparkSession,
     path: str | None = None,

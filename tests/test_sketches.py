@@ -33,9 +33,11 @@ def test_approx_tag_counts(spark, base):
         assert abs(est - n[t]) <= 0.001 * P
 
 
-def test_approx_top_tags(spark, base):
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_approx_top_tags(spark, base, as_stream):
     n, P, _ = exact(base)
-    got = rows(tags.approx_top_tags(spark, base).orderBy("rank"))
+    job = tags.approx_top_tags_stream if as_stream else tags.approx_top_tags
+    got = rows(job(spark, base).orderBy("rank"))
     ordered = sorted(n.values(), reverse=True)
     assert len(got) == min(20, len(n))
     c20 = ordered[min(20, len(ordered)) - 1]
