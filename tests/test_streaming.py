@@ -265,3 +265,15 @@ def test_raw_trend_stream_publishes_day_keys(spark, sf01, stream_dir):
     snaps = rows(read_out(spark, os.path.join(out, "snapshots")).drop("batch_id"))
     for key, payload, written, expires in snaps:
         assert len(key) == 10 and key[2] == "/" and expires - written == 300 * 1_000_000
+
+
+def test_tf_idf_per_batch_equals_windowed_fit(spark, sf01, stream_dir):
+    from tagpulse.plans import text
+
+    out, ck = scratch(), scratch()
+    # One micro-batch holds whole windows, so the per-batch fit equals the per-window fit.
+    S.tf_idf_per_batch(read_post_stream(spark, stream_dir), out, S.StreamSettings(ck)).awaitTermination()
+    got = {(r[0], r[1], r[2]): r[3] for r in rows(read_out(spark, os.path.join(out, "weights")).drop("batch_id"))}
+    want = {(r[0], r[1], r[2]): r[3] for r in rows(text.tf_idf_per_window(spark, sf01))}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
