@@ -69,11 +69,3 @@ def tag_texts(hashtags_text: Column) -> Column:
     """``hashtags[].text`` with NULL elements and NULL texts removed."""
     return F.filter(hashtags_text, lambda t: t.isNotNull())
 
-
-def json_tags(json_text: Column, path_schema, getter) -> Column:
-    """Tags read from a JSON string column; NULL when unreadable or absent.
-
-    ``getter`` maps the parsed struct to its ``hashtags.text`` array.
-    """
-    parsed = F.from_json(json_text, path_schema)
-    return tag_texts(getter(parsed))

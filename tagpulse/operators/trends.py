@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions.tags import TagProfile, normalize_tags
 from tagpulse.functions.time import instant, lookback_ticks, micros, tumbling_end
 from tagpulse.operators.columns import explode_once
 
@@ -46,11 +45,6 @@ def rank_tags(counts: DataFrame, group_cols: Sequence[str], *, min_count: int, k
     return ranked.select(*group_cols, "rank", tag_col, "n")
 
 
-def with_tags(rows: DataFrame, raw_tags: Column, profile: TagProfile, name: str = "tags") -> DataFrame:
-    """Add the normalised tag list of each row."""
-    return rows.withColumn(name, normalize_tags(raw_tags, profile))
-
-
 def tumbling_tag_counts(rows: DataFrame, seconds: int, ts_col: str = "arrived_at") -> DataFrame:
     """``(window_end, tag, n)`` over epoch-aligned tumbling windows."""
     windowed = rows.select(tumbling_end(F.col(ts_col), seconds).alias("window_end"), "tags")

@@ -1,7 +1,6 @@
 """Jobs over the stored archives and the snapshot history, compared with brute-force versions."""
 
 import json
-from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
