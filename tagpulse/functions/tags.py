@@ -58,10 +58,9 @@ def normalize_tags(tags: Column, profile: TagProfile) -> Column:
     A NULL list gives an empty list, so the result is never NULL.
     """
     t = F.filter(F.coalesce(tags, F.array().cast("array<string>")), lambda x: x.isNotNull())
-    if profile.upper:
-        t = F.transform(t, lambda x: F.upper(x))
-    if profile.aliases:
-        t = F.transform(t, lambda x: apply_aliases(x, profile.aliases))
+    if profile.upper or profile.aliases:
+        # One pass over the tags: upper-case, then the ordered alias rules.
+        t = F.transform(t, lambda x: apply_aliases(F.upper(x) if profile.upper else x, profile.aliases))
     if profile.split_dash:
         t = F.flatten(F.transform(t, lambda x: F.split(x, "-", -1)))
     if profile.distinct:

@@ -54,12 +54,19 @@ def let(value: Column, body) -> Column:
 
 
 def _ngrams(t: Column, n: int) -> Column:
+    """n-grams of an array bound to a lambda variable.
+
+    The k-th n-gram joins elements k .. k+n-1; zipping the array with its
+    copies shifted by 1 .. n-1 builds all of them without slicing per n-gram.
+    """
     if n == 1:
         return t
     size = F.size(t)
-    return F.when(size >= n, F.transform(F.sequence(F.lit(1), size - n + 1), lambda i: F.array_join(F.slice(t, i, n), " "))).otherwise(
-        F.array().cast(EMPTY_STRINGS)
-    )
+    out = t
+    for shift in range(1, n):
+        m = size - shift
+        out = F.zip_with(F.slice(out, 1, m), F.slice(t, shift + 1, m), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.when(size >= n, out).otherwise(F.array().cast(EMPTY_STRINGS))
 
 
 def ngrams(tokens: Column, n: int) -> Column:
