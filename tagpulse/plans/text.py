@@ -15,7 +15,7 @@ from tagpulse.operators import entities as EN
 from tagpulse.operators import posts as P
 from tagpulse.operators import text as T
 from tagpulse.operators.columns import explode_once
-from tagpulse.sources.tables import load_entity_names, load_stopwords, post_lines
+from tagpulse.sources.tables import bounded_collect, load_entity_names, load_stopwords, post_lines
 
 TEXT_WINDOW_S = 10
 TOP_TRIGRAMS = 10
@@ -111,8 +111,15 @@ def _filtered_terms(stops):
 def entity_name_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents mentioning each name of the caller's list."""
     names = load_entity_names(spark, base_dir)
-    max_words = EN.name_keys(names).agg(F.max("n_words")).collect()[0][0] or 1
-    return EN.name_mention_counts(docs(spark, base_dir), names, int(max_words))
+    keys = load_name_keys(names)
+    max_words = max((n for _, n in keys), default=1)
+    return EN.name_mention_counts(docs(spark, base_dir), names, max(1, max_words), [k for k, _ in keys])
+
+
+def load_name_keys(names: DataFrame) -> list[tuple[str, int]]:
+    """The names' match keys and word counts, read with the dictionary size limit."""
+    keyed = EN.name_keys(names).select("key", "n_words").distinct()
+    return [(r["key"], r["n_words"]) for r in bounded_collect(keyed, "entity_names")]
 
 
 def entity_mentions(spark: SparkSession, base_dir: str) -> DataFrame:

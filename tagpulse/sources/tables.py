@@ -49,7 +49,8 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def _bounded_collect(df: DataFrame, what: str) -> list:
+def bounded_collect(df: DataFrame, what: str) -> list:
+    """Collect a dictionary table, refusing more than ``MAX_DICTIONARY_ROWS`` rows."""
     rows = df.limit(MAX_DICTIONARY_ROWS + 1).collect()
     if len(rows) > MAX_DICTIONARY_ROWS:
         raise ValueError(f"{what} has more than {MAX_DICTIONARY_ROWS} rows; join it instead")
@@ -64,18 +65,18 @@ def load_aliases(spark: SparkSession, base_dir: str, profile: str) -> tuple[tupl
         .orderBy("rule_id")
         .select("alias", "canonical")
     )
-    return tuple((r["alias"], r["canonical"]) for r in _bounded_collect(df, "tag_aliases"))
+    return tuple((r["alias"], r["canonical"]) for r in bounded_collect(df, "tag_aliases"))
 
 
 def load_stopwords(spark: SparkSession, base_dir: str, profile: str) -> tuple[str, ...]:
     """Stopwords of a profile, as stored (case kept)."""
     df = read_table(spark, base_dir, "stop_terms").where(F.col("profile") == profile).orderBy("term_id").select("term")
-    return tuple(r["term"] for r in _bounded_collect(df, "stop_terms"))
+    return tuple(r["term"] for r in bounded_collect(df, "stop_terms"))
 
 
 def load_track_terms(spark: SparkSession, base_dir: str) -> tuple[str, ...]:
     df = read_table(spark, base_dir, "track_terms").orderBy("term_id").select("term")
-    return tuple(r["term"] for r in _bounded_collect(df, "track_terms"))
+    return tuple(r["term"] for r in bounded_collect(df, "track_terms"))
 
 
 def load_entity_names(spark: SparkSession, base_dir: str) -> DataFrame:
