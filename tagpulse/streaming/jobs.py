@@ -178,10 +178,17 @@ def _first_delivery(horizon_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
+        first = None
+        # The id's rows arrive in chunks; keep only the running first delivery,
+        # so a much-repeated id never holds all its rows in memory.
+        for chunk in batches:
+            if chunk.empty:
+                continue
+            best = chunk.loc[[chunk["seq"].idxmin()]]
+            if first is None or best["seq"].iloc[0] < first["seq"].iloc[0]:
+                first = best
+        if state.exists or first is None:
             return
-        first = rows.loc[[rows["seq"].idxmin()]]
         state.update((True,))
         arrived_ms = int(pd.Timestamp(first["arrived_at"].iloc[0]).timestamp() * 1000)
         state.setTimeoutTimestamp(arrived_ms + horizon_ms)
