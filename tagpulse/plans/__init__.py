@@ -1,0 +1,18 @@
+"""End-to-end jobs, each a function of ``(spark, base_dir)`` returning a DataFrame."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every batch job by name."""
+    from tagpulse.plans import engagement, posts, snapshots, stored, tags, text
+
+    out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
+    for module in (posts, tags, stored, engagement, snapshots, text):
+        for name in getattr(module, "JOBS", ()):
+            out[name] = getattr(module, name)
+    return out

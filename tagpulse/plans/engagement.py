@@ -26,6 +26,19 @@ SAMPLE_SPAN_S = 10
 SAMPLE_SIZE = 10
 STREAM_WINDOW_S = 20
 
+# Jobs of this module, by name.
+JOBS = (
+    "engagement_observations",
+    "trending_posts",
+    "trending_posts_full",
+    "post_snapshot_rows",
+    "engagement_latest_upsert",
+    "observation_rejects",
+    "sample_reposts",
+    "sample_rejects",
+    "trending_posts_stream",
+)
+
 
 def engagement_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """One typed observation per readable stored retweet."""

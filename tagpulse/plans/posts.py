@@ -15,6 +15,21 @@ from tagpulse.sources.tables import load_track_terms, post_lines
 BATCH_SECONDS = 10
 LATENESS_SECONDS = 60
 
+# Jobs of this module, by name.
+JOBS = (
+    "parse_posts",
+    "quarantine_lines",
+    "project_core",
+    "project_extended",
+    "quote_pairs",
+    "post_texts",
+    "flatten_post_stream",
+    "track_posts",
+    "dedupe_posts",
+    "late_arrivals",
+    "stream_batch_stats",
+)
+
 
 def valid(spark: SparkSession, base_dir: str, fields=None) -> DataFrame:
     """Valid posts, parsing only ``fields`` of each line."""
@@ -32,18 +47,22 @@ def quarantine_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def project_core(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid post's text, quote flag and own hashtag list."""
     return P.project_core(valid(spark, base_dir, P.CORE_FIELDS))
 
 
 def project_extended(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid post's long-form text and tags, and the text it quotes."""
     return P.project_extended(valid(spark, base_dir, P.EXTENDED_FIELDS))
 
 
 def quote_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quoting posts' texts next to the texts they quote."""
     return P.quote_pairs(valid(spark, base_dir, P.QUOTE_FIELDS))
 
 
 def post_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text of every valid post that has one."""
     return P.post_texts(valid(spark, base_dir, P.TEXT_FIELDS))
 
 

@@ -11,6 +11,12 @@ from tagpulse.sources.tables import read_table
 
 AS_OF = datetime(2025, 6, 20, 15, 5, 0, tzinfo=timezone.utc)
 
+# Jobs of this module, by name.
+JOBS = (
+    "snapshot_as_of",
+    "snapshot_payload_rows",
+)
+
 
 def snapshot_as_of(spark: SparkSession, base_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The published rankings a key-value store would return at ``as_of``."""

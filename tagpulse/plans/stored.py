@@ -32,6 +32,20 @@ STORED_TOP_K = 15
 SNAPSHOT_TTL_S = 7 * 86400
 LOOKBACK_AS_OF = datetime(2025, 6, 20, 15, 0, 10, tzinfo=timezone.utc)
 
+# Jobs of this module, by name.
+JOBS = (
+    "stored_tag_lists",
+    "normalized_tags_stored",
+    "trending_tags_stored",
+    "trending_tags_stored_full",
+    "stored_snapshot_rows",
+    "decode_stored_posts",
+    "master_flag_check",
+    "quarantine_stored_rows",
+    "lookback_scan",
+    "archive_post_stream",
+)
+
 
 def stored_tag_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag lists of stored posts and of retweeted originals, with store time."""

@@ -28,6 +28,26 @@ STREAM_SNAPSHOT_TTL_S = 3600
 RAW_SNAPSHOT_TTL_S = 300
 SKETCH_COUNTERS = 10_000
 
+# Jobs of this module, by name.
+JOBS = (
+    "normalized_tags_stream",
+    "window_tag_counts",
+    "trending_tags_stream",
+    "publish_tag_snapshots",
+    "trending_tags_raw",
+    "raw_tag_snapshots",
+    "trending_tags_stream_dedup",
+    "trending_tags_tracked",
+    "extended_tag_trends",
+    "sliding_tag_counts_stream",
+    "tag_counts_total",
+    "top_tags_overall",
+    "approx_tag_counts",
+    "approx_top_tags",
+    "approx_top_tags_stream",
+    "approx_distinct_posts_per_tag",
+)
+
 
 def stream_tag_rows(spark: SparkSession, base_dir: str, *, profile: str = "stream", source: str = "own", valid: DataFrame | None = None) -> DataFrame:
     """``(seq, arrived_at, id, tags)``: each valid post's normalised tag list.

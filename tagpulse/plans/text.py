@@ -22,6 +22,25 @@ TOP_TRIGRAMS = 10
 TOP_TERMS = 10
 NUM_BUCKETS = 50
 
+# Jobs of this module, by name.
+JOBS = (
+    "tokenize_text",
+    "remove_stop_tokens",
+    "hashed_term_counts",
+    "tf_idf_weights",
+    "tf_idf_per_window",
+    "trigrams",
+    "top_trigrams",
+    "document_terms",
+    "document_phrases",
+    "term_vocabulary",
+    "term_document_frequency",
+    "trending_terms",
+    "entity_name_counts",
+    "entity_mentions",
+    "sentence_tokens",
+)
+
 
 def docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.documents(P.valid_posts(post_lines(spark, base_dir), P.TEXT_FIELDS))
