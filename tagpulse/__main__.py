@@ -4,8 +4,8 @@
     python -m tagpulse run JOB TABLES_DIR OUT_DIR [--format parquet] [--show N]
 
 ``TABLES_DIR`` holds the input tables as ``<name>.parquet``; the job's result
-is written to ``OUT_DIR`` (overwritten) in the given format, or printed with
-``--show``.  The Spark session comes from the environment (``spark-submit``
+is written to ``OUT_DIR`` in the given format (a new path, or appended to with
+``--mode append``), or printed with ``--show``.  The Spark session comes from the environment (``spark-submit``
 or a local default); set ``spark.checkpoint.dir`` to a shared directory for
 the jobs that checkpoint.
 """
@@ -27,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("out_dir", nargs="?")
     run.add_argument("--format", default="parquet")
+    run.add_argument("--mode", choices=("errorifexists", "append"), default="errorifexists")
     run.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
     args = parser.parse_args(argv)
 
@@ -48,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.show:
         df.show(args.show, truncate=False)
     else:
-        df.write.mode("overwrite").format(args.format).save(args.out_dir)
+        df.write.mode(args.mode).format(args.format).save(args.out_dir)
     return 0
 
 

@@ -120,10 +120,7 @@ def decode_stored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_decoded_archive(spark: SparkSession, base_dir: str, out_path: str) -> None:
-    """Write the decoded master rows as Parquet partitioned by ``date`` and ``hour``.
-
-    Rewriting replaces only the partitions present in the input.
-    """
+    """Append the decoded master rows as Parquet partitioned by ``date`` and ``hour``."""
     write_partitioned(decoded_master(spark, base_dir), out_path, ("date", "hour"))
 
 

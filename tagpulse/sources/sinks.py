@@ -1,8 +1,10 @@
 """Writers for archives, snapshot history, ranking tables and previews.
 
-Writers are idempotent per micro-batch: a streaming ``foreachBatch`` writes
-into a directory named by its batch id with overwrite, so a batch retried
-after a failure replaces its own rows instead of adding them again.
+Writers never replace data they did not produce: tables are appended to.
+Streaming outputs are idempotent per micro-batch: ``foreachBatch`` writes
+into a directory the job creates for each batch id, with overwrite, so a
+batch retried after a failure replaces only its own earlier rows instead of
+adding them again.
 File formats are the default; a key-value or wide-column store is reached
 through any Spark data source by passing ``fmt`` and ``options``.
 """
@@ -16,14 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = ("date", "hour"), mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``partition_cols``; overwrite replaces only the partitions written."""
-    (
-        df.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = ("date", "hour")) -> None:
+    """Append Parquet partitioned by ``partition_cols`` (existing files are never replaced)."""
+    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def batch_dir(path: str, batch_id: int) -> str:

@@ -69,7 +69,7 @@ def test_approx_distinct(spark, base):
 
 
 def test_misra_gries_bound_with_few_counters(spark):
-    # A skewed stream: one item holds a third of all rows.
+    # A made-up skewed stream: one item holds a third of all rows.
     items = ["hot"] * 3000 + [f"x{i % 200}" for i in range(6000)]
     df = spark.createDataFrame([(x,) for x in items], "item string").repartition(7)
     k = 50
