@@ -277,3 +277,33 @@ def test_tf_idf_per_batch_equals_windowed_fit(spark, sf01, stream_dir):
     want = {(r[0], r[1], r[2]): r[3] for r in rows(text.tf_idf_per_window(spark, sf01))}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_flatten_and_stats_restart_without_repeats(spark, sf01):
+    src = split_stream(sf01, 4)
+    live = tempfile.mkdtemp(prefix="run-live-", dir="/tmp")
+    files = sorted(os.listdir(src))
+    flat_out, flat_ck, stats_out, stats_ck = scratch(), scratch(), scratch(), scratch()
+
+    def copy(names):
+        for f in names:
+            with open(os.path.join(src, f), "rb") as a, open(os.path.join(live, f), "wb") as b:
+                b.write(a.read())
+            deliver_in_order(os.path.join(live, f), files.index(f))
+
+    def run():
+        S.flatten_stream(read_post_stream(spark, live, max_files_per_trigger=1), flat_out, S.StreamSettings(flat_ck)).awaitTermination()
+        S.batch_stats_stream(read_post_stream(spark, live, max_files_per_trigger=1), stats_out, S.StreamSettings(stats_ck)).awaitTermination()
+
+    copy(files[:2])
+    run()
+    copy(files[2:])
+    run()
+    seqs = [r[0] for r in rows(read_out(spark, os.path.join(flat_out, "flat")).select("seq"))]
+    assert len(seqs) == len(set(seqs))
+    assert sorted(seqs) == sorted(r[0] for r in rows(posts.flatten_post_stream(spark, sf01).select("seq")))
+    got = rows(read_out(spark, stats_out))
+    windows = [r[0] for r in got]
+    assert len(windows) == len(set(windows))
+    batch = {r[0]: r for r in rows(posts.stream_batch_stats(spark, sf01))}
+    assert all(batch[r[0]] == r for r in got)
