@@ -172,8 +172,6 @@ def _first_delivery(horizon_ms: int):
     horizon.  Within a micro-batch the smallest ``seq`` wins, as in the batch
     definition.
     """
-    import pandas as pd
-
     def run(key, batches, state):
         if state.hasTimedOut:
             state.remove()
@@ -190,8 +188,7 @@ def _first_delivery(horizon_ms: int):
         if state.exists or first is None:
             return
         state.update((True,))
-        arrived_ms = int(pd.Timestamp(first["arrived_at"].iloc[0]).timestamp() * 1000)
-        state.setTimeoutTimestamp(arrived_ms + horizon_ms)
+        state.setTimeoutTimestamp(int(first["arrived_ms"].iloc[0]) + horizon_ms)
         yield first
 
     return run
@@ -211,10 +208,12 @@ def dedupe_stream(lines: DataFrame, out_dir: str, settings: StreamSettings, hori
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     parsed = P.parse_lines(lines, P.ID_FIELDS).where(P.POST["id"].isNotNull())
-    rows = parsed.select(P.POST["id"].alias("id"), "seq", "arrived_at", "line")
+    # Epoch milliseconds computed in Spark, so the timeout does not depend on
+    # the session time zone pandas timestamps are rendered in.
+    rows = parsed.select(P.POST["id"].alias("id"), "seq", "arrived_at", "line", F.unix_millis("arrived_at").alias("arrived_ms"))
     first = rows.withWatermark("arrived_at", settings.watermark).groupBy("id").applyInPandasWithState(
         _first_delivery(horizon_s * 1000), rows.schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    ).drop("arrived_ms")
     return _start(first, settings, out_dir=out_dir)
 
 
