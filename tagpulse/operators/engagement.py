@@ -62,7 +62,9 @@ def rejected_observations(stored: DataFrame, json_col: str = "retweeted_status")
     return bind(stored, "_c", _counters(F.col(json_col))).where(~F.coalesce(ok, F.lit(False))).drop("_c")
 
 
-def latest_observation(obs: DataFrame, group_cols: Sequence[str], order: Sequence[str] = ("timestamp", "total", "tweet_content")) -> DataFrame:
+def latest_observation(
+    obs: DataFrame, group_cols: Sequence[str], order: Sequence[str] = ("timestamp", "total", "tweet_content")
+) -> DataFrame:
     """Per group, the whole observation with the greatest ``order`` tuple.
 
     The winner may have a lower total than an older observation: the latest

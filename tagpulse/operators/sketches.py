@@ -53,7 +53,9 @@ def _summarise(k: int):
     return run
 
 
-def frequent_items(items: DataFrame, item_col: str, k: int = DEFAULT_COUNTERS, fan_in: int = DEFAULT_FAN_IN, weight_col: str | None = None) -> DataFrame:
+def frequent_items(
+    items: DataFrame, item_col: str, k: int = DEFAULT_COUNTERS, fan_in: int = DEFAULT_FAN_IN, weight_col: str | None = None
+) -> DataFrame:
     """Misra-Gries summary of ``item_col``: ``(item, n_est)`` with at most ``k`` rows.
 
     ``n_est`` never exceeds the true count and is below it by at most

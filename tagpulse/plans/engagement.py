@@ -123,7 +123,9 @@ def trending_posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 originals per 20-second arrival window by their latest total."""
     obs = stream_observations(P.valid_posts(post_lines(spark, base_dir), P.COUNTER_FIELDS))
     windowed = obs.withColumn("window_end", F.window("arrived_at", f"{STREAM_WINDOW_S} seconds").end)
-    latest = E.latest_observation(windowed.select("window_end", "tweet_id", "arrived_at", "seq", "total"), ["window_end", "tweet_id"], order=("arrived_at", "seq"))
+    latest = E.latest_observation(
+        windowed.select("window_end", "tweet_id", "arrived_at", "seq", "total"), ["window_end", "tweet_id"], order=("arrived_at", "seq")
+    )
     return E.rank_posts(latest, ["window_end"], TOP_K).select("window_end", "rank", "tweet_id", "total")
 
 

@@ -49,7 +49,9 @@ JOBS = (
 )
 
 
-def stream_tag_rows(spark: SparkSession, base_dir: str, *, profile: str = "stream", source: str = "own", valid: DataFrame | None = None) -> DataFrame:
+def stream_tag_rows(
+    spark: SparkSession, base_dir: str, *, profile: str = "stream", source: str = "own", valid: DataFrame | None = None
+) -> DataFrame:
     """``(seq, arrived_at, id, tags)``: each valid post's normalised tag list.
 
     ``source`` is ``own`` (``entities``) or ``extended`` (the long form's tags).

@@ -237,7 +237,9 @@ def trending_posts(lines: DataFrame, out_dir: str, settings: StreamSettings, *,
     return _start(latest, settings, batch_fn=rank, out_dir=out_dir)
 
 
-def approx_top_tags(lines: DataFrame, profile: TagProfile, out_dir: str, settings: StreamSettings, *, counters: int = 10_000, k: int = 20) -> StreamingQuery:
+def approx_top_tags(
+    lines: DataFrame, profile: TagProfile, out_dir: str, settings: StreamSettings, *, counters: int = 10_000, k: int = 20
+) -> StreamingQuery:
     """A running approximate top-k of tags with a fixed-size summary as state.
 
     Each micro-batch is summarised (Misra-Gries, ``counters`` counters), then
