@@ -90,7 +90,11 @@ def whitespace_runs(text: Column) -> Column:
     return F.transform(chunks, lambda c: F.regexp_extract_all(c, F.lit(WORD_PATTERN), 0))
 
 
-def spaced_ngrams(text: Column, max_n: int) -> Column:
-    """Distinct word n-grams (n <= ``max_n``) whose words are separated only by white space."""
+def spaced_ngrams(text: Column, max_n: int, distinct: bool = True) -> Column:
+    """Word n-grams (n <= ``max_n``) whose words are separated only by white space.
+
+    Distinct per text by default; with ``distinct=False`` every occurrence.
+    """
     runs = whitespace_runs(text)
-    return F.array_distinct(F.flatten(F.transform(runs, lambda ws: F.concat(*[_ngrams(ws, n) for n in range(1, max_n + 1)]))))
+    grams = F.flatten(F.transform(runs, lambda ws: F.concat(*[_ngrams(ws, n) for n in range(1, max_n + 1)])))
+    return F.array_distinct(grams) if distinct else grams

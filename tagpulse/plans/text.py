@@ -142,8 +142,11 @@ def load_name_keys(names: DataFrame) -> list[tuple[str, int]]:
 
 
 def entity_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Capitalised entity spans with kind, mentions and documents."""
-    return EN.entity_mentions(docs(spark, base_dir), load_entity_names(spark, base_dir))
+    """Entity mentions (listed names and title-case spans) with kind, mentions and documents."""
+    names = load_entity_names(spark, base_dir)
+    keys = load_name_keys(names)
+    max_words = max((n for _, n in keys), default=1)
+    return EN.entity_mentions(docs(spark, base_dir), names, [k for k, _ in keys], max(1, max_words))
 
 
 def sentence_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

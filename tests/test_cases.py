@@ -211,3 +211,29 @@ def test_plans_stay_in_the_jvm(spark, sf01):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     plan = tags.trending_tags_stream(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_entity_rules(spark):
+    from tagpulse.operators.entities import entity_mentions, name_keys
+
+    # Made-up post texts and name list.
+    docs = spark.createDataFrame(
+        [
+            (1, "Orrin Valcourt played Brightwater Arena tonight. RT LOVE G"),
+            (2, "orrin  valcourt again, and Teshmar Bay #Lumora @Haon"),
+            (3, "Kestrel Music Awards: Quillon Hall, Maelis"),
+        ],
+        "seq long, text string",
+    )
+    names = spark.createDataFrame(
+        [(1, "Orrin Valcourt", "PERSON"), (2, "Brightwater Arena", "LOC"), (3, "Lumora", "ORG")], "name_id int, name string, kind string"
+    )
+    keys = [r["key"] for r in name_keys(names).collect()]
+    got = {r[0]: (r[1], r[2], r[3]) for r in entity_mentions(docs, names, keys, 2).collect()}
+    assert got["Orrin Valcourt"] == ("PERSON", 2, 2)
+    assert got["Brightwater Arena"] == ("LOC", 1, 1)
+    assert got["Lumora"] == ("ORG", 1, 1)
+    assert got["Teshmar Bay"] == ("UNKNOWN", 1, 1)
+    assert got["Kestrel Music Awards"] == ("UNKNOWN", 1, 1)
+    assert got["Quillon Hall"] == ("UNKNOWN", 1, 1) and got["Maelis"] == ("UNKNOWN", 1, 1)
+    assert not {"RT", "LOVE", "G", "Haon"} & set(got)
