@@ -237,3 +237,15 @@ def test_entity_rules(spark):
     assert got["Kestrel Music Awards"] == ("UNKNOWN", 1, 1)
     assert got["Quillon Hall"] == ("UNKNOWN", 1, 1) and got["Maelis"] == ("UNKNOWN", 1, 1)
     assert not {"RT", "LOVE", "G", "Haon"} & set(got)
+
+
+def test_sentence_tokens(spark):
+    from tagpulse.operators.entities import sentence_tokens
+
+    # Made-up post text.
+    docs = spark.createDataFrame([(1, "RT @fan_1: It's here! See https://lnk.example/a #Lumora\nNext line")], "seq long, text string")
+    got = [(r[1], r[2], r[3]) for r in sentence_tokens(docs).orderBy("sentence", "position").collect()]
+    assert got == [
+        (0, 0, "RT"), (0, 1, "@fan_1"), (0, 2, ":"), (0, 3, "It's"), (0, 4, "here"), (0, 5, "!"),
+        (1, 0, "See"), (1, 1, "https://lnk.example/a"), (1, 2, "#Lumora"), (2, 0, "Next"), (2, 1, "line"),
+    ]
