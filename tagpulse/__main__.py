@@ -2,6 +2,7 @@
 
     python -m tagpulse list
     python -m tagpulse run JOB TABLES_DIR OUT_DIR [--format parquet] [--show N]
+    python -m tagpulse live SOURCE_DIR TABLES_DIR OUT_DIR CHECKPOINT_DIR [--trigger "20 seconds"]
 
 ``TABLES_DIR`` holds the input tables as ``<name>.parquet``; the job's result
 is written to ``OUT_DIR`` in the given format (a new path, or appended to with
@@ -29,8 +30,26 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet")
     run.add_argument("--mode", choices=("errorifexists", "append"), default="errorifexists")
     run.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
+    live = sub.add_parser("live", help="run the live hashtag trend and its quarantine as streams")
+    live.add_argument("source_dir")
+    live.add_argument("tables_dir")
+    live.add_argument("out_dir")
+    live.add_argument("checkpoint_dir")
+    live.add_argument("--trigger", default="20 seconds", help='an interval, or "available_now" to process what is there and stop')
     args = parser.parse_args(argv)
 
+    if args.command == "live":
+        from pyspark.sql import SparkSession
+
+        from tagpulse.streaming.jobs import live_hashtag_trend
+
+        spark = SparkSession.builder.appName("tagpulse-live").getOrCreate()
+        for query in live_hashtag_trend(
+            spark, args.source_dir, args.tables_dir, args.out_dir, args.checkpoint_dir, trigger=args.trigger
+        ):
+            query.awaitTermination()
+        return 0
+
     registry = jobs()
     if args.command == "list":
         for name in sorted(registry):

@@ -467,3 +467,36 @@ def read_stored_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def live_hashtag_trend(
+    spark: SparkSession,
+    source: str,
+    tables_dir: str,
+    out_dir: str,
+    checkpoint_root: str,
+    *,
+    profile: str = "stream",
+    trigger: str = "20 seconds",
+    watermark: str = "10 seconds",
+) -> list[StreamingQuery]:
+    """Start the live hashtag trend and its quarantine over one raw post stream.
+
+    ``source`` is a directory of raw stream files (``seq``, ``arrived_at``,
+    ``line``); dictionaries are read from ``tables_dir``.  Rankings, ranking
+    table rows and snapshots go under ``out_dir/trend``, rejected lines under
+    ``out_dir/quarantine``; each query keeps its own checkpoint under
+    ``checkpoint_root``.
+    """
+    from tagpulse.sources.stream import read_post_stream
+    from tagpulse.sources.tables import load_profile
+
+    prof = load_profile(spark, tables_dir, profile)
+    settings = StreamSettings(os.path.join(checkpoint_root, "trend"), trigger, watermark)
+    trend = trending_tags(read_post_stream(spark, source), prof, os.path.join(out_dir, "trend"), settings)
+    bad = quarantine_stream(
+        read_post_stream(spark, source),
+        os.path.join(out_dir, "quarantine"),
+        StreamSettings(os.path.join(checkpoint_root, "quarantine"), trigger, watermark),
+    )
+    return [trend, bad]
