@@ -15,7 +15,7 @@ Layout:
   engagement, snapshots, text features, sketches).
 * ``tagpulse.plans``      the end-to-end jobs, each a function of
   ``(spark, base_dir)`` returning a DataFrame.
-* ``tagpulse.streaming``  Structured Streaming drivers of the same jobs.
+* ``tagpulse.streaming``  Structured Streaming versions of the same jobs.
 """
 
 __version__ = "0.1.0"

@@ -1,4 +1,4 @@
-"""Structured Streaming drivers of the jobs.
+"""Structured Streaming versions of the jobs.
 
 Every job reads the raw stream (see ``tagpulse.sources.stream``), applies the
 same operators as the batch jobs and writes with a checkpoint, so a restarted
