@@ -20,22 +20,23 @@ from tagpulse.sources.archive import scan_range
 # Made-up dictionaries in the shape of the alias and stopword tables.
 STREAM = TagProfile(
     "stream",
-    aliases=(("전정국", "JUNGKOOK"), ("정국", "JUNGKOOK"), ("박지민", "JIMIN"), ("지민", "JIMIN"), ("진", "JIN")),
-    stopwords=("RT", "BTS", "bts", "Bts", "방탄소년단"),
+    aliases=(("김하나", "HANA"), ("하나", "HANA"), ("박두리", "DURI"), ("두리", "DURI"), ("별", "STAR")),
+    stopwords=("RT", "LUMO", "lumo", "Lumo", "루모"),
 )
 STORED = TagProfile(
     "stored",
-    aliases=(("정국", "Jungkook"), ("JUNGKOOK", "Jungkook"), ("지민", "Jimin"), ("JIMIN", "Jimin"), ("진", "JIN")),
-    stopwords=("BTS", "bts", "Bts", "방탄소년단"),
+    aliases=(("하나", "Hana"), ("HANA", "Hana"), ("두리", "Duri"), ("DURI", "Duri"), ("별", "STAR")),
+    stopwords=("LUMO", "lumo", "Lumo", "루모"),
 )
-RAW = TagProfile("raw", stopwords=("RT", "BTS", "bts", "Bts", "방탄소년단"), upper=False, split_dash=False, distinct=False)
+RAW = TagProfile("raw", stopwords=("RT", "LUMO", "lumo", "Lumo", "루모"), upper=False, split_dash=False, distinct=False)
 
+# (input tags, stream result, stored result); order within a result does not matter.
 CASES = [
-    (["전정국", "정국", "jungkook"], ["JUNGKOOK"], ["전Jungkook", "Jungkook"]),
-    (["박지민", "Jimin"], ["JIMIN"], ["박Jimin", "Jimin"]),
-    (["사진"], ["사JIN"], ["사JIN"]),
-    (["bts", "방탄소년단", "rt"], [], ["RT"]),
-    (["army", "army", "Army"], ["ARMY"], ["ARMY"]),
+    (["김하나", "하나", "hana"], ["HANA"], ["김Hana", "Hana"]),
+    (["박두리", "Duri"], ["DURI"], ["박Duri", "Duri"]),
+    (["별빛"], ["STAR빛"], ["STAR빛"]),
+    (["lumo", "루모", "rt"], [], ["RT"]),
+    (["fan", "fan", "Fan"], ["FAN"], ["FAN"]),
     (["k-pop"], ["K", "POP"], ["K", "POP"]),
     (["a-"], ["A", ""], ["A", ""]),
     (["straße"], ["STRASSE"], ["STRASSE"]),
