@@ -36,9 +36,16 @@ def read_post_stream(
     """The raw post stream as a streaming DataFrame ``(seq, arrived_at, line)``.
 
     For ``fmt`` ``socket`` or ``text`` each received line becomes ``line``,
-    ``arrived_at`` is its receive time and ``seq`` is NULL.
+    ``arrived_at`` is its receive time and ``seq`` is NULL.  For ``kafka``
+    each record's value is the line, its broker timestamp the arrival time,
+    and ``seq`` is the offset with the partition number in the top 16 bits,
+    unique and increasing within a partition.
     """
     opts = dict(options or {})
+    if fmt == "kafka":
+        raw = spark.readStream.format("kafka").options(**opts).load()
+        seq = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
+        return raw.select(seq.alias("seq"), F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("line"))
     if fmt in ("socket", "text"):
         if fmt == "socket":
             opts.setdefault("includeTimestamp", "true")
