@@ -250,3 +250,30 @@ def test_sentence_tokens(spark):
         (0, 0, "RT"), (0, 1, "@fan_1"), (0, 2, ":"), (0, 3, "It's"), (0, 4, "here"), (0, 5, "!"),
         (1, 0, "See"), (1, 1, "https://lnk.example/a"), (1, 2, "#Lumora"), (2, 0, "Next"), (2, 1, "line"),
     ]
+
+
+STREAM_JOBS = [
+    "parse_posts", "flatten_post_stream", "project_core", "quote_pairs", "post_texts", "track_posts", "dedupe_posts",
+    "late_arrivals", "normalized_tags_stream", "trending_tags_stream", "publish_tag_snapshots", "trending_tags_raw",
+    "trending_tags_tracked", "extended_tag_trends", "sliding_tag_counts_stream", "tag_counts_total", "top_tags_overall",
+    "trending_posts_stream", "tokenize_text", "document_terms", "top_trigrams", "trending_terms", "entity_name_counts",
+]
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_stream_jobs_parse_each_line_once(spark, sf01, name):
+    from tagpulse.plans import jobs
+
+    plan = jobs()[name](spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1, plan
+    assert plan.count("post_lines.parquet") == 1
+    assert "ReadSchema: struct<seq:bigint,arrived_at:timestamp,line:string>" in plan or "line:string" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_engagement_parses_each_original_once(spark, sf01):
+    from tagpulse.plans import engagement
+
+    plan = engagement.trending_posts(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert "PartialMerge" in plan or "Partial" in plan
