@@ -500,3 +500,70 @@ def live_hashtag_trend(
         StreamSettings(os.path.join(checkpoint_root, "quarantine"), trigger, watermark),
     )
     return [trend, bad]
+
+
+def _smallest_candidates(size: int, span_ms: int):
+    """Group-state function per tick: keep the ``size`` smallest candidates, emit them once closed.
+
+    The state holds at most ``size`` candidates per open tick, whatever the
+    number of rows in the lookback; the tick is emitted when the watermark
+    passes it (event-time timeout).
+    """
+    import json
+
+    import pandas as pd
+
+    order = ["timestamp", "id", "tweet_tweet_content"]
+
+    def run(key, batches, state):
+        if state.hasTimedOut:
+            rows = pd.DataFrame(json.loads(state.get[0]))
+            state.remove()
+            if not rows.empty:
+                yield rows.sort_values(order).head(size)
+            return
+        kept = pd.DataFrame(json.loads(state.get[0])) if state.exists else None
+        for chunk in batches:
+            chunk = chunk.drop(columns=["window_end"])
+            kept = chunk if kept is None else pd.concat([kept, chunk], ignore_index=True)
+            kept = kept.sort_values(order).head(size)
+        state.update((kept.to_json(orient="records"),))
+        state.setTimeoutTimestamp(int(kept["tick_ms"].iloc[0]) + span_ms)
+
+    return run
+
+
+def sample_reposts(master: DataFrame, out_dir: str, settings: StreamSettings, *, span_s: int = 10, size: int = 10) -> StreamingQuery:
+    """Up to ``size`` retweet observations per closed ``span_s`` lookback, first by (timestamp, id).
+
+    Rows of a stream of stored master rows flagged as retweets, with a
+    readable original, are assigned to the ticks whose lookback [T - span, T]
+    holds them.  Per tick only the ``size`` smallest candidates are kept as
+    state, and the tick is written when the watermark closes it.  Unreadable
+    flagged rows are left to :func:`quarantine_observations`.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from tagpulse.functions.time import instant, lookback_ticks
+
+    obs = E.observations(master.where(F.col("retweeted")), keep=("id", "timestamp"))
+    ticked = explode_once(obs, lookback_ticks(F.col("timestamp"), span_s, span_s), "tick", keep=obs.columns)
+    rows = ticked.select(
+        instant(F.col("tick")).alias("window_end"),
+        (F.col("tick") / 1000).cast("bigint").alias("tick_ms"),
+        "id",
+        "tweet_id",
+        F.col("tweet_content").alias("tweet_tweet_content"),
+        F.col("favorite_count").alias("tweet_favorite_count"),
+        F.col("quote_count").alias("tweet_quote_count"),
+        F.col("retweeted_count").alias("tweet_retweeted_count"),
+        "timestamp",
+    )
+    # The state and the pandas output carry the tick as epoch milliseconds;
+    # the timestamp is rebuilt in Spark, independent of time zones.
+    out_schema = rows.drop("window_end").schema
+    sampled = rows.withWatermark("window_end", settings.watermark).groupBy("window_end").applyInPandasWithState(
+        _smallest_candidates(size, span_s * 1000), out_schema, "rows string", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    sampled = sampled.select(F.timestamp_millis("tick_ms").alias("window_end"), *[c for c in out_schema.names if c != "tick_ms"])
+    return _start(sampled, settings, out_dir=out_dir)

@@ -307,3 +307,14 @@ def test_flatten_and_stats_restart_without_repeats(spark, sf01):
     assert len(windows) == len(set(windows))
     batch = {r[0]: r for r in rows(posts.stream_batch_stats(spark, sf01))}
     assert all(batch[r[0]] == r for r in got)
+
+
+def test_sample_reposts_stream_equals_batch(spark, sf01):
+    master = S.read_stored_stream(spark, split_archive(sf01, "stored_master", 4), 1)
+    out, ck = scratch(), scratch()
+    S.sample_reposts(master, out, S.StreamSettings(ck, watermark="10 minutes")).awaitTermination()
+    got = rows(read_out(spark, out))
+    batch = rows(engagement.sample_reposts(spark, sf01))
+    emitted = {r[0] for r in got}
+    assert emitted
+    assert sorted(got) == sorted(r for r in batch if r[0] in emitted)
