@@ -48,3 +48,22 @@ def test_counts_never_exceed_posts(spark, posts):
     per_window = Counter(w for w, _ in posts)
     for w, tag, n in rows(counts):
         assert 1 <= n <= per_window[w]
+
+
+# Made-up tag alphabet mixing scripts and letters whose case mapping is special.
+LETTERS = st.sampled_from(list("abzAZ-_9") + ["ß", "İ", "ı", "ﬁ", "ǆ", "Σ", "é", "\u0301", "정", "국", "하", "나", "Ａ"])
+RAW_TAGS = st.lists(st.one_of(st.none(), st.text(LETTERS, max_size=6)), max_size=6)
+RULES = (("하나", "HANA"), ("정국", "JK"), ("AB", "X"), ("FI", "F"))
+STOPS = ("X", "", "SS")
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(tag_lists=st.lists(RAW_TAGS, min_size=1, max_size=8))
+def test_normalisation_matches_the_definition(spark, tag_lists):
+    import brute as B
+
+    profile = TagProfile("p", aliases=RULES, stopwords=STOPS)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(tag_lists)], "i int, tags array<string>")
+    got = {r.i: r.n for r in df.select("i", normalize_tags(F.col("tags"), profile).alias("n")).collect()}
+    for i, tags in enumerate(tag_lists):
+        assert sorted(got[i]) == sorted(B.normalize(tags, RULES, set(STOPS))), tags
