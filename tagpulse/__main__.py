@@ -3,6 +3,7 @@
     python -m tagpulse list
     python -m tagpulse run JOB TABLES_DIR OUT_DIR [--format parquet] [--show N]
     python -m tagpulse live SOURCE_DIR TABLES_DIR OUT_DIR CHECKPOINT_DIR [--trigger "20 seconds"]
+    python -m tagpulse materialize TABLES_DIR
 
 ``TABLES_DIR`` holds the input tables as ``<name>.parquet``; the job's result
 is written to ``OUT_DIR`` in the given format (a new path, or appended to with
@@ -36,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     live.add_argument("out_dir")
     live.add_argument("checkpoint_dir")
     live.add_argument("--trigger", default="20 seconds", help='an interval, or "available_now" to process what is there and stop')
+    mat = sub.add_parser("materialize", help="parse the post lines once into TABLES_DIR/parsed_posts.parquet")
+    mat.add_argument("tables_dir")
     args = parser.parse_args(argv)
 
     if args.command == "live":
@@ -50,6 +53,14 @@ def main(argv: list[str] | None = None) -> int:
             query.awaitTermination()
         return 0
 
+    if args.command == "materialize":
+        from pyspark.sql import SparkSession
+
+        from tagpulse.plans.posts import materialize_posts
+
+        materialize_posts(SparkSession.builder.appName("tagpulse-materialize").getOrCreate(), args.tables_dir)
+        return 0
+
     registry = jobs()
     if args.command == "list":
         for name in sorted(registry):

@@ -16,7 +16,7 @@ from tagpulse.operators import engagement as E
 from tagpulse.operators import posts as P
 from tagpulse.operators import snapshots, trends
 from tagpulse.sources.archive import ARCHIVE_ZONE, stored_table
-from tagpulse.sources.tables import post_lines
+from tagpulse.plans.posts import valid
 
 LOOKBACK_S = 30
 EVERY_S = 20
@@ -121,7 +121,7 @@ def stream_observations(valid: DataFrame) -> DataFrame:
 
 def trending_posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 originals per 20-second arrival window by their latest total."""
-    obs = stream_observations(P.valid_posts(post_lines(spark, base_dir), P.COUNTER_FIELDS))
+    obs = stream_observations(valid(spark, base_dir, P.COUNTER_FIELDS))
     windowed = obs.withColumn("window_end", F.window("arrived_at", f"{STREAM_WINDOW_S} seconds").end)
     latest = E.latest_observation(
         windowed.select("window_end", "tweet_id", "arrived_at", "seq", "total"), ["window_end", "tweet_id"], order=("arrived_at", "seq")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.operators import posts as P
-from tagpulse.sources.tables import load_track_terms, post_lines
+from tagpulse.sources.tables import PARSED_POSTS, load_track_terms, parsed_posts, post_lines
 
 BATCH_SECONDS = 10
 LATENESS_SECONDS = 60
@@ -32,10 +32,36 @@ JOBS = (
 
 
 def valid(spark: SparkSession, base_dir: str, fields=None) -> DataFrame:
-    """Valid posts, parsing only ``fields`` of each line."""
+    """Valid posts ``(seq, arrived_at, post)``.
+
+    Read from the materialised ``parsed_posts`` table when ``base_dir`` has
+    one (see :func:`materialize_posts`); otherwise each line is parsed, into
+    only ``fields`` of the post.
+    """
+    parsed = parsed_posts(spark, base_dir)
+    if parsed is not None:
+        return parsed
     return P.valid_posts(post_lines(spark, base_dir), fields)
 
 
+def materialize_posts(spark: SparkSession, base_dir: str, out_path: str | None = None) -> None:
+    """Parse the raw lines once and store the valid posts as a typed table.
+
+    The table (``<base_dir>/parsed_posts.parquet`` by default) holds ``seq``,
+    ``arrived_at`` and the whole ``post`` struct, partitioned by arrival
+    date.  Jobs over the stream then read only the nested columns they use
+    instead of parsing JSON again.  Refresh it when new lines arrive; the
+    writer appends, so write each new batch of lines once.
+    """
+    from pyspark.sql import functions as F
+
+    from tagpulse.functions.time import local_date
+    from tagpulse.sources.tables import table_path
+
+    rows = P.valid_posts(post_lines(spark, base_dir)).withColumn("arrival_date", local_date(F.col("arrived_at"), "UTC"))
+    rows.write.mode("append").partitionBy("arrival_date").parquet(out_path or table_path(base_dir, PARSED_POSTS))
+
+
 def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed post rows with a fixed schema, one per valid line."""
     return P.typed_posts(valid(spark, base_dir, P.TYPED_FIELDS))

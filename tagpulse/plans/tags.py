@@ -16,7 +16,8 @@ from tagpulse.functions.tags import normalize_tags
 from tagpulse.operators import posts as P
 from tagpulse.operators import sketches, snapshots, trends
 from tagpulse.operators.columns import explode_once
-from tagpulse.sources.tables import load_profile, load_track_terms, post_lines
+from tagpulse.plans.posts import valid as valid_posts
+from tagpulse.sources.tables import load_profile, load_track_terms
 
 TREND_WINDOW_S = 20
 MIN_COUNT = 3
@@ -58,7 +59,7 @@ def stream_tag_rows(
     """
     prof = load_profile(spark, base_dir, profile)
     fields = P.TAG_FIELDS if source == "own" else P.EXTENDED_TAG_FIELDS
-    v = valid if valid is not None else P.valid_posts(post_lines(spark, base_dir), fields)
+    v = valid if valid is not None else valid_posts(spark, base_dir, fields)
     raw = P.own_tags(v) if source == "own" else P.extended_tags(v)
     return v.select("seq", "arrived_at", P.POST["id"].alias("id"), normalize_tags(raw, prof).alias("tags"))
 
@@ -119,7 +120,7 @@ def trending_tags_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def trending_tags_tracked(spark: SparkSession, base_dir: str) -> DataFrame:
     """The live trend among posts matching a tracked term."""
     terms = load_track_terms(spark, base_dir)
-    tracked = P.track_posts(P.valid_posts(post_lines(spark, base_dir), P.TRACK_FIELDS), terms)
+    tracked = P.track_posts(valid_posts(spark, base_dir, P.TRACK_FIELDS), terms)
     rows = stream_tag_rows(spark, base_dir, valid=tracked)
     counts = trends.tumbling_tag_counts(rows, TREND_WINDOW_S)
     return trends.rank_tags(counts, ["window_end"], min_count=MIN_COUNT, k=STREAM_TOP_K)

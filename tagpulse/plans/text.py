@@ -15,7 +15,8 @@ from tagpulse.operators import entities as EN
 from tagpulse.operators import posts as P
 from tagpulse.operators import text as T
 from tagpulse.operators.columns import explode_once
-from tagpulse.sources.tables import bounded_collect, load_entity_names, load_stopwords, post_lines
+from tagpulse.plans.posts import valid
+from tagpulse.sources.tables import bounded_collect, load_entity_names, load_stopwords
 
 TEXT_WINDOW_S = 10
 TOP_TRIGRAMS = 10
@@ -43,7 +44,7 @@ JOBS = (
 
 
 def docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.documents(P.valid_posts(post_lines(spark, base_dir), P.TEXT_FIELDS))
+    return T.documents(valid(spark, base_dir, P.TEXT_FIELDS))
 
 
 def windowed_docs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,6 +34,24 @@ def post_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "post_lines").select("seq", "arrived_at", "line")
 
 
+# Table of valid posts already parsed into the fixed post schema.
+PARSED_POSTS = "parsed_posts"
+
+
+def parsed_posts(spark: SparkSession, base_dir: str) -> DataFrame | None:
+    """The materialised parsed posts under ``base_dir``, or None when there are none.
+
+    Reading it replaces parsing the raw lines: Parquet's nested-column
+    pruning reads only the post fields a job selects.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return read_table(spark, base_dir, PARSED_POSTS).select("seq", "arrived_at", "post")
+    except AnalysisException:
+        return None
+
+
 def infer_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON post files inferring the schema (batch only, for exploration).
 

@@ -37,3 +37,13 @@ def test_live_runs_trend_and_quarantine(spark, sf01):
     assert main(["live", src, sf01, out, ck, "--trigger", "available_now"]) == 0
     assert spark.read.parquet(os.path.join(out, "trend", "ranking")).count() > 0
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() > 0
+
+
+def test_materialize_command(spark, sf01):
+    base = tempfile.mkdtemp(prefix="run-cli-mat-", dir="/tmp")
+    for f in os.listdir(sf01):
+        os.symlink(os.path.join(sf01, f), os.path.join(base, f))
+    assert main(["materialize", base]) == 0
+    from tagpulse.plans import posts
+
+    assert spark.read.parquet(os.path.join(base, "parsed_posts.parquet")).count() == posts.parse_posts(spark, sf01).count()
