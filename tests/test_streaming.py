@@ -318,3 +318,14 @@ def test_sample_reposts_stream_equals_batch(spark, sf01):
     emitted = {r[0] for r in got}
     assert emitted
     assert sorted(got) == sorted(r for r in batch if r[0] in emitted)
+
+
+def test_trending_tags_stream_on_odd_rows(spark, odd):
+    src = split_stream(odd, 5)
+    out, ck = scratch(), scratch()
+    S.trending_tags(read_post_stream(spark, src, max_files_per_trigger=1), load_profile(spark, odd, "stream"), out,
+                    S.StreamSettings(ck)).awaitTermination()
+    got = rows(read_out(spark, os.path.join(out, "ranking")).drop("batch_id"))
+    batch = rows(tags.trending_tags_stream(spark, odd))
+    emitted = {r[0] for r in got}
+    assert emitted and sorted(got) == sorted(r for r in batch if r[0] in emitted)
