@@ -312,7 +312,9 @@ def engagement_upsert(stored_retweets: DataFrame, out_dir: str, settings: Stream
     merged with batch ``n``'s observations, keeping per ``tweet_id`` the
     greatest (timestamp, total, tweet_content).  The merge is idempotent, so a
     replayed batch leaves the table unchanged.  Unreadable rows go to
-    ``quarantine``.
+    ``quarantine``.  Each version is a full rewrite of the table; with a
+    table format that supports ``MERGE`` the same ordering would touch only
+    the originals seen in the batch.
     """
     spark = stored_retweets.sparkSession
     latest_dir = os.path.join(out_dir, "latest")
