@@ -277,3 +277,15 @@ def test_engagement_parses_each_original_once(spark, sf01):
     plan = engagement.trending_posts(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
     assert "PartialMerge" in plan or "Partial" in plan
+
+
+def test_partitions_in_range_cross_local_midnight():
+    from tagpulse.sources.archive import parse_zone, partitions_in_range
+
+    start = datetime(2025, 6, 20, 14, 59, 50, tzinfo=timezone.utc)
+    end = datetime(2025, 6, 20, 15, 0, 20, tzinfo=timezone.utc)
+    assert partitions_in_range(start, end, "+09:00") == [("2025-06-20", 23), ("2025-06-21", 0)]
+    assert partitions_in_range(end, end, "+09:00") == [("2025-06-21", 0)]
+    assert partitions_in_range(start, end, "UTC") == [("2025-06-20", 14), ("2025-06-20", 15)]
+    assert parse_zone("Asia/Seoul").utcoffset(start) == timedelta(hours=9)
+    assert parse_zone("-03:30").utcoffset(start) == -timedelta(hours=3, minutes=30)
