@@ -3,7 +3,7 @@
     python -m tagpulse list
     python -m tagpulse run JOB TABLES_DIR OUT_DIR [--format parquet] [--show N]
     python -m tagpulse live SOURCE_DIR TABLES_DIR OUT_DIR CHECKPOINT_DIR [--trigger "20 seconds"]
-    python -m tagpulse materialize TABLES_DIR
+    python -m tagpulse materialize TABLES_DIR [--what posts,stored]
 
 ``TABLES_DIR`` holds the input tables as ``<name>.parquet``; the job's result
 is written to ``OUT_DIR`` in the given format (a new path, or appended to with
@@ -37,8 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     live.add_argument("out_dir")
     live.add_argument("checkpoint_dir")
     live.add_argument("--trigger", default="20 seconds", help='an interval, or "available_now" to process what is there and stop')
-    mat = sub.add_parser("materialize", help="parse the post lines once into TABLES_DIR/parsed_posts.parquet")
+    mat = sub.add_parser("materialize", help="parse the post lines and decode the archives once, into TABLES_DIR")
     mat.add_argument("tables_dir")
+    mat.add_argument("--what", default="posts,stored", help="posts (parsed_posts), stored (decoded_tweets/retweets)")
     args = parser.parse_args(argv)
 
     if args.command == "live":
@@ -57,8 +58,14 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         from tagpulse.plans.posts import materialize_posts
-
-        materialize_posts(SparkSession.builder.appName("tagpulse-materialize").getOrCreate(), args.tables_dir)
+        from tagpulse.plans.stored import materialize_stored
+
+        spark = SparkSession.builder.appName("tagpulse-materialize").getOrCreate()
+        what = set(args.what.split(","))
+        if "posts" in what:
+            materialize_posts(spark, args.tables_dir)
+        if "stored" in what:
+            materialize_stored(spark, args.tables_dir)
         return 0
 
     registry = jobs()

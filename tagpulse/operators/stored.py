@@ -33,6 +33,31 @@ def original_tags(col: str = "retweeted_status"):
     return tag_texts(F.from_json(F.col(col), ORIGINAL_TAGS)["entities"]["hashtags"]["text"])
 
 
+def decode_tweet_tags(tweets: DataFrame) -> DataFrame:
+    """Stored posts with their own tag list decoded: ``id, timestamp, date, hour, tags``."""
+    return tweets.select("id", "timestamp", "date", "hour", entities_tags().alias("tags"))
+
+
+def decode_retweets(retweets: DataFrame) -> DataFrame:
+    """Stored retweets with the original's tags and counters decoded.
+
+    Columns: ``id, timestamp, date, hour, tags, tweet_content`` (the original's
+    JSON unchanged) and the original's ``tweet_id``, ``favorite_count``,
+    ``quote_count``, ``retweet_count`` (NULL when unreadable).
+    """
+    schema = T.StructType(ENGAGEMENT.fields + ORIGINAL_TAGS.fields)
+    parsed = bind(retweets.select("id", "timestamp", "date", "hour", "retweeted_status"), "_o", F.from_json(F.col("retweeted_status"), schema))
+    return parsed.select(
+        "id", "timestamp", "date", "hour",
+        tag_texts(F.col("_o.entities.hashtags.text")).alias("tags"),
+        F.col("retweeted_status").alias("tweet_content"),
+        F.col("_o.id").alias("tweet_id"),
+        F.col("_o.favorite_count").alias("favorite_count"),
+        F.col("_o.quote_count").alias("quote_count"),
+        F.col("_o.retweet_count").alias("retweet_count"),
+    )
+
+
 def stored_tag_lists(tweets: DataFrame, retweets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Tag lists of stored posts (own tags) and retweets (the original's tags).
 

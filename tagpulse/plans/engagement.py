@@ -17,6 +17,7 @@ from tagpulse.operators import posts as P
 from tagpulse.operators import snapshots, trends
 from tagpulse.sources.archive import ARCHIVE_ZONE, stored_table
 from tagpulse.plans.posts import valid
+from tagpulse.plans.stored import decoded_retweets
 
 LOOKBACK_S = 30
 EVERY_S = 20
@@ -40,13 +41,32 @@ JOBS = (
 )
 
 
+def observations(spark: SparkSession, base_dir: str, keep=("id", "timestamp")) -> DataFrame:
+    """Readable observations of the retweet archive (decoded once when materialised)."""
+    d = decoded_retweets(spark, base_dir)
+    readable = d.where(
+        F.col("tweet_id").isNotNull() & F.col("favorite_count").isNotNull() & F.col("quote_count").isNotNull()
+        & F.col("retweet_count").isNotNull()
+    )
+    return readable.select(
+        *[c for c in keep if c != "timestamp"],
+        "tweet_id",
+        "tweet_content",
+        "favorite_count",
+        "quote_count",
+        F.col("retweet_count").alias("retweeted_count"),
+        (F.col("favorite_count") + F.col("quote_count") + F.col("retweet_count")).alias("total"),
+        *(["timestamp"] if "timestamp" in keep else []),
+    )
+
+
 def engagement_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """One typed observation per readable stored retweet."""
-    return E.observations(stored_table(spark, base_dir, "stored_retweets"))
+    return observations(spark, base_dir)
 
 
 def ranked_posts(spark: SparkSession, base_dir: str, *, clip: bool) -> DataFrame:
-    obs = E.observations(stored_table(spark, base_dir, "stored_retweets"), keep=("timestamp", "date", "hour"))
+    obs = observations(spark, base_dir, keep=("timestamp", "date", "hour"))
     ticked = trends.lookback_rows(obs, F.col("timestamp"), LOOKBACK_S, EVERY_S, clip_zone=ARCHIVE_ZONE if clip else None)
     latest = E.latest_observation(ticked.drop("date", "hour"), ["window_end", "tweet_id"])
     return E.rank_posts(latest, ["window_end"], TOP_K)
@@ -74,7 +94,7 @@ def post_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def engagement_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest observation of every original over the whole retweet archive."""
-    obs = E.observations(stored_table(spark, base_dir, "stored_retweets"), keep=("timestamp",))
+    obs = observations(spark, base_dir, keep=("timestamp",))
     return E.latest_observation(obs, ["tweet_id"]).select(*E.OBSERVATION_COLUMNS)
 
 

@@ -23,7 +23,7 @@ from tagpulse.functions.time import local_date, local_hour, micros
 from tagpulse.operators import snapshots, stored, trends
 from tagpulse.sources.archive import ARCHIVE_ZONE, scan_range, stored_table
 from tagpulse.sources.sinks import write_partitioned
-from tagpulse.sources.tables import load_profile, post_lines
+from tagpulse.sources.tables import DECODED_RETWEETS, DECODED_TWEETS, load_profile, optional_table, post_lines
 
 LOOKBACK_S = 30
 EVERY_S = 20
@@ -47,20 +47,48 @@ JOBS = (
 )
 
 
+def decoded_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored posts with decoded tags, from the materialised table when there is one."""
+    table = optional_table(spark, base_dir, DECODED_TWEETS)
+    return table if table is not None else stored.decode_tweet_tags(stored_table(spark, base_dir, "stored_tweets"))
+
+
+def decoded_retweets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored retweets with the original decoded, from the materialised table when there is one."""
+    table = optional_table(spark, base_dir, DECODED_RETWEETS)
+    return table if table is not None else stored.decode_retweets(stored_table(spark, base_dir, "stored_retweets"))
+
+
+def tag_lists(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
+    """``(source, id, timestamp, tags, *keep)`` for stored posts and retweeted originals."""
+    tw = decoded_tweets(spark, base_dir).select(F.lit("tweet").alias("source"), "id", "timestamp", "tags", *keep)
+    rt = decoded_retweets(spark, base_dir).select(F.lit("retweet").alias("source"), "id", "timestamp", "tags", *keep)
+    return tw.unionByName(rt)
+
+
+def materialize_stored(spark: SparkSession, base_dir: str) -> None:
+    """Decode the tweet and retweet archives once into typed tables.
+
+    Writes ``decoded_tweets`` and ``decoded_retweets`` under ``base_dir``,
+    partitioned by ``date`` and ``hour`` (appending).  The stored trend and
+    engagement jobs then read typed tag lists and counters instead of parsing
+    the JSON strings again.
+    """
+    from tagpulse.sources.tables import table_path
+
+    write_partitioned(stored.decode_tweet_tags(stored_table(spark, base_dir, "stored_tweets")), table_path(base_dir, DECODED_TWEETS))
+    write_partitioned(stored.decode_retweets(stored_table(spark, base_dir, "stored_retweets")), table_path(base_dir, DECODED_RETWEETS))
+
+
 def stored_tag_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag lists of stored posts and of retweeted originals, with store time."""
-    return stored.stored_tag_lists(stored_table(spark, base_dir, "stored_tweets"), stored_table(spark, base_dir, "stored_retweets"))
+    return tag_lists(spark, base_dir)
 
 
 def stored_tag_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(source, id, timestamp, date, hour, tags)`` normalised with the stored profile."""
     prof = load_profile(spark, base_dir, "stored")
-    lists = stored.stored_tag_lists(
-        stored_table(spark, base_dir, "stored_tweets"),
-        stored_table(spark, base_dir, "stored_retweets"),
-        keep=("date", "hour"),
-    )
-    return lists.withColumn("tags", normalize_tags(F.col("tags"), prof))
+    return tag_lists(spark, base_dir, keep=("date", "hour")).withColumn("tags", normalize_tags(F.col("tags"), prof))
 
 
 def normalized_tags_stored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,9 +130,8 @@ def stored_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def trending_tags_stored_at(spark: SparkSession, base_dir: str, as_of: datetime, *, clip: bool = True) -> DataFrame:
     """The stored trend of one tick, reading only the partitions its lookback touches."""
     prof = load_profile(spark, base_dir, "stored")
-    tw = scan_range(stored_table(spark, base_dir, "stored_tweets"), as_of, LOOKBACK_S, clip=clip)
-    rt = scan_range(stored_table(spark, base_dir, "stored_retweets"), as_of, LOOKBACK_S, clip=clip)
-    rows = stored.stored_tag_lists(tw, rt).withColumn("tags", normalize_tags(F.col("tags"), prof))
+    rows = scan_range(tag_lists(spark, base_dir, keep=("date", "hour")), as_of, LOOKBACK_S, clip=clip)
+    rows = rows.withColumn("tags", normalize_tags(F.col("tags"), prof))
     counts = trends.count_tags(rows.select(F.lit(as_of).cast("timestamp").alias("window_end"), "tags"), ["window_end"])
     return trends.rank_tags(counts, ["window_end"], min_count=MIN_COUNT, k=STORED_TOP_K)
 

@@ -36,6 +36,19 @@ def post_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Table of valid posts already parsed into the fixed post schema.
 PARSED_POSTS = "parsed_posts"
+# Stored archives with their JSON parts already decoded.
+DECODED_TWEETS = "decoded_tweets"
+DECODED_RETWEETS = "decoded_retweets"
+
+
+def optional_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """Table ``name`` under ``base_dir``, or None when it does not exist."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return read_table(spark, base_dir, name)
+    except AnalysisException:
+        return None
 
 
 def parsed_posts(spark: SparkSession, base_dir: str) -> DataFrame | None:
@@ -44,12 +57,8 @@ def parsed_posts(spark: SparkSession, base_dir: str) -> DataFrame | None:
     Reading it replaces parsing the raw lines: Parquet's nested-column
     pruning reads only the post fields a job selects.
     """
-    from pyspark.errors import AnalysisException
-
-    try:
-        return read_table(spark, base_dir, PARSED_POSTS).select("seq", "arrived_at", "post")
-    except AnalysisException:
-        return None
+    table = optional_table(spark, base_dir, PARSED_POSTS)
+    return None if table is None else table.select("seq", "arrived_at", "post")
 
 
 def infer_posts(spark: SparkSession, path: str) -> DataFrame:
