@@ -25,15 +25,18 @@ DAY = 86400
 def snapshot_as_of(snaps: DataFrame, as_of: datetime) -> DataFrame:
     """Per key, the last write at or before ``as_of``, if it has not expired.
 
-    Ties on ``written_at`` go to the greatest ``snap_id``.  A key whose last
-    write has expired is absent even if an older write would still live.
+    Ties on ``written_at`` go to the greatest ``snap_id`` when the history has
+    one (histories written by this package's jobs have one write per key and
+    instant).  A key whose last write has expired is absent even if an older
+    write would still live.
     """
     ts = F.lit(as_of).cast("timestamp")
     cols = ["key", "payload", "written_at", "expires_at"]
+    order = ["written_at", "snap_id"] if "snap_id" in snaps.columns else ["written_at"]
     last = (
         snaps.where(F.col("written_at") <= ts)
         .groupBy("key")
-        .agg(F.max_by(F.struct(*cols), F.struct("written_at", "snap_id")).alias("_s"))
+        .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_s"))
         .select("_s.*")
     )
     return last.where(F.col("expires_at").isNull() | (F.col("expires_at") > ts))

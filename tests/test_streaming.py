@@ -329,3 +329,22 @@ def test_trending_tags_stream_on_odd_rows(spark, odd):
     batch = rows(tags.trending_tags_stream(spark, odd))
     emitted = {r[0] for r in got}
     assert emitted and sorted(got) == sorted(r for r in batch if r[0] in emitted)
+
+
+def test_published_snapshots_read_back_as_of(spark, sf01, stream_dir):
+    import json as js
+    from datetime import datetime, timezone
+
+    from tagpulse.operators.snapshots import snapshot_as_of
+
+    out, ck = scratch(), scratch()
+    S.trending_tags(read_post_stream(spark, stream_dir, max_files_per_trigger=1), load_profile(spark, sf01, "stream"), out,
+                    S.StreamSettings(ck)).awaitTermination()
+    history = read_out(spark, os.path.join(out, "snapshots")).drop("batch_id")
+    ranking = rows(read_out(spark, os.path.join(out, "ranking")).drop("batch_id"))
+    last = max(r[0] for r in ranking)
+    as_of = datetime.fromtimestamp(last / 1e6, timezone.utc)
+    state = {r[0]: r[1] for r in rows(snapshot_as_of(history, as_of))}
+    # Every key written within the hour before as_of is still live, with its window's ranking.
+    key = as_of.strftime("%S/%M/%H/%d/%m/%Y")
+    assert js.loads(state[key]) == [[t, n] for w, r, t, n in sorted(ranking) if w == last]
