@@ -42,9 +42,18 @@ DECODED_RETWEETS = "decoded_retweets"
 
 
 def optional_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
-    """Table ``name`` under ``base_dir``, or None when it does not exist."""
+    """Table ``name`` under ``base_dir``, or None when it does not exist.
+
+    Local paths are checked directly; other file systems are asked through
+    Spark, which reports a missing path when the table is read.
+    """
     from pyspark.errors import AnalysisException
 
+    path = table_path(base_dir, name)
+    if "://" not in path or path.startswith("file:"):
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if not os.path.exists(local):
+            return None
     try:
         return read_table(spark, base_dir, name)
     except AnalysisException:
