@@ -67,3 +67,26 @@ def test_normalisation_matches_the_definition(spark, tag_lists):
     got = {r.i: r.n for r in df.select("i", normalize_tags(F.col("tags"), profile).alias("n")).collect()}
     for i, tags in enumerate(tag_lists):
         assert sorted(got[i]) == sorted(B.normalize(tags, RULES, set(STOPS))), tags
+
+
+MICROS = st.one_of(
+    st.integers(-10**15, 10**16),
+    st.integers(-100, 100).map(lambda k: k * 10_000_000),
+    st.integers(-100, 100).map(lambda k: k * 10_000_000 + 1),
+    st.integers(-100, 100).map(lambda k: k * 10_000_000 - 1),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(instants=st.lists(MICROS, min_size=1, max_size=30), span=st.sampled_from([10, 30, 45]), every=st.sampled_from([10, 20]))
+def test_lookback_ticks_match_the_definition(spark, instants, span, every):
+    from tagpulse.functions.time import lookback_ticks
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(instants)], "i int, t long")
+    got = {r.i: r.ticks for r in df.select("i", lookback_ticks(F.col("t"), span, every).alias("ticks")).collect()}
+    step, width = every * 1_000_000, span * 1_000_000
+    for i, t in enumerate(instants):
+        first = -((-t) // step) * step
+        expect = list(range(first, t + width + 1, step))
+        assert got[i] == expect
+        assert all(tick - width <= t <= tick and tick % step == 0 for tick in got[i])
