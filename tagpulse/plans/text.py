@@ -16,7 +16,7 @@ from tagpulse.operators import posts as P
 from tagpulse.operators import text as T
 from tagpulse.operators.columns import explode_once
 from tagpulse.plans.posts import valid
-from tagpulse.sources.tables import bounded_collect, load_entity_names, load_stopwords
+from tagpulse.sources.tables import bounded_collect, cached_dictionary, load_entity_names, load_stopwords, table_path
 
 TEXT_WINDOW_S = 10
 TOP_TRIGRAMS = 10
@@ -131,21 +131,29 @@ def _filtered_terms(stops):
 def entity_name_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents mentioning each name of the caller's list."""
     names = load_entity_names(spark, base_dir)
-    keys = load_name_keys(names)
+    keys = load_name_keys(names, base_dir)
     max_words = max((n for _, n in keys), default=1)
     return EN.name_mention_counts(docs(spark, base_dir), names, max(1, max_words), [k for k, _ in keys])
 
 
-def load_name_keys(names: DataFrame) -> list[tuple[str, int]]:
+def load_name_keys(names: DataFrame, base_dir: str | None = None) -> list[tuple[str, int]]:
     """The names' match keys and word counts, read with the dictionary size limit."""
-    keyed = EN.name_keys(names).select("key", "n_words").distinct()
-    return [(r["key"], r["n_words"]) for r in bounded_collect(keyed, "entity_names")]
+
+    def build() -> DataFrame:
+        return EN.name_keys(names).select("key", "n_words").distinct()
+
+    def convert(rows) -> tuple:
+        return tuple((r["key"], r["n_words"]) for r in rows)
+
+    if base_dir is None:
+        return list(convert(bounded_collect(build(), "entity_names")))
+    return list(cached_dictionary(("name_keys",), table_path(base_dir, "entity_names"), build, "entity_names", convert))
 
 
 def entity_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entity mentions (listed names and title-case spans) with kind, mentions and documents."""
     names = load_entity_names(spark, base_dir)
-    keys = load_name_keys(names)
+    keys = load_name_keys(names, base_dir)
     max_words = max((n for _, n in keys), default=1)
     return EN.entity_mentions(docs(spark, base_dir), names, [k for k, _ in keys], max(1, max_words))
 

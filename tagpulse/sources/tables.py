@@ -93,26 +93,77 @@ def bounded_collect(df: DataFrame, what: str) -> list:
     return rows
 
 
+# Dictionary contents already read, by query and the identity of the files read.
+_DICTIONARIES: dict[tuple, tuple] = {}
+
+
+def _path_identity(path: str) -> tuple | None:
+    """(file, size, modification time) of every file under a local path; None for other file systems."""
+    from urllib.parse import urlparse
+
+    parsed = urlparse(path)
+    if parsed.scheme not in ("", "file"):
+        return None
+    local = parsed.path if parsed.scheme else path
+    if os.path.isfile(local):
+        st = os.stat(local)
+        return ((local, st.st_size, st.st_mtime_ns),)
+    out = []
+    for root, _, files in os.walk(local):
+        for f in sorted(files):
+            st = os.stat(os.path.join(root, f))
+            out.append((os.path.join(root, f), st.st_size, st.st_mtime_ns))
+    return tuple(sorted(out)) if out else None
+
+
+def cached_dictionary(key: tuple, path: str, build, what: str, convert) -> tuple:
+    """``convert(bounded_collect(build()))``, reused while the files at ``path`` are unchanged.
+
+    Dictionaries are tiny and read by every job; jobs built repeatedly in one
+    process skip the small Spark job when the same files were read before.
+    Files on remote file systems are read every time.
+    """
+    try:
+        identity = _path_identity(path)
+    except OSError:
+        identity = None
+    if identity is not None and (key, identity) in _DICTIONARIES:
+        return _DICTIONARIES[(key, identity)]
+    value = convert(bounded_collect(build(), what))
+    if identity is not None:
+        _DICTIONARIES[(key, identity)] = value
+    return value
+
+
 def load_aliases(spark: SparkSession, base_dir: str, profile: str) -> tuple[tuple[str, str], ...]:
     """Alias rules of a profile in ``rule_id`` order."""
-    df = (
-        read_table(spark, base_dir, "tag_aliases")
-        .where(F.col("profile") == profile)
-        .orderBy("rule_id")
-        .select("alias", "canonical")
+    def build() -> DataFrame:
+        table = read_table(spark, base_dir, "tag_aliases")
+        return table.where(F.col("profile") == profile).orderBy("rule_id").select("alias", "canonical")
+
+    return cached_dictionary(
+        ("aliases", profile), table_path(base_dir, "tag_aliases"), build, "tag_aliases",
+        lambda rows: tuple((r["alias"], r["canonical"]) for r in rows),
     )
-    return tuple((r["alias"], r["canonical"]) for r in bounded_collect(df, "tag_aliases"))
 
 
 def load_stopwords(spark: SparkSession, base_dir: str, profile: str) -> tuple[str, ...]:
     """Stopwords of a profile, as stored (case kept)."""
-    df = read_table(spark, base_dir, "stop_terms").where(F.col("profile") == profile).orderBy("term_id").select("term")
-    return tuple(r["term"] for r in bounded_collect(df, "stop_terms"))
+    def build() -> DataFrame:
+        return read_table(spark, base_dir, "stop_terms").where(F.col("profile") == profile).orderBy("term_id").select("term")
+
+    return cached_dictionary(
+        ("stopwords", profile), table_path(base_dir, "stop_terms"), build, "stop_terms", lambda rows: tuple(r["term"] for r in rows)
+    )
 
 
 def load_track_terms(spark: SparkSession, base_dir: str) -> tuple[str, ...]:
-    df = read_table(spark, base_dir, "track_terms").orderBy("term_id").select("term")
-    return tuple(r["term"] for r in bounded_collect(df, "track_terms"))
+    def build() -> DataFrame:
+        return read_table(spark, base_dir, "track_terms").orderBy("term_id").select("term")
+
+    return cached_dictionary(
+        ("track_terms",), table_path(base_dir, "track_terms"), build, "track_terms", lambda rows: tuple(r["term"] for r in rows)
+    )
 
 
 def load_entity_names(spark: SparkSession, base_dir: str) -> DataFrame:
