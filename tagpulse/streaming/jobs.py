@@ -373,7 +373,10 @@ def stored_trend(
 
     Each closed lookback is ranked once; ticks with a kept tag publish the
     fixed key ``hashtag`` (the latest tick wins on read), ticks without one
-    publish nothing.  Outputs: ``ranking`` and ``snapshots``.
+    publish nothing.  Outputs: ``ranking`` and ``snapshots``.  Stored rows can
+    be written minutes after their store time, so give ``settings`` a
+    watermark at least that long (for example ``"10 minutes"``); rows later
+    than the watermark are dropped by Spark.
     """
     from tagpulse.operators.stored import stored_tag_lists
 
@@ -411,8 +414,9 @@ def engagement_ranking(
     Per tick, the latest observation of each original is kept (a streaming
     ``max_by``), the top ``k`` are ranked, and the ranking is published under
     ``tweetRank`` and the tick's minute key from one computation.  Outputs:
-    ``ranking``, ``snapshots`` and ``quarantine`` (rejected rows come from
-    :func:`quarantine_observations`).
+    ``ranking`` and ``snapshots``; rejected rows come from
+    :func:`quarantine_observations`.  As for :func:`stored_trend`, the
+    watermark should cover how late stored rows can arrive.
     """
     obs = E.observations(retweets, keep=("timestamp", "date", "hour"))
     windowed = _lookback_windows(obs, "timestamp", span_s, every_s, settings.watermark, zone if clip else None)
@@ -541,8 +545,9 @@ def sample_reposts(master: DataFrame, out_dir: str, settings: StreamSettings, *,
     Rows of a stream of stored master rows flagged as retweets, with a
     readable original, are assigned to the ticks whose lookback [T - span, T]
     holds them.  Per tick only the ``size`` smallest candidates are kept as
-    state, and the tick is written when the watermark closes it.  Unreadable
-    flagged rows are left to :func:`quarantine_observations`.
+    state, and the tick is written when the watermark closes it (choose a
+    watermark that covers late stored rows).  Unreadable flagged rows are
+    left to :func:`quarantine_observations`.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
