@@ -67,7 +67,9 @@ def hashed_counts(docs: DataFrame, num_buckets: int = NUM_BUCKETS, keep: Sequenc
     return rows.select("seq", *keep, F.col("e.bucket").cast("int").alias("bucket"), F.col("e.c").cast("bigint").alias("count"))
 
 
-def idf_weights(docs: DataFrame, group_cols: Sequence[str] = (), num_buckets: int = NUM_BUCKETS) -> DataFrame:
+def idf_weights(
+    docs: DataFrame, group_cols: Sequence[str] = (), num_buckets: int = NUM_BUCKETS, checkpoint: bool = True
+) -> DataFrame:
     """TF-IDF weights ``count * ln((N + 1) / (df + 1))`` per document and bucket.
 
     N (documents, including those without tokens) and df (documents with a
@@ -76,7 +78,9 @@ def idf_weights(docs: DataFrame, group_cols: Sequence[str] = (), num_buckets: in
 
     Each document is parsed and hashed once: its bucket counts and one marker
     row are checkpointed, then one aggregate gives df per bucket and N (the
-    marker rows), and the counts are joined to those statistics.  Over all
+    marker rows), and the counts are joined to those statistics.  Without
+    ``checkpoint`` (for input that is already persisted, such as a streaming
+    micro-batch) the two passes recompute the counts instead.  Over all
     documents the statistics have at most ``num_buckets`` rows and are
     broadcast; per window they are joined by (window, bucket).
     """
@@ -86,7 +90,9 @@ def idf_weights(docs: DataFrame, group_cols: Sequence[str] = (), num_buckets: in
     if not g:
         docs = docs.withColumn("_all", F.lit(0))
         g = ["_all"]
-    rows = reliable_checkpoint(hashed_counts(docs, num_buckets, keep=g, doc_rows=True))
+    rows = hashed_counts(docs, num_buckets, keep=g, doc_rows=True)
+    if checkpoint:
+        rows = reliable_checkpoint(rows)
     per_bucket = rows.groupBy(*g, "bucket").agg(F.count(F.lit(1)).alias("df"))
     n_table = per_bucket.where(F.col("bucket") == DOC_MARKER).select(*g, F.col("df").alias("N"))
     stats = per_bucket.where(F.col("bucket") != DOC_MARKER).join(n_table, g, "inner")

@@ -273,7 +273,9 @@ def tf_idf_per_batch(lines: DataFrame, out_dir: str, settings: StreamSettings, *
         docs = TX.documents(P.valid_posts(batch, P.TEXT_FIELDS)).withColumn(
             "window_end", F.window("arrived_at", f"{window_s} seconds").end
         )
-        return {"weights": TX.idf_weights(docs, ["window_end"], num_buckets).select("window_end", "seq", "bucket", "weight")}
+        # The micro-batch is persisted by the runner: no checkpoint per batch.
+        weights = TX.idf_weights(docs, ["window_end"], num_buckets, checkpoint=False)
+        return {"weights": weights.select("window_end", "seq", "bucket", "weight")}
 
     return _start(lines, settings, batch_fn=fit, out_dir=out_dir)
 
