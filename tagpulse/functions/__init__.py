@@ -1,0 +1 @@
+"""Column expressions: schemas, JSON decoding, tag profiles, text, time and payloads."""

@@ -1,0 +1 @@
+"""Readers for tables, archives and streams; writers; reliable checkpoints."""
