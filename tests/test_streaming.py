@@ -179,10 +179,12 @@ def split_archive(src_base, name, parts):
     return d
 
 
+@pytest.mark.parametrize("dataset", ["sf01", "odd"])
 @pytest.mark.parametrize("clip", [True, False])
-def test_stored_trend_stream(spark, sf01, clip):
+def test_stored_trend_stream(spark, request, dataset, clip):
     from tagpulse.plans import stored
 
+    sf01 = request.getfixturevalue(dataset)
     tw = S.read_stored_stream(spark, split_archive(sf01, "stored_tweets", 4), 1)
     rt = S.read_stored_stream(spark, split_archive(sf01, "stored_retweets", 4), 1)
     out, ck = scratch(), scratch()
@@ -196,7 +198,9 @@ def test_stored_trend_stream(spark, sf01, clip):
     assert sorted(got) == sorted(r for r in batch if r[0] in emitted)
 
 
-def test_engagement_ranking_stream(spark, sf01):
+@pytest.mark.parametrize("dataset", ["sf01", "odd"])
+def test_engagement_ranking_stream(spark, request, dataset):
+    sf01 = request.getfixturevalue(dataset)
     rt = S.read_stored_stream(spark, split_archive(sf01, "stored_retweets", 4), 1)
     out, ck = scratch(), scratch()
     S.engagement_ranking(rt, out, S.StreamSettings(ck, watermark="10 minutes")).awaitTermination()
@@ -309,7 +313,9 @@ def test_flatten_and_stats_restart_without_repeats(spark, sf01):
     assert all(batch[r[0]] == r for r in got)
 
 
-def test_sample_reposts_stream_equals_batch(spark, sf01):
+@pytest.mark.parametrize("dataset", ["sf01", "odd"])
+def test_sample_reposts_stream_equals_batch(spark, request, dataset):
+    sf01 = request.getfixturevalue(dataset)
     master = S.read_stored_stream(spark, split_archive(sf01, "stored_master", 4), 1)
     out, ck = scratch(), scratch()
     S.sample_reposts(master, out, S.StreamSettings(ck, watermark="10 minutes")).awaitTermination()
