@@ -4,10 +4,11 @@
 Summaries are mergeable (add counters, subtract the (k+1)-th largest, keep the
 positive ones) with the same guarantee: every estimate is a lower bound and
 under-counts by at most W / (k + 1), where W is the total weight summarised.
-Each partition summarises its own rows with vectorised pandas counting
-(``mapInPandas``), then summaries are merged in a tree whose fan-in bounds
-the rows any one task receives; no task ever holds more than ``k * fan_in``
-counters plus one Arrow batch.
+Items are first counted per input partition in the JVM (a map-side partial
+aggregate), each resulting partition is summarised with vectorised pandas
+counting (``mapInPandas``), and summaries are merged in a tree whose fan-in
+bounds the rows any one task receives; no merge task holds more than
+``k * fan_in`` counters plus one Arrow batch.
 
 Distinct counts per key use Spark's HyperLogLog++ (``approx_count_distinct``),
 a partial aggregate with a fixed-size buffer per key.
@@ -62,13 +63,25 @@ def frequent_items(
     W / (k + 1), W being the number of rows (or the total weight).
     """
     w = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
-    level = items.select(F.col(item_col).cast("string").alias("item"), w.alias("w")).where(F.col("item").isNotNull())
+    rows = items.select(F.col(item_col).cast("string").alias("item"), w.alias("w")).where(F.col("item").isNotNull())
+    # Count each item per input partition in the JVM first (a map-side partial
+    # aggregate), so only distinct items per partition reach pandas.
+    counted = rows.groupBy(F.spark_partition_id().alias("_part"), "item").agg(F.sum("w").alias("w")).select("item", "w")
     schema = "item string, w bigint"
-    parts = level.rdd.getNumPartitions()
-    level = level.mapInPandas(_summarise(k), schema)
-    while parts > 1:
+    # The partition count after the aggregate is only known at run time
+    # (adaptive execution may coalesce), so the tree is sized from the
+    # configured parallelism and always ends with a single-partition merge.
+    conf = items.sparkSession.conf
+    parts = max(
+        int(conf.get("spark.sql.shuffle.partitions")),
+        int(conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
+    )
+    level = counted.mapInPandas(_summarise(k), schema)
+    while True:
         parts = max(1, math.ceil(parts / fan_in))
         level = level.repartition(parts).mapInPandas(_summarise(k), schema)
+        if parts == 1:
+            break
     return level.select(F.col("item"), F.col("w").alias("n_est"))
 
 
