@@ -249,6 +249,8 @@ def test_engagement_upsert_replay_is_idempotent(spark, sf01):
     latest = S.read_latest_version(spark, os.path.join(out, "latest"))
     expect = rows(engagement.engagement_latest_upsert(spark, sf01))
     assert sorted(rows(latest)) == sorted(expect)
+    rejected = read_out(spark, os.path.join(out, "quarantine")).drop("batch_id").select("id", "timestamp")
+    assert sorted(rows(rejected)) == sorted(rows(engagement.observation_rejects(spark, sf01).select("id", "timestamp")))
     # Replaying every batch into a fresh checkpoint on top of the same table changes nothing.
     again = rows(merge_latest(latest, engagement.engagement_latest_upsert(spark, sf01)))
     assert sorted(again) == sorted(expect)
