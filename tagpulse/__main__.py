@@ -1,7 +1,7 @@
 """Run a tagpulse job from the command line.
 
     python -m tagpulse list
-    python -m tagpulse run JOB TABLES_DIR OUT_DIR [--format parquet] [--show N]
+    python -m tagpulse run JOB TABLES_DIR OUT_DIR [--format parquet] [--show N] [--param NAME=VALUE ...]
     python -m tagpulse live SOURCE_DIR TABLES_DIR OUT_DIR CHECKPOINT_DIR [--trigger "20 seconds"]
     python -m tagpulse materialize TABLES_DIR [--what posts,stored]
 
@@ -20,6 +20,33 @@ import sys
 from tagpulse.plans import jobs
 
 
+def parse_param(text: str) -> tuple[str, object]:
+    """``name=value`` with the value read as an integer, a number, a boolean, an ISO instant or text."""
+    from datetime import datetime, timezone
+
+    name, _, raw = text.partition("=")
+    if not name or not _:
+        raise ValueError(f"expected NAME=VALUE, got {text!r}")
+    value: object = raw
+    if raw.lower() in ("true", "false"):
+        value = raw.lower() == "true"
+    else:
+        for convert in (int, float):
+            try:
+                value = convert(raw)
+                break
+            except ValueError:
+                continue
+        else:
+            try:
+                value = datetime.fromisoformat(raw.replace("Z", "+00:00"))
+                if value.tzinfo is None:
+                    value = value.replace(tzinfo=timezone.utc)
+            except ValueError:
+                value = raw
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tagpulse", description="Trend analytics jobs for social-media posts on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -31,6 +58,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet")
     run.add_argument("--mode", choices=("errorifexists", "append"), default="errorifexists")
     run.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
+    run.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="a job parameter, e.g. as_of=2025-06-20T15:00:10Z, span_s=30, clip=false, lateness_s=90",
+    )
     live = sub.add_parser("live", help="run the live hashtag trend and its quarantine as streams")
     live.add_argument("source_dir")
     live.add_argument("tables_dir")
@@ -82,7 +113,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tagpulse-{args.job}").getOrCreate()
-    df = registry[args.job](spark, args.tables_dir)
+    df = registry[args.job](spark, args.tables_dir, **dict(parse_param(p) for p in args.param))
     if args.show:
         df.show(args.show, truncate=False)
     else:

@@ -47,3 +47,18 @@ def test_materialize_command(spark, sf01):
     from tagpulse.plans import posts
 
     assert spark.read.parquet(os.path.join(base, "parsed_posts.parquet")).count() == posts.parse_posts(spark, sf01).count()
+
+
+def test_params_reach_the_job(spark, sf01, capsys):
+    from datetime import datetime, timezone
+
+    from tagpulse.__main__ import parse_param
+
+    assert parse_param("span_s=30") == ("span_s", 30)
+    assert parse_param("clip=false") == ("clip", False)
+    assert parse_param("as_of=2025-06-20T15:00:10Z") == ("as_of", datetime(2025, 6, 20, 15, 0, 10, tzinfo=timezone.utc))
+    out = os.path.join(tempfile.mkdtemp(prefix="run-cli-", dir="/tmp"), "scan")
+    assert main(["run", "lookback_scan", sf01, out, "--param", "clip=false", "--param", "span_s=60"]) == 0
+    from tagpulse.plans import stored
+
+    assert spark.read.parquet(out).count() == stored.lookback_scan(spark, sf01, clip=False, span_s=60).count()
