@@ -16,7 +16,7 @@ from tagpulse.operators import engagement as E
 from tagpulse.operators import posts as P
 from tagpulse.operators import snapshots, trends
 from tagpulse.sources.archive import ARCHIVE_ZONE, stored_table
-from tagpulse.plans.posts import valid
+from tagpulse.plans.posts import VALID_LINES_SQL, valid
 from tagpulse.plans.stored import decoded_retweets
 
 LOOKBACK_S = 30
@@ -224,3 +224,27 @@ SELECT to_timestamp(tick // 1000000) AS window_end, id, tweet_id, tweet_content
        favorite_count AS tweet_favorite_count, quote_count AS tweet_quote_count,
        retweeted_count AS tweet_retweeted_count, timestamp
 FROM ordered WHERE pos <= 10"""
+
+
+def _stream_counter_sql(name: str) -> str:
+    return f"json_type(line, '$.retweeted_status.{name}') IN ('BIGINT', 'UBIGINT')"
+
+
+TRENDING_POSTS_STREAM_SQL = f"""WITH {VALID_LINES_SQL},
+observations AS (
+  SELECT seq, arrived_at, TRY_CAST(json_extract(line, '$.retweeted_status.id') AS BIGINT) AS tweet_id,
+    TRY_CAST(json_extract(line, '$.retweeted_status.favorite_count') AS BIGINT)
+      + TRY_CAST(json_extract(line, '$.retweeted_status.quote_count') AS BIGINT)
+      + TRY_CAST(json_extract(line, '$.retweeted_status.retweet_count') AS BIGINT) AS total
+  FROM valid_lines
+  WHERE json_type(line, '$.retweeted_status') = 'OBJECT'
+    AND {' AND '.join(_stream_counter_sql(c) for c in ("id", "favorite_count", "quote_count", "retweet_count"))}
+),
+windowed AS (SELECT *, (epoch_us(arrived_at) // 20000000 + 1) * 20 AS window_end_s FROM observations),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY window_end_s, tweet_id ORDER BY arrived_at DESC, seq DESC) AS newest FROM windowed
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_end_s ORDER BY total DESC, tweet_id ASC) AS rank FROM latest WHERE newest = 1
+)
+SELECT to_timestamp(window_end_s) AS window_end, CAST(rank AS INTEGER) AS rank, tweet_id, total FROM ranked WHERE rank <= 10"""

@@ -192,3 +192,11 @@ SELECT to_timestamp((epoch_us(arrived_at) // 10000000 + 1) * 10) AS window_end,
   count(*) - count(*) FILTER (WHERE is_post) AS rejected,
   count(*) FILTER (WHERE is_post AND has_original) AS retweets
 FROM flags GROUP BY 1"""
+
+QUOTE_PAIRS_SQL = f"""WITH {VALID_LINES_SQL}
+SELECT seq, id,
+  CASE WHEN json_type(line, '$.text') = 'VARCHAR' THEN json_extract_string(line, '$.text') END AS text,
+  CASE WHEN json_type(line, '$.quoted_status.id') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(line, '$.quoted_status.id') AS BIGINT) END AS quoted_id,
+  CASE WHEN json_type(line, '$.quoted_status.text') = 'VARCHAR' THEN json_extract_string(line, '$.quoted_status.text') END AS quoted_text
+FROM valid_lines WHERE json_type(line, '$.quoted_status') = 'OBJECT'"""

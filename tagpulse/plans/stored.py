@@ -227,3 +227,34 @@ WHERE {field} <> '' AND NOT (CASE WHEN json_valid({field}) THEN json_type({field
     for table in ("stored_tweets", "stored_retweets", "stored_master")
     for field in ("entities", "retweeted_status", "quoted_status", "extended_entities", "extended_tweet")
 )
+
+
+def _json_tags_sql(col: str, path: str) -> str:
+    """``path[].text`` of a JSON string column without NULL entries; NULL when unreadable or absent."""
+    return f"""CASE WHEN {col} <> '' AND json_valid({col}) THEN
+      CASE WHEN json_type({col}) = 'OBJECT' AND json_type({col}, '{path}') = 'ARRAY'
+           THEN list_filter(json_extract_string({col}, '{path}[*].text'), lambda x: x IS NOT NULL) END END"""
+
+
+def _json_int_sql(col: str, path: str) -> str:
+    return f"""CASE WHEN {col} <> '' AND json_valid({col}) THEN
+      CASE WHEN json_type({col}) = 'OBJECT' AND json_type({col}, '{path}') IN ('BIGINT', 'UBIGINT')
+           THEN TRY_CAST(json_extract({col}, '{path}') AS BIGINT) END END"""
+
+
+STORED_TAG_LISTS_SQL = f"""SELECT 'tweet' AS source, id, timestamp, {_json_tags_sql('entities', '$.hashtags')} AS tags FROM stored_tweets
+UNION ALL
+SELECT 'retweet' AS source, id, timestamp, {_json_tags_sql('retweeted_status', '$.entities.hashtags')} AS tags FROM stored_retweets"""
+
+DECODE_STORED_POSTS_SQL = f"""SELECT id, timestamp, retweeted,
+  try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') AS created,
+  {_json_tags_sql('entities', '$.hashtags')} AS tags,
+  {_json_int_sql('retweeted_status', '$.id')} AS origin_id,
+  {_json_int_sql('retweeted_status', '$.favorite_count')} AS origin_favorite_count,
+  {_json_int_sql('retweeted_status', '$.quote_count')} AS origin_quote_count,
+  {_json_int_sql('retweeted_status', '$.retweet_count')} AS origin_retweet_count,
+  {_json_int_sql('quoted_status', '$.id')} AS quoted_id,
+  CASE WHEN extended_tweet <> '' AND json_valid(extended_tweet) THEN
+    CASE WHEN json_type(extended_tweet) = 'OBJECT' AND json_type(extended_tweet, '$.full_text') = 'VARCHAR'
+         THEN json_extract_string(extended_tweet, '$.full_text') END END AS extended_text
+FROM stored_master"""

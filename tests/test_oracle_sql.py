@@ -26,6 +26,10 @@ JOBS = {
     "trending_posts": (engagement.trending_posts, engagement.TRENDING_POSTS_SQL),
     "trending_posts_full": (engagement.trending_posts_full, engagement.TRENDING_POSTS_FULL_SQL),
     "sample_reposts": (engagement.sample_reposts, engagement.SAMPLE_REPOSTS_SQL),
+    "quote_pairs": (posts.quote_pairs, posts.QUOTE_PAIRS_SQL),
+    "trending_posts_stream": (engagement.trending_posts_stream, engagement.TRENDING_POSTS_STREAM_SQL),
+    "stored_tag_lists": (stored.stored_tag_lists, stored.STORED_TAG_LISTS_SQL),
+    "decode_stored_posts": (stored.decode_stored_posts, stored.DECODE_STORED_POSTS_SQL),
 }
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -44,7 +48,7 @@ def duck(base, sql):
     for f in os.listdir(base):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(base, f)}')")
-    return [tuple(_micros(x) for x in r) for r in con.execute(sql).fetchall()]
+    return [tuple(list(x) if isinstance(x, list) else _micros(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
 @pytest.mark.parametrize("dataset", ["sf01", "odd"])
