@@ -200,3 +200,27 @@ SELECT seq, id,
        THEN TRY_CAST(json_extract(line, '$.quoted_status.id') AS BIGINT) END AS quoted_id,
   CASE WHEN json_type(line, '$.quoted_status.text') = 'VARCHAR' THEN json_extract_string(line, '$.quoted_status.text') END AS quoted_text
 FROM valid_lines WHERE json_type(line, '$.quoted_status') = 'OBJECT'"""
+
+
+def _json_text_sql(path: str) -> str:
+    return f"CASE WHEN json_type(line, '{path}') = 'VARCHAR' THEN json_extract_string(line, '{path}') END"
+
+
+def _json_tag_array_sql(path: str) -> str:
+    """``path[].text`` keeping NULL entries for NULL elements or texts; NULL when not an array."""
+    return f"""CASE WHEN json_type(line, '{path}') = 'ARRAY' THEN
+      list_transform(json_extract(line, '{path}[*]'), lambda e: CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.text') = 'VARCHAR'
+                                                                     THEN json_extract_string(e, '$.text') END) END"""
+
+
+PROJECT_CORE_SQL = f"""WITH {VALID_LINES_SQL}
+SELECT seq, {_json_text_sql('$.text')} AS text,
+  CASE WHEN json_type(line, '$.is_quote_status') = 'BOOLEAN' THEN CAST(json_extract(line, '$.is_quote_status') AS BOOLEAN) END AS is_quote_status,
+  {_json_tag_array_sql('$.entities.hashtags')} AS hashtag
+FROM valid_lines"""
+
+PROJECT_EXTENDED_SQL = f"""WITH {VALID_LINES_SQL}
+SELECT seq, {_json_text_sql('$.extended_tweet.full_text')} AS extended_text,
+  {_json_tag_array_sql('$.extended_tweet.entities.hashtags')} AS extended_hashtag,
+  {_json_text_sql('$.quoted_status.text')} AS quoted_text
+FROM valid_lines"""

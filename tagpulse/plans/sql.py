@@ -30,6 +30,8 @@ def oracle_queries() -> dict[str, str]:
         "trending_posts_full": engagement.TRENDING_POSTS_FULL_SQL,
         "sample_reposts": engagement.SAMPLE_REPOSTS_SQL,
         "quote_pairs": posts.QUOTE_PAIRS_SQL,
+        "project_core": posts.PROJECT_CORE_SQL,
+        "project_extended": posts.PROJECT_EXTENDED_SQL,
         "trending_posts_stream": engagement.TRENDING_POSTS_STREAM_SQL,
         "stored_tag_lists": stored.STORED_TAG_LISTS_SQL,
         "decode_stored_posts": stored.DECODE_STORED_POSTS_SQL,
