@@ -10,8 +10,13 @@ rejected rows without dropping a whole batch.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from tagpulse.functions.schemas import CREATED_AT_FORMAT, POST
 
+# Field holding the whole line when the parser could only read part of it.
+PARTIAL = "_corrupt_record"
+
 # Quarantine reasons for stream lines.
 REASON_BLANK = "blank"
 REASON_MALFORMED = "malformed"
@@ -19,18 +24,27 @@ REASON_NO_ID = "no_id"
 
 
 def parse_post(line: Column, schema=POST) -> Column:
-    """Parse a JSON line into the fixed post struct (permissive)."""
-    return F.from_json(line, schema)
+    """Parse a JSON line into the fixed post struct (permissive).
+
+    The struct gets an extra ``_corrupt_record`` field, set to the line when
+    the parser returned only part of it: a field of the wrong type, or text
+    cut off inside a nested object the schema reads.
+    """
+    with_partial = T.StructType(list(schema.fields) + [T.StructField(PARTIAL, T.StringType())])
+    return F.from_json(line, with_partial, {"columnNameOfCorruptRecord": PARTIAL})
 
 
-def is_valid_post(post: Column) -> Column:
-    """A line is a valid post when it parses as a JSON object with an integer id.
+def is_valid_post(post: Column, line: Column) -> Column:
+    """A line is a valid post when it parses as one JSON object with an integer id.
 
     A blank line parses to NULL, anything that is not an object (arrays, bare
-    values, cut-off text) to a struct of NULLs, and a string or missing id to a
-    NULL id, so one NULL test covers every rejection.
+    values, most cut-off text) to a struct of NULLs, and a string or missing
+    id to a NULL id.  A partial parse keeps the fields read so far, so for
+    those rare rows the line must also be one complete JSON object: a wrong
+    type in an optional field keeps the post, cut-off text rejects it.
     """
-    return post["id"].isNotNull()
+    complete = F.when(post[PARTIAL].isNull(), F.lit(True)).otherwise(F.json_object_keys(line).isNotNull())
+    return post["id"].isNotNull() & complete
 
 
 def is_json_object(text: Column) -> Column:
@@ -46,7 +60,7 @@ def reject_reason(line: Column, post: Column) -> Column:
     """Why a stream line is not a usable post; NULL for valid posts."""
     return (
         F.when(line.isNull() | line.rlike(r"^\s*$"), F.lit(REASON_BLANK))
-        .when(is_valid_post(post), F.lit(None))
+        .when(is_valid_post(post, line), F.lit(None))
         .when(F.json_object_keys(line).isNull(), F.lit(REASON_MALFORMED))
         .otherwise(F.lit(REASON_NO_ID))
     )

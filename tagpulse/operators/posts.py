@@ -69,7 +69,7 @@ def parse_lines(lines: DataFrame, fields=None) -> DataFrame:
 
 def valid_posts(lines: DataFrame, fields=None) -> DataFrame:
     """Valid posts: ``seq``, ``arrived_at``, ``post``; repeated deliveries stay."""
-    return parse_lines(lines, fields).where(is_valid_post(POST.col())).select("seq", "arrived_at", "post")
+    return parse_lines(lines, fields).where(is_valid_post(POST.col(), F.col("line"))).select("seq", "arrived_at", "post")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -254,7 +254,7 @@ def late_arrivals(valid: DataFrame, lateness_s: float = 60) -> DataFrame:
 def line_flags(lines: DataFrame) -> DataFrame:
     """Every line with ``is_post`` and ``is_retweet`` flags (for batch statistics)."""
     parsed = parse_lines(lines, ("id", "retweeted_status.id"))
-    valid = is_valid_post(POST.col())
+    valid = is_valid_post(POST.col(), F.col("line"))
     return parsed.select(
         "seq",
         "arrived_at",

@@ -45,11 +45,12 @@ def decode_retweets(retweets: DataFrame) -> DataFrame:
     JSON unchanged) and the original's ``tweet_id``, ``favorite_count``,
     ``quote_count``, ``retweet_count`` (NULL when unreadable).
     """
-    schema = T.StructType(ENGAGEMENT.fields + ORIGINAL_TAGS.fields)
-    parsed = bind(retweets.select("id", "timestamp", "date", "hour", "retweeted_status"), "_o", F.from_json(F.col("retweeted_status"), schema))
+    # Counters and tags are read with the same narrow schemas as the jobs
+    # over the raw archive, so a cut-off original reads the same way.
+    parsed = bind(retweets.select("id", "timestamp", "date", "hour", "retweeted_status"), "_o", F.from_json(F.col("retweeted_status"), ENGAGEMENT))
     return parsed.select(
         "id", "timestamp", "date", "hour",
-        tag_texts(F.col("_o.entities.hashtags.text")).alias("tags"),
+        original_tags().alias("tags"),
         F.col("retweeted_status").alias("tweet_content"),
         F.col("_o.id").alias("tweet_id"),
         F.col("_o.favorite_count").alias("favorite_count"),

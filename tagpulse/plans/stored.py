@@ -17,7 +17,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.json import is_valid_post, parse_post
 from tagpulse.functions.schemas import POST_AS_STORED
+from tagpulse.operators.columns import bind
 from tagpulse.functions.tags import normalize_tags
 from tagpulse.functions.time import local_date, local_hour, micros
 from tagpulse.operators import snapshots, stored, trends
@@ -177,8 +179,8 @@ def stream_as_stored(lines: DataFrame, zone: str = ARCHIVE_ZONE) -> DataFrame:
     time.  ``retweeted`` is set when the post carries an original; ``date``
     and ``hour`` are the arrival's local calendar fields in ``zone``.
     """
-    p = F.from_json(F.col("line"), POST_AS_STORED)
-    rows = lines.select("arrived_at", p.alias("s")).where(F.col("s.id").isNotNull())
+    rows = bind(lines.select("arrived_at", "line"), "s", parse_post(F.col("line"), POST_AS_STORED))
+    rows = rows.where(is_valid_post(F.col("s"), F.col("line")))
     s = F.col("s")
     return rows.select(
         s["id"].alias("id"),

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagpulse.functions.json import is_valid_post
 from tagpulse.functions.tags import TagProfile, normalize_tags
 from tagpulse.functions.time import SECOND_KEY, time_key
 from tagpulse.operators import engagement as E
@@ -207,7 +208,7 @@ def dedupe_stream(lines: DataFrame, out_dir: str, settings: StreamSettings, hori
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    parsed = P.parse_lines(lines, P.ID_FIELDS).where(P.POST["id"].isNotNull())
+    parsed = P.parse_lines(lines, P.ID_FIELDS).where(is_valid_post(P.POST.col(), F.col("line")))
     # Epoch milliseconds computed in Spark, so the timeout does not depend on
     # the session time zone pandas timestamps are rendered in.
     rows = parsed.select(P.POST["id"].alias("id"), "seq", "arrived_at", "line", F.unix_millis("arrived_at").alias("arrived_ms"))
