@@ -33,6 +33,11 @@ def sf01(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf1(data_root):
+    return os.path.join(data_root, "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")

@@ -53,7 +53,7 @@ def duck(base, sql):
     return [tuple(list(x) if isinstance(x, list) else _micros(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
-@pytest.mark.parametrize("dataset", ["sf01", "odd"])
+@pytest.mark.parametrize("dataset", ["sf01", "odd", "sf1"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, request, dataset, name):
     base = request.getfixturevalue(dataset)

@@ -10,7 +10,7 @@ from conftest import rows
 from tagpulse.operators.sketches import frequent_items, reduce_counters
 from tagpulse.plans import tags
 
-DATASETS = ["sf01", "odd"]
+DATASETS = ["sf01", "odd", "sf1"]
 
 
 @pytest.fixture(params=DATASETS)

@@ -9,7 +9,7 @@ import brute as B
 from conftest import rows
 from tagpulse.plans import engagement, snapshots, stored
 
-DATASETS = ["sf01", "odd"]
+DATASETS = ["sf01", "odd", "sf1"]
 
 
 @pytest.fixture(params=DATASETS)

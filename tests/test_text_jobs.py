@@ -11,7 +11,7 @@ from conftest import rows
 from tagpulse.functions import text as tx
 from tagpulse.plans import text
 
-DATASETS = ["sf01", "odd"]
+DATASETS = ["sf01", "odd", "sf1"]
 
 
 @pytest.fixture(params=DATASETS)
