@@ -79,6 +79,7 @@ LINES = [
     "[1, 2]",
     '{"id": 1.5}',
     '{"id": 7, "text": 5, "is_quote_status": "yes"}',
+    '{"id": 12, "text": "cut", "user": {"id": 3, "screen_name": "x"}, "retweeted_status": {"id": 1, "quote_count":',
 ]
 
 
@@ -95,7 +96,14 @@ def test_parsing_rules(lines_df):
     assert by[1][2] == 1704153240 * 1_000_000
     assert by[2][3] == 1 and by[3][4] == 1
     reasons = dict((r[0], r[3]) for r in rows(P.quarantine_lines(lines_df)))
-    assert reasons == {4: "no_id", 5: "no_id", 6: "malformed", 7: "blank", 8: "blank", 9: "malformed", 10: "no_id"}
+    assert reasons == {4: "no_id", 5: "no_id", 6: "malformed", 7: "blank", 8: "blank", 9: "malformed", 10: "no_id", 12: "malformed"}
+
+
+@pytest.mark.parametrize("fields", ["ID_FIELDS", "TYPED_FIELDS", "FLAT_FIELDS", "COUNTER_FIELDS", "TAG_FIELDS", None])
+def test_cut_off_lines_are_rejected_whatever_is_read(lines_df, fields):
+    # A partial parse keeps the fields read before the cut; validity must not depend on which fields a job reads.
+    valid = {r[0] for r in rows(P.valid_posts(lines_df, getattr(P, fields) if fields else None).select("seq"))}
+    assert valid == {1, 2, 3, 11}
 
 
 def test_flat_and_projections(lines_df):
