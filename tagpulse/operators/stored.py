@@ -38,6 +38,11 @@ def decode_tweet_tags(tweets: DataFrame) -> DataFrame:
     return tweets.select("id", "timestamp", "date", "hour", entities_tags().alias("tags"))
 
 
+def decode_retweet_tags(retweets: DataFrame) -> DataFrame:
+    """Stored retweets with the original's tag list decoded: ``id, timestamp, date, hour, tags``."""
+    return retweets.select("id", "timestamp", "date", "hour", original_tags().alias("tags"))
+
+
 def decode_retweets(retweets: DataFrame) -> DataFrame:
     """Stored retweets with the original's tags and counters decoded.
 

@@ -64,7 +64,10 @@ def decoded_retweets(spark: SparkSession, base_dir: str) -> DataFrame:
 def tag_lists(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
     """``(source, id, timestamp, tags, *keep)`` for stored posts and retweeted originals."""
     tw = decoded_tweets(spark, base_dir).select(F.lit("tweet").alias("source"), "id", "timestamp", "tags", *keep)
-    rt = decoded_retweets(spark, base_dir).select(F.lit("retweet").alias("source"), "id", "timestamp", "tags", *keep)
+    # Only the originals' tags are needed: without a decoded table, parse just those.
+    decoded = optional_table(spark, base_dir, DECODED_RETWEETS)
+    rt_source = decoded if decoded is not None else stored.decode_retweet_tags(stored_table(spark, base_dir, "stored_retweets"))
+    rt = rt_source.select(F.lit("retweet").alias("source"), "id", "timestamp", "tags", *keep)
     return tw.unionByName(rt)
 
 

@@ -297,3 +297,10 @@ def test_partitions_in_range_cross_local_midnight():
     assert partitions_in_range(start, end, "UTC") == [("2025-06-20", 14), ("2025-06-20", 15)]
     assert parse_zone("Asia/Seoul").utcoffset(start) == timedelta(hours=9)
     assert parse_zone("-03:30").utcoffset(start) == -timedelta(hours=3, minutes=30)
+
+
+def test_stored_trend_parses_each_json_column_once(spark, sf01):
+    from tagpulse.plans import stored
+
+    plan = stored.trending_tags_stored_full(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 2
