@@ -135,3 +135,25 @@ def covered(starts: np.ndarray, n: int, size: int) -> np.ndarray:
     np.add.at(edge, starts, 1)
     np.add.at(edge, np.minimum(starts + n, size), -1)
     return np.cumsum(edge[:-1]) > 0
+
+
+class Members:
+    """A set of hashes to look whole arrays up in; ``None`` holds everything."""
+
+    def __init__(self, values: np.ndarray | None):
+        self.values = None if values is None else np.unique(values.astype(np.uint64, copy=False))
+        if self.values is not None:
+            bits = max(16, int(16 * len(self.values)).bit_length())
+            self.mask = np.uint64((1 << bits) - 1)
+            self.maybe = np.zeros(1 << bits, bool)
+            self.maybe[self.values & self.mask] = True
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Positions in ``hashes`` of the values that the set holds."""
+        if self.values is None:
+            return np.arange(len(hashes))
+        if not len(self.values):
+            return np.empty(0, np.int64)
+        found = np.flatnonzero(self.maybe[hashes & self.mask])
+        near = np.minimum(np.searchsorted(self.values, hashes[found]), len(self.values) - 1)
+        return found[self.values[near] == hashes[found]]
