@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm.tables import read_table
 from tagpulse.llm.words import Members, WordHasher, covered, ngrams
+from tagpulse.sources.checkpoints import reliable_checkpoint
 
 PHRASE = 10
 RAREST = 3
@@ -81,20 +82,17 @@ def term_counts(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
 
 
 def rarest_terms(wanted: DataFrame, counts: DataFrame, rarest: int = RAREST) -> DataFrame:
-    """One row per phrase and chosen term: its place ``offset`` and the number of ``chosen`` terms.
+    """Each phrase with its ``rarest`` terms and their places: ``terms`` of (uses, offset, term), rarest first.
 
     Phrases with a term that no text has are dropped.
     """
-    counted = (
+    return (
         wanted.select("item", "phrase", "n", F.posexplode("terms").alias("offset", "term"))
         .join(counts.withColumnRenamed("n", "uses"), "term")
         .groupBy("item", "phrase", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("uses", "offset", "term"))).alias("found"))
-        .where(F.size("found") == F.col("n"))
-    )
-    chosen = F.slice("found", 1, rarest)
-    return counted.select("item", "phrase", "n", F.size(chosen).alias("chosen"), F.explode(chosen).alias("t")).select(
-        "item", "phrase", "n", "chosen", "t.term", "t.offset"
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "offset", "term"))).alias("terms"))
+        .where(F.size("terms") == F.col("n"))
+        .withColumn("terms", F.slice("terms", 1, rarest))
     )
 
 
@@ -135,18 +133,26 @@ def postings(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
     return texts.select("id", "version", "text").mapInArrow(index, "term long, id long, version long, at array<int>")
 
 
-def candidates(index: DataFrame, chosen: DataFrame, slack: int = SLACK) -> DataFrame:
-    """Where a phrase may begin: all its chosen terms lie within ``slack`` words of their places."""
-    shifted = F.transform("at", lambda p: p - F.col("offset"))
-    lists = (
-        index.join(chosen, "term")
-        .select("id", "version", "item", "phrase", "n", "chosen", F.struct("offset", shifted.alias("starts")).alias("list"))
-        .groupBy("id", "version", "item", "phrase", "n", "chosen")
-        .agg(F.collect_set("list").alias("lists"))
-        .where(F.size("lists") == F.col("chosen"))
+def candidates(index: DataFrame, chosen: DataFrame, rarest: int = RAREST, slack: int = SLACK) -> DataFrame:
+    """Where a phrase may begin: all its chosen terms lie within ``slack`` words of their places.
+
+    The rarest term's list gives the first starts; each further list is only
+    looked up for documents that are still left.
+    """
+    found = index.join(chosen.withColumn("term", F.col("terms")[0].term), "term").select(
+        "id", "version", "item", "phrase", "n", "terms", F.transform("at", lambda p: p - F.col("terms")[0].offset).alias("starts")
     )
-    near = F.expr(f"filter(lists[0].starts, a -> forall(lists, l -> exists(l.starts, b -> abs(b - a) <= {slack})))")
-    return lists.select("id", "version", "item", "phrase", "n", near.alias("starts")).where(F.size("starts") > 0)
+    for k in range(1, rarest):
+        next_term = F.get("terms", F.lit(k))
+        near = F.expr(f"filter(starts, a -> exists(at, b -> abs(b - terms[{k}].offset - a) <= {slack}))")
+        found = (
+            found.withColumn("term", next_term.term)
+            .join(index, ["term", "id", "version"], "left")
+            .withColumn("starts", F.when(F.size("terms") <= k, F.col("starts")).when(F.col("at").isNotNull(), near))
+            .where(F.size("starts") > 0)
+            .drop("term", "at")
+        )
+    return found.drop("terms")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE, slack: int = SLACK) -> DataFrame:
@@ -165,9 +171,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE, sl
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("version"), "text")
     wanted = phrases(items, size)
     counts = term_counts(texts, _known_terms(wanted.select(F.explode("terms").alias("term"))))
-    chosen = rarest_terms(wanted, counts)
-    index = postings(texts, _known_terms(chosen))
-    found = candidates(index, chosen, slack).groupBy("id", "version").agg(F.collect_list(F.struct("item", "phrase", "n", "starts")).alias("found"))
+    chosen = reliable_checkpoint(rarest_terms(wanted, counts))
+    terms = _known_terms(chosen.select(F.explode("terms.term").alias("term")))
+    index = reliable_checkpoint(postings(texts, terms).dropDuplicates(["term", "id", "version"]))
+    found = candidates(index, chosen, slack=slack).groupBy("id", "version").agg(F.collect_list(F.struct("item", "phrase", "n", "starts")).alias("found"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = hasher()
