@@ -21,7 +21,7 @@ from tagpulse.llm.words import BASE, WordHasher, covered, mix, ngrams
 
 BUCKETS = 1 << 12  # per kind of n-gram
 KINDS = 4  # one word, two words, three and four bytes
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 3000
 KEEP_AT = 0.5
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of the words
@@ -84,22 +84,24 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
                     [batch.column("quality").slice(i, 1), pa.array([some.astype(np.int32)]), pa.array([x[some]])], names=["quality", "at", "value"]
                 )
 
-    found = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("quality", "text", "doc_id").orderBy("doc_id")
+    found = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("quality", "text", "doc_id").orderBy(F.xxhash64("doc_id"))
     sample = found.select("quality", "text").mapInArrow(features, "quality int, at array<int>, value array<float>").toPandas()
     y = sample["quality"].to_numpy(np.float32)
     if len(np.unique(y)) < 2:
         return QualityModel(np.zeros((KINDS, BUCKETS), np.float32))
+    fitted = len(y) - len(y) // 5  # the rest calibrates
     x = np.zeros((len(y), KINDS * BUCKETS), np.float32)
     for row, (at, value) in enumerate(zip(sample["at"], sample["value"], strict=True)):
         x[row, at] = value
-    scale = 1 / (np.sqrt((x**2).mean(axis=0)) + 1e-4)  # rare n-grams weigh as much as common ones
-    held = np.arange(len(y)) % 5 == 0
-    w = _logistic((x * scale)[~held], y[~held], 400, 0.02, 1e-3)
+    del sample
+    scale = 1 / (np.sqrt(np.einsum("ij,ij->j", x, x) / len(y)) + 1e-4)  # rare n-grams weigh as much as common ones
+    x *= scale
+    w = _logistic(x[:fitted], y[:fitted], 400, 0.02, 1e-3)
     model = QualityModel((w[:-1] * scale).reshape(KINDS, BUCKETS))
-    raw = x[held] @ model.weights.ravel()
-    spread = float(raw.std()) or 1.0
-    if len(np.unique(y[held])) == 2:
-        slope, offset = _logistic((raw / spread)[:, None], y[held], 400, 0.3, 1e-3)
+    raw = x[fitted:] @ w[:-1]
+    spread = float(raw.std()) if len(raw) else 0.0
+    if spread and len(np.unique(y[fitted:])) == 2:
+        slope, offset = _logistic((raw / spread)[:, None], y[fitted:], 400, 0.3, 1e-3)
         model.slope, model.offset = float(slope) / spread, float(offset)
     else:
         model.offset = float(w[-1])
