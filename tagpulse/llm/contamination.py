@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm.tables import read_table
+from tagpulse.llm.tables import read_table, stored
 from tagpulse.llm.words import Members, WordHasher, covered, ngrams
-from tagpulse.sources.checkpoints import reliable_checkpoint
 
 PHRASE = 10
 RAREST = 3
@@ -171,9 +170,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE, sl
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("version"), "text")
     wanted = phrases(items, size)
     counts = term_counts(texts, _known_terms(wanted.select(F.explode("terms").alias("term"))))
-    chosen = reliable_checkpoint(rarest_terms(wanted, counts))
+    chosen = stored(rarest_terms(wanted, counts))
     terms = _known_terms(chosen.select(F.explode("terms.term").alias("term")))
-    index = reliable_checkpoint(postings(texts, terms).dropDuplicates(["term", "id", "version"]))
+    index = stored(postings(texts, terms).dropDuplicates(["term", "id", "version"]))
     found = candidates(index, chosen, slack=slack).groupBy("id", "version").agg(F.collect_list(F.struct("item", "phrase", "n", "starts")).alias("found"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.llm.recurrent import Adam, Params, flip, layer_gradient, run_layer, scan
-from tagpulse.llm.tables import read_table
+from tagpulse.llm.tables import hash_sample, read_table
 
 UNKNOWN = "und"
 SEGMENT = 64
@@ -132,15 +132,29 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS, chars: int = TRAIN
     """Learn from up to ``rows`` hash-random documents with text and a ``lang``, never held-out ones."""
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - chars)).cast("int") + 1
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out(F.col("doc_id")))
-    sample = (
-        known.select("lang", F.col("text").substr(place, F.lit(chars)).alias("part"), F.xxhash64("doc_id").alias("rank"))
-        .orderBy("rank", "lang", "part")
-        .limit(rows)
-        .collect()
-    )
+    sample = sorted(hash_sample(known, rows).select("lang", F.col("text").substr(place, F.lit(chars)).alias("part")).collect())
     return train_language_model([r.part for r in sample], [r.lang for r in sample])
 
 
+def _labelled(batches: Iterator[pa.RecordBatch], own: LanguageModel) -> Iterator[tuple[pa.RecordBatch, list[str], np.ndarray]]:
+    """Slices of the batches with each text's language and score."""
+    for batch in batches:
+        column, at = batch.column("text"), 0
+        while at < batch.num_rows:
+            texts, size = [], 0
+            while at + len(texts) < batch.num_rows and size < BATCH_SEGMENTS * SEGMENT:
+                text = column[at + len(texts)].as_py() or ""
+                texts.append(np.frombuffer(text.encode() if LETTER.search(text) else b"", np.uint8))
+                size += len(texts[-1])
+            lang, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            if own.languages:
+                p = own.predict(texts)
+                lang = [own.languages[k] if len(t) else UNKNOWN for k, t in zip(p.argmax(axis=1), texts, strict=True)]
+                score = np.clip(p.max(axis=1), 0, 1)
+            yield batch.slice(at, len(texts)), lang, score
+            at += len(texts)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` for every row of ``docs``.
 
@@ -152,28 +166,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.params))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = LanguageModel(*shared.value)
-        for batch in batches:
-            at = 0
-            while at < batch.num_rows:
-                texts, size = [], 0
-                while at + len(texts) < batch.num_rows and size < BATCH_SEGMENTS * SEGMENT:
-                    text = batch.column("text")[at + len(texts)].as_py() or ""
-                    texts.append(np.frombuffer(text.encode() if LETTER.search(text) else b"", np.uint8))
-                    size += len(texts[-1])
-                part = batch.slice(at, len(texts))
-                at += len(texts)
-                lang, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
-                if own.languages:
-                    p = own.predict(texts)
-                    lang = [own.languages[k] if len(t) else UNKNOWN for k, t in zip(p.argmax(axis=1), texts, strict=True)]
-                    score = np.clip(p.max(axis=1), 0, 1)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), pa.array(lang), pa.array(score)], names=["doc_id", "held_out", "lang_pred", "score"])
+        for part, lang, score in _labelled(batches, LanguageModel(*shared.value)):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), pa.array(lang), pa.array(score)], names=["doc_id", "held_out", "lang_pred", "score"])
 
     chosen = docs.select(F.col("doc_id").cast("long"), held_out(F.col("doc_id")).alias("held_out"), "text")
     return chosen.mapInArrow(predict, "doc_id long, held_out boolean, lang_pred string, score double")
 
 
+def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text is in a known language with at least ``min_score``."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.params))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, lang, score in _labelled(batches, LanguageModel(*shared.value)):
+            yield part.filter(pa.array([x != UNKNOWN and s >= min_score for x, s in zip(lang, score, strict=True)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, predicted from its text alone."""
     docs = read_table(spark, base_dir, "documents")

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm.tables import read_table
+from tagpulse.llm.tables import hash_sample, read_table
 from tagpulse.llm.words import BASE, WordHasher, covered, mix, ngrams
 
-BUCKETS = 1 << 12  # per kind of n-gram
+BUCKETS = 1 << 11  # per kind of n-gram
 KINDS = 4  # one word, two words, three and four bytes
 TRAINING_ROWS = 3000
 KEEP_AT = 0.5
@@ -72,7 +72,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     A fifth of them is kept out of the fit and calibrates the scores.  Without
     labels every text scores one half.
     """
-    chosen = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
+    chosen = hash_sample(labels.where("quality is not null").select("doc_id", "quality"), rows)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm.language import held_out
 from tagpulse.llm.recurrent import Adam, Params, flip, layer_gradient, run_layer, scan, sigmoid
-from tagpulse.llm.tables import read_table
+from tagpulse.llm.tables import hash_sample, read_table
 from tagpulse.llm.words import BASE, WordHasher
 
 TOXIC_AT = 0.7
@@ -43,12 +43,12 @@ Words = tuple[np.ndarray, np.ndarray]
 def word_inputs(data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Words:
     """Buckets of each word and of the byte sequences it begins with; ``GRAMS`` stands for none."""
     low = np.append(FOLD[data], np.uint64(0))
-    grams, packed = np.full((len(hashes), PER_WORD), GRAMS, np.int64), np.zeros(len(hashes), np.uint64)
+    grams, packed = np.full((len(hashes), PER_WORD), GRAMS, np.int32), np.zeros(len(hashes), np.uint64)
     for n in range(1, SHORTEST + PER_WORD):
         packed = (packed + low[np.minimum(starts + n - 1, len(data))] + np.uint64(1)) * np.uint64(BASE)
         if n >= SHORTEST:
             grams[:, n - SHORTEST] = np.where(starts + n <= ends, packed >> np.uint64(50), np.uint64(GRAMS))
-    return (hashes & np.uint64(WORDS - 1)).astype(np.int64), grams
+    return (hashes & np.uint64(WORDS - 1)).astype(np.int32), grams
 
 
 def windows(counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,12 +121,14 @@ class ToxicityModel:
     def score_windows(self, words: np.ndarray, grams: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Toxicity of windows given as word numbers; the number after the last word is padding."""
         p, out = self.params, np.empty(len(rows))
-        x = np.vstack([self.vectors(words, grams)[0], np.zeros((1, 2 * SIZE), np.float32)])
-        tables = np.stack([np.stack([x @ p["gates"][g, d] for d in range(2)]) for g in range(3)])
         for at in range(0, len(rows), 1024):
-            part = np.ascontiguousarray(rows[at : at + 1024].T)
+            part = rows[at : at + 1024].T
+            first, last = part.min(), part[part < len(words)].max() + 1  # the words of these windows
+            x = np.vstack([self.vectors(words[first:last], grams[first:last])[0], np.zeros((1, 2 * SIZE), np.float32)])
+            tables = np.stack([np.stack([x @ p["gates"][g, d] for d in range(2)]) for g in range(3)])
+            part = np.minimum(part, last) - first
             found = scan(tables, part, p["u"], p["out"])
-            attention = np.exp(np.clip(found[..., 0], -30, 30)) * (part != len(words))
+            attention = np.exp(np.clip(found[..., 0], -30, 30)) * (part != last - first)
             out[at : at + 1024] = (attention * found[..., 1]).sum(axis=0) / attention.sum(axis=0)
         return sigmoid(out + float(p["offset"][0]))
 
@@ -175,7 +177,7 @@ def train_toxicity(texts: list[Words], toxic: np.ndarray, steps: int = 250, roun
     strong = np.append(np.maximum(by_word[words], by_gram[grams].max(axis=1)), 0)
     appeal = (strong[rows].max(axis=1) > 1.5).astype(float)
     is_toxic = label[owner] == 1
-    padded_words, padded_grams = np.append(words, 0), np.vstack([grams, np.full((1, PER_WORD), GRAMS)])
+    padded_words, padded_grams = np.append(words, 0), np.vstack([grams, np.full((1, PER_WORD), GRAMS, np.int32)])
     optimizer = Adam({k: v for k, v in model.params.items() if k != "verdict"}, 0.02, tables=("words", "grams"))
     for turn in range(rounds):
         chosen, clean = np.flatnonzero(is_toxic & (appeal > 0.5)), np.flatnonzero(~is_toxic)
@@ -198,8 +200,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: tuple[int, int] = TRA
     """Learn from hash-random labelled documents, up to ``rows`` toxic and clean ones, never held-out ones."""
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     found = docs.select("doc_id", "text").where(F.length("text").between(1, TRAINING_CHARS)).join(known, "doc_id")
-    rank = F.xxhash64("doc_id")
-    sample = [r for label, n in ((1, rows[0]), (0, rows[1])) for r in found.where(F.col("toxic") == label).orderBy(rank, "text").limit(n).collect()]
+    sample = sorted(r for label, n in ((1, rows[0]), (0, rows[1])) for r in hash_sample(found.where(F.col("toxic") == label), n).collect())
     hasher = WordHasher(SEPARATORS, fold_case=True)
     texts = [word_inputs(*x) for _, *x in hasher.texts(pa.array([r.text for r in sample], pa.string()))]
     return train_toxicity(texts, np.array([r.toxic for r in sample])) if sample else ToxicityModel()
