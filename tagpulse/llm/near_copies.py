@@ -33,6 +33,7 @@ SHINGLE = 4
 SIMILAR = 85  # percent of the union that two sets must share
 MATCHES = 8  # most matches that a prefix may demand
 NO_ID = (1 << 63) - 1
+SLOTS = 1 << 26  # bits of the filter for likely documents: 8 MB, whatever their number
 
 
 def _needed(n: Column, percent: int) -> Column:
@@ -40,12 +41,36 @@ def _needed(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100).cast("int")
 
 
-def shingle_sets(docs: DataFrame, shingle: int, percent: int, whole: bool) -> DataFrame:
-    """``id``, ``n``, ``node`` (a hash of the set) and the sorted shingles: all, or the prefix of the first step."""
+def _slot(id_: str) -> Column:
+    return F.pmod(F.xxhash64(id_), F.lit(SLOTS))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """One bit per hash slot of ``id``, set in 64-bit words.
+
+    Documents outside it are certainly not wanted; a later join decides on the
+    rest, so a full filter only costs time.
+    """
+    word = F.shiftright("slot", 6)
+    bits = ids.select(_slot("id").alias("slot")).groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
+    found, out = bits.toPandas(), np.zeros(SLOTS // 64, np.int64)
+    out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return out
+
+
+def shingle_sets(docs: DataFrame, shingle: int, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """``id``, ``n``, ``node`` (a hash of the set) and sorted ``tokens``.
+
+    These are the prefix of the first step, or whole sets of the documents in the filter ``wanted``.
+    """
+    shared, whole = docs.sparkSession.sparkContext.broadcast(wanted), wanted is not None
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(fold_case=True)
         for batch in batches:
+            if whole:
+                slot = batch.column("slot").to_numpy()
+                batch = batch.filter(pa.array((shared.value[slot >> 6] >> (slot & 63)) & 1 == 1))
             rows: list[tuple[int, int, int]] = []
             sets: list[np.ndarray] = []
             size = 0
@@ -72,7 +97,7 @@ def shingle_sets(docs: DataFrame, shingle: int, percent: int, whole: bool) -> Da
                     rows, sets, size = [], [], 0
             yield made()
 
-    return docs.select("id", "text").mapInArrow(split, "id long, n long, node long, tokens array<long>")
+    return docs.select("id", "text", _slot("id").alias("slot")).mapInArrow(split, "id long, n long, node long, tokens array<long>")
 
 
 def _likely(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -168,10 +193,10 @@ def group_near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = SI
     ``doc_id`` counts as the largest.  Other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
-    prefixes = stored(shingle_sets(texts, shingle, percent, whole=False))
+    prefixes = stored(shingle_sets(texts, shingle, percent))
     filled = prefixes.where("n > 0")
     likely = stored(_likely(filled, percent))
-    found = shingle_sets(texts.join(likely.select("id").distinct(), "id"), shingle, percent, whole=True)
+    found = shingle_sets(texts, shingle, percent, id_filter(likely))
     sets = stored(found.join(likely.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "n", "tokens"))
     rare = stored(_prefixes(sets, percent, matches))
     central = F.min(F.struct("own", "node"))
