@@ -21,7 +21,7 @@ from tagpulse.llm.words import BASE, WordHasher, covered, mix, ngrams
 
 BUCKETS = 1 << 11  # per kind of n-gram
 KINDS = 4  # one word, two words, three and four bytes
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 2000
 KEEP_AT = 0.5
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of the words
