@@ -43,12 +43,12 @@ Words = tuple[np.ndarray, np.ndarray]
 def word_inputs(data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Words:
     """Buckets of each word and of the byte sequences it begins with; ``GRAMS`` stands for none."""
     low = np.append(FOLD[data], np.uint64(0))
-    grams, packed = np.full((len(hashes), PER_WORD), GRAMS, np.int32), np.zeros(len(hashes), np.uint64)
+    grams, packed = np.full((len(hashes), PER_WORD), GRAMS, np.int16), np.zeros(len(hashes), np.uint64)
     for n in range(1, SHORTEST + PER_WORD):
         packed = (packed + low[np.minimum(starts + n - 1, len(data))] + np.uint64(1)) * np.uint64(BASE)
         if n >= SHORTEST:
             grams[:, n - SHORTEST] = np.where(starts + n <= ends, packed >> np.uint64(50), np.uint64(GRAMS))
-    return (hashes & np.uint64(WORDS - 1)).astype(np.int32), grams
+    return (hashes & np.uint64(WORDS - 1)).astype(np.int16), grams
 
 
 def windows(counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +61,7 @@ def windows(counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
         if n:
             begins = np.arange(0, max(1, n - WINDOW + STRIDE), STRIDE)
             at = begins[:, None] + np.arange(WINDOW)
-            rows.append(np.where(at < n, at + first, total))
+            rows.append(np.where(at < n, at + first, total).astype(np.int32))
             owner.append(np.full(len(begins), text))
         first += n
     return (np.concatenate(rows), np.concatenate(owner)) if rows else (np.empty((0, WINDOW), np.int64), np.empty(0, np.int64))
@@ -160,7 +160,7 @@ def _typical(buckets: list[np.ndarray], toxic: np.ndarray, size: int) -> np.ndar
     for found, label in zip(buckets, toxic, strict=True):
         has[int(label), np.unique(found)] += 1
     rate = toxic.mean()
-    return np.log((has[1] + 10 * rate) / (has[0] + 10 * (1 - rate)) * (1 - rate) / rate)
+    return np.log((has[1] + 10 * rate) / (has[0] + 10 * (1 - rate)) * (1 - rate) / rate).astype(np.float32)
 
 
 def train_toxicity(texts: list[Words], toxic: np.ndarray, steps: int = 250, rounds: int = 3, batch: int = 128, seed: int = 3) -> ToxicityModel:
@@ -177,7 +177,7 @@ def train_toxicity(texts: list[Words], toxic: np.ndarray, steps: int = 250, roun
     strong = np.append(np.maximum(by_word[words], by_gram[grams].max(axis=1)), 0)
     appeal = (strong[rows].max(axis=1) > 1.5).astype(float)
     is_toxic = label[owner] == 1
-    padded_words, padded_grams = np.append(words, 0), np.vstack([grams, np.full((1, PER_WORD), GRAMS, np.int32)])
+    padded_words, padded_grams = np.append(words, 0), np.vstack([grams, np.full((1, PER_WORD), GRAMS, np.int16)])
     optimizer = Adam({k: v for k, v in model.params.items() if k != "verdict"}, 0.02, tables=("words", "grams"))
     for turn in range(rounds):
         chosen, clean = np.flatnonzero(is_toxic & (appeal > 0.5)), np.flatnonzero(~is_toxic)
