@@ -15,7 +15,6 @@ explode, no shuffle, and no Python.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,8 +47,15 @@ class TagProfile:
 
 
 def apply_aliases(tag: Column, aliases) -> Column:
-    """Apply ordered substring replacement rules to one tag."""
-    return reduce(lambda acc, rule: F.replace(acc, F.lit(rule[0]), F.lit(rule[1])), aliases, tag)
+    """Apply ordered substring replacement rules to one tag.
+
+    The rules are one array that is folded over, so the expression stays as
+    small with thousands of rules as with one.
+    """
+    if not aliases:
+        return tag
+    rules = F.array(*[F.struct(F.lit(a).alias("alias"), F.lit(c).alias("canonical")) for a, c in aliases])
+    return F.aggregate(rules, tag, lambda acc, rule: F.replace(acc, rule["alias"], rule["canonical"]))
 
 
 def normalize_tags(tags: Column, profile: TagProfile) -> Column:

@@ -71,8 +71,13 @@ def closed_lookback_window(ts: Column, span_s: int, every_s: int) -> Column:
 
 
 def local_wall_clock(ts: Column, zone: str) -> Column:
-    """Wall-clock time of an instant in ``zone``, as a TIMESTAMP_NTZ."""
-    return F.convert_timezone(None, F.lit(zone), ts.cast("timestamp_ntz"))
+    """Wall-clock time of an instant in ``zone``, as a TIMESTAMP_NTZ.
+
+    UTC time is counted from the epoch, not taken from the session's wall clock,
+    which shows an hour twice when daylight saving time ends.
+    """
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_date(ts: Column, zone: str) -> Column:
