@@ -12,6 +12,9 @@ share ``k``.  Three steps use this, each on what the last one left:
 3. Candidates are compared exactly.  First every set meets the most central set
    of its candidates.  Then only pairs that are not connected yet are compared,
    so a large group of near copies costs about one comparison per member.
+   Each set has 512 bits, one per hash bucket, set where it holds an odd number
+   of shingles.  Two sets differ in at least as many shingles as bits, which
+   rules out most pairs that are not similar before their sets are read.
 
 Texts with equal sets are one from the start.
 """
@@ -33,6 +36,7 @@ SHINGLE = 4
 SIMILAR = 85  # percent of the union that two sets must share
 MATCHES = 8  # most matches that a prefix may demand
 NO_ID = (1 << 63) - 1
+PARITY_WORDS = 8  # 64-bit words of parity bits for each set
 SLOTS = 1 << 26  # bits of the filter for likely documents: 8 MB, whatever their number
 
 
@@ -41,6 +45,12 @@ def _needed(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100).cast("int")
 
 
+def parity_bits(tokens: np.ndarray) -> np.ndarray:
+    """Whether each hash bucket holds an odd number of ``tokens``, as 64-bit words."""
+    buckets = (tokens % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(buckets, minlength=64 * PARITY_WORDS) % 2 == 1).view(np.int64)
+
+
 def _slot(id_: str) -> Column:
     return F.pmod(F.xxhash64(id_), F.lit(SLOTS))
 
@@ -59,9 +69,10 @@ def id_filter(ids: DataFrame) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, shingle: int, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``n``, ``node`` (a hash of the set) and sorted ``tokens``.
+    """``id``, ``n``, ``node`` (a hash of the set), sorted ``tokens`` and ``parity`` bits.
 
-    These are the prefix of the first step, or whole sets of the documents in the filter ``wanted``.
+    The tokens are the prefix of the first step, or whole sets of the documents
+    in the filter ``wanted``; only these have parity bits.
     """
     shared, whole = docs.sparkSession.sparkContext.broadcast(wanted), wanted is not None
 
@@ -73,6 +84,7 @@ def shingle_sets(docs: DataFrame, shingle: int, percent: int, wanted: np.ndarray
                 batch = batch.filter(pa.array((shared.value[slot >> 6] >> (slot & 63)) & 1 == 1))
             rows: list[tuple[int, int, int]] = []
             sets: list[np.ndarray] = []
+            bits: list[np.ndarray | None] = []
             size = 0
 
             def made() -> pa.RecordBatch:
@@ -80,8 +92,14 @@ def shingle_sets(docs: DataFrame, shingle: int, percent: int, wanted: np.ndarray
                 ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
                 flat = pa.array(np.concatenate(sets).view(np.int64) if sets else np.empty(0, np.int64))
                 return pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(at)), pa.array(n), pa.array(node), pa.ListArray.from_arrays(pa.array(ends), flat)],
-                    names=["id", "n", "node", "tokens"],
+                    [
+                        batch.column("id").take(pa.array(at)),
+                        pa.array(n),
+                        pa.array(node),
+                        pa.ListArray.from_arrays(pa.array(ends), flat),
+                        pa.array(bits, pa.list_(pa.int64())),
+                    ],
+                    names=["id", "n", "node", "tokens", "parity"],
                 )
 
             for i, _, h, _, _ in hasher.texts(batch.column("text")):
@@ -91,13 +109,14 @@ def shingle_sets(docs: DataFrame, shingle: int, percent: int, wanted: np.ndarray
                 node = int(mix(np.array([mix(found).sum(dtype=np.uint64) + np.uint64(n)])).view(np.int64)[0])
                 rows.append((i, n, node))
                 sets.append(found[:keep])
+                bits.append(parity_bits(found) if whole else None)
                 size += keep
                 if size > 1 << 18:
                     yield made()
-                    rows, sets, size = [], [], 0
+                    rows, sets, bits, size = [], [], [], 0
             yield made()
 
-    return docs.select("id", "text", _slot("id").alias("slot")).mapInArrow(split, "id long, n long, node long, tokens array<long>")
+    return docs.select("id", "text", _slot("id").alias("slot")).mapInArrow(split, "id long, n long, node long, tokens array<long>, parity array<long>")
 
 
 def _likely(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -154,9 +173,9 @@ def _stars(links: DataFrame, turns: int = 2) -> DataFrame:
     return found.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def _candidates(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _candidates(prefixes: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups whose prefixes share as many shingles as the shorter one demands."""
-    rows = prefixes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = prefixes.join(sets.select("node", "parity"), "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = rows.groupBy("token", "component").count()
     main = sizes.groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
     open_ = rows.join(main.where("groups > 1"), "token")
@@ -164,6 +183,7 @@ def _candidates(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFra
     k = F.least("x.k", "y.k")
     total = F.col("x.n") + F.col("y.n")
     most = F.least(F.col("x.n") - F.col("x.own"), F.col("y.n") - F.col("y.own"))
+    differ = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
     # One side lies outside the shingle's main group; where both do, the pair is taken once.
     meets = (
         (F.col("x.token") == F.col("y.token"))
@@ -171,6 +191,7 @@ def _candidates(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFra
         & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
         & (F.greatest("x.level", "y.level") <= k)
         & ((100 + percent) * most >= percent * total)
+        & ((100 + percent) * differ <= (100 - percent) * total)
     )
     return (
         x.where("component != main")
@@ -197,13 +218,13 @@ def group_near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = SI
     filled = prefixes.where("n > 0")
     likely = stored(_likely(filled, percent))
     found = shingle_sets(texts, shingle, percent, id_filter(likely))
-    sets = stored(found.join(likely.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "n", "tokens"))
+    sets = stored(found.join(likely.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "n", "tokens", "parity"))
     rare = stored(_prefixes(sets, percent, matches))
     central = F.min(F.struct("own", "node"))
     leaders = rare.groupBy("token").agg(central.alias("leader"))
     stars = rare.join(leaders, "token").groupBy("node").agg(F.min("leader").node.alias("b")).select(F.col("node").alias("a"), "b").where("a != b")
     links = stored(_linked(stars, sets, percent))
-    more = _linked(_candidates(rare, _stars(links), percent), sets, percent)
+    more = _linked(_candidates(rare, sets, _stars(links), percent), sets, percent)
     groups = components(links.unionByName(more))
     placed = prefixes.select("id", "n", "node").join(groups, "node", "left")
     group = F.when(F.col("n") > 0, F.coalesce("component", "node"))

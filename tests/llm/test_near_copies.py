@@ -2,7 +2,9 @@ import random
 import re
 from collections import defaultdict
 
-from tagpulse.llm.near_copies import group_near_copies
+import numpy as np
+
+from tagpulse.llm.near_copies import group_near_copies, parity_bits
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -64,3 +66,12 @@ def test_large_groups_and_odd_rows(spark, odd_docs, no_docs):
         docs.append((500 + i, " ".join([*base[:50], *(f"u{rng.randrange(10**6)}" for _ in range(rng.randrange(8, 60)))])))
     assert got(spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as node", "2 as n")) == brute(docs)
     assert group_near_copies(no_docs).collect() == []
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 60, 5000):
+        for changed in (0, 1, 12, n):
+            same, own, other = (rng.integers(0, 1 << 63, k, np.uint64) for k in (n, changed, changed))
+            one, two = parity_bits(np.concatenate((same, own))), parity_bits(np.concatenate((same, other)))
+            assert sum(int(x).bit_count() for x in (one ^ two).view(np.uint64)) <= 2 * changed
