@@ -7,15 +7,24 @@ are therefore plain column predicates, which lets a job split good rows from
 rejected rows without dropping a whole batch.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from tagpulse.functions.schemas import CREATED_AT_FORMAT, POST
+from tagpulse.functions.text import let
+
+# Standard JSON only: Spark also accepts 'single quotes' and bare NaN unless told not to.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Field holding the whole line when the parser could only read part of it.
-PARTIAL = "_corrupt_record"
+# Enough of a schema to learn whether a text is one object.
+NO_FIELDS = T.StructType([T.StructField("id", T.StringType())])
+
+# How a number, boolean, object or array looks when a string field was given one.
+NOT_TEXT = r"^(-?[0-9]|true$|false$|[\[{])"
 
 # Quarantine reasons for stream lines.
 REASON_BLANK = "blank"
@@ -24,45 +33,75 @@ REASON_NO_ID = "no_id"
 
 
 def parse_post(line: Column, schema=POST) -> Column:
-    """Parse a JSON line into the fixed post struct (permissive).
+    """Parse a line that is exactly one JSON object; NULL for any other line.
 
-    The struct gets an extra ``_corrupt_record`` field, set to the line when
-    the parser returned only part of it: a field of the wrong type, or text
-    cut off inside a nested object the schema reads.
+    Spark's parser ignores text after the value it has read.  The line is
+    therefore parsed inside an object with a field after it, which is reached
+    only when the line ends where its own object does.  A field of the wrong
+    type becomes NULL and the rest of the object is kept.
+    """
+    framed = T.StructType([T.StructField("line", T.ArrayType(schema)), T.StructField("complete", T.BooleanType())])
+    parsed = F.from_json(F.concat(F.lit('{"line":['), line, F.lit('],"complete":true}')), framed, STRICT)
+    return let(parsed, lambda p: F.when(p["complete"] & (F.size(p["line"]) == 1), p["line"][0]))
+
+
+def _texts(value: Column, schema: T.StructType) -> list[Column]:
+    """The string fields of ``value`` that are not inside arrays."""
+    found: list[Column] = []
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StructType):
+            found += _texts(value[field.name], field.dataType)
+        elif isinstance(field.dataType, T.StringType):
+            found.append(value[field.name])
+    return found
+
+
+def _retyped(value: Column, raw: Column, schema: T.StructType, path: str = "$") -> Column:
+    """``value`` built anew, with NULL for strings that are none in the parsed JSON ``raw``."""
+    fields = []
+    for field in schema.fields:
+        kept, at = value[field.name], f"{path}.{field.name}"
+        if isinstance(field.dataType, T.StructType):
+            kept = _retyped(kept, raw, field.dataType, at)
+        elif isinstance(field.dataType, T.StringType):
+            kept = F.when(F.schema_of_variant(F.try_variant_get(raw, at, "variant")) == "STRING", kept)
+        fields.append(kept.alias(field.name))
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def only_texts(post: Column, line: Column, schema: T.StructType) -> Column:
+    """``post`` with NULL for string fields whose JSON value is not a string.
+
+    Spark's parser turns such values into their JSON text.  Only the few posts
+    with a text that looks like one are read again, to learn its type.  Texts
+    inside arrays are left as they are.
     """
-    with_partial = T.StructType(list(schema.fields) + [T.StructField(PARTIAL, T.StringType())])
-    return F.from_json(line, with_partial, {"columnNameOfCorruptRecord": PARTIAL})
+    if not _texts(post, schema):
+        return post
 
+    def checked(p: Column) -> Column:
+        doubtful = reduce(or_, (F.coalesce(text.rlike(NOT_TEXT), F.lit(False)) for text in _texts(p, schema)))
+        return F.when(doubtful, let(F.try_parse_json(line), lambda raw: _retyped(p, raw, schema))).otherwise(p)
 
-def is_valid_post(post: Column, line: Column) -> Column:
-    """A line is a valid post when it parses as one JSON object with an integer id.
+    return let(post, checked)
 
-    A blank line parses to NULL, anything that is not an object (arrays, bare
-    values, most cut-off text) to a struct of NULLs, and a string or missing
-    id to a NULL id.  A partial parse keeps the fields read so far, so for
-    those rare rows the line must also be one complete JSON object: a wrong
-    type in an optional field keeps the post, cut-off text rejects it.
-    """
-    complete = F.when(post[PARTIAL].isNull(), F.lit(True)).otherwise(F.json_object_keys(line).isNotNull())
-    return post["id"].isNotNull() & complete
 
+def is_valid_post(post: Column) -> Column:
+    """A line is a valid post when it parses as one JSON object with an integer id."""
+    return post["id"].isNotNull()
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one JSON object; NULL when it is NULL.
 
-    ``json_object_keys`` walks the outer object without building values, so it
-    is a cheap structural check.
-    """
-    return F.when(text.isNull(), F.lit(None)).otherwise(F.json_object_keys(text).isNotNull())
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON object; NULL when it is NULL."""
+    return F.when(text.isNotNull(), parse_post(text, NO_FIELDS).isNotNull())
 
 
 def reject_reason(line: Column, post: Column) -> Column:
     """Why a stream line is not a usable post; NULL for valid posts."""
     return (
         F.when(line.isNull() | line.rlike(r"^\s*$"), F.lit(REASON_BLANK))
-        .when(is_valid_post(post, line), F.lit(None))
-        .when(F.json_object_keys(line).isNull(), F.lit(REASON_MALFORMED))
-        .otherwise(F.lit(REASON_NO_ID))
+        .when(post.isNull(), F.lit(REASON_MALFORMED))
+        .when(~is_valid_post(post), F.lit(REASON_NO_ID))
     )
 
 

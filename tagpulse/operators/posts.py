@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.json import is_valid_post, parse_created_at, parse_post, reject_reason, tag_texts
+from tagpulse.functions.json import is_valid_post, only_texts, parse_created_at, parse_post, reject_reason, tag_texts
 from tagpulse.functions.schemas import POST as POST_SCHEMA
 from tagpulse.functions.schemas import prune
 from tagpulse.functions.text import let, words
@@ -64,12 +64,12 @@ def parse_lines(lines: DataFrame, fields=None) -> DataFrame:
     ``fields`` lists the dotted post fields to build; all when omitted.
     """
     schema = prune(POST_SCHEMA, fields) if fields else POST_SCHEMA
-    return bind(lines, "post", parse_post(F.col("line"), schema))
+    return bind(lines, "post", only_texts(parse_post(F.col("line"), schema), F.col("line"), schema))
 
 
 def valid_posts(lines: DataFrame, fields=None) -> DataFrame:
     """Valid posts: ``seq``, ``arrived_at``, ``post``; repeated deliveries stay."""
-    return parse_lines(lines, fields).where(is_valid_post(POST.col(), F.col("line"))).select("seq", "arrived_at", "post")
+    return parse_lines(lines, fields).where(is_valid_post(POST.col())).select("seq", "arrived_at", "post")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -254,7 +254,7 @@ def late_arrivals(valid: DataFrame, lateness_s: float = 60) -> DataFrame:
 def line_flags(lines: DataFrame) -> DataFrame:
     """Every line with ``is_post`` and ``is_retweet`` flags (for batch statistics)."""
     parsed = parse_lines(lines, ("id", "retweeted_status.id"))
-    valid = is_valid_post(POST.col(), F.col("line"))
+    valid = is_valid_post(POST.col())
     return parsed.select(
         "seq",
         "arrived_at",

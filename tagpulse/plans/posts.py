@@ -34,9 +34,9 @@ JOBS = (
 def valid(spark: SparkSession, base_dir: str, fields=None) -> DataFrame:
     """Valid posts ``(seq, arrived_at, post)``.
 
-    Read from the materialised ``parsed_posts`` table when ``base_dir`` has
-    one (see :func:`materialize_posts`); otherwise each line is parsed, into
-    only ``fields`` of the post.
+    Each line is parsed, into only ``fields`` of the post, unless the session
+    asks for derived tables and ``base_dir`` has ``parsed_posts`` (see
+    :func:`materialize_posts`).
     """
     parsed = parsed_posts(spark, base_dir)
     if parsed is not None:
@@ -49,9 +49,10 @@ def materialize_posts(spark: SparkSession, base_dir: str, out_path: str | None =
 
     The table (``<base_dir>/parsed_posts.parquet`` by default) holds ``seq``,
     ``arrived_at`` and the whole ``post`` struct, partitioned by arrival
-    date.  Jobs over the stream then read only the nested columns they use
-    instead of parsing JSON again.  Refresh it when new lines arrive; the
-    writer appends, so write each new batch of lines once.
+    date.  With ``spark.tagpulse.useDerivedTables`` set to true, jobs over the
+    stream then read only the nested columns they use instead of parsing JSON
+    again.  A table that exists is left as it is, so repeating this changes
+    nothing; lines that came later are in a table written to a new place.
     """
     from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def materialize_posts(spark: SparkSession, base_dir: str, out_path: str | None =
     from tagpulse.sources.tables import table_path
 
     rows = P.valid_posts(post_lines(spark, base_dir)).withColumn("arrival_date", local_date(F.col("arrived_at"), "UTC"))
-    rows.write.mode("append").partitionBy("arrival_date").parquet(out_path or table_path(base_dir, PARSED_POSTS))
+    rows.write.mode("ignore").partitionBy("arrival_date").parquet(out_path or table_path(base_dir, PARSED_POSTS))
 
 
 def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tagpulse.functions.time import local_date, local_hour, micros
 from tagpulse.operators import snapshots, stored, trends
 from tagpulse.sources.archive import ARCHIVE_ZONE, scan_range, stored_table
 from tagpulse.sources.sinks import write_partitioned
-from tagpulse.sources.tables import DECODED_RETWEETS, DECODED_TWEETS, load_profile, optional_table, post_lines
+from tagpulse.sources.tables import DECODED_RETWEETS, DECODED_TWEETS, load_profile, derived_table, post_lines
 
 LOOKBACK_S = 30
 EVERY_S = 20
@@ -50,14 +50,14 @@ JOBS = (
 
 
 def decoded_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored posts with decoded tags, from the materialised table when there is one."""
-    table = optional_table(spark, base_dir, DECODED_TWEETS)
+    """Stored posts with decoded tags, from the materialised table when the session asks for it."""
+    table = derived_table(spark, base_dir, DECODED_TWEETS)
     return table if table is not None else stored.decode_tweet_tags(stored_table(spark, base_dir, "stored_tweets"))
 
 
 def decoded_retweets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored retweets with the original decoded, from the materialised table when there is one."""
-    table = optional_table(spark, base_dir, DECODED_RETWEETS)
+    """Stored retweets with the original decoded, from the materialised table when the session asks for it."""
+    table = derived_table(spark, base_dir, DECODED_RETWEETS)
     return table if table is not None else stored.decode_retweets(stored_table(spark, base_dir, "stored_retweets"))
 
 
@@ -65,7 +65,7 @@ def tag_lists(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
     """``(source, id, timestamp, tags, *keep)`` for stored posts and retweeted originals."""
     tw = decoded_tweets(spark, base_dir).select(F.lit("tweet").alias("source"), "id", "timestamp", "tags", *keep)
     # Only the originals' tags are needed: without a decoded table, parse just those.
-    decoded = optional_table(spark, base_dir, DECODED_RETWEETS)
+    decoded = derived_table(spark, base_dir, DECODED_RETWEETS)
     rt_source = decoded if decoded is not None else stored.decode_retweet_tags(stored_table(spark, base_dir, "stored_retweets"))
     rt = rt_source.select(F.lit("retweet").alias("source"), "id", "timestamp", "tags", *keep)
     return tw.unionByName(rt)
@@ -75,14 +75,17 @@ def materialize_stored(spark: SparkSession, base_dir: str) -> None:
     """Decode the tweet and retweet archives once into typed tables.
 
     Writes ``decoded_tweets`` and ``decoded_retweets`` under ``base_dir``,
-    partitioned by ``date`` and ``hour`` (appending).  The stored trend and
-    engagement jobs then read typed tag lists and counters instead of parsing
-    the JSON strings again.
+    partitioned by ``date`` and ``hour``.  With ``spark.tagpulse.useDerivedTables``
+    set to true, the stored trend and engagement jobs then read typed tag lists
+    and counters instead of parsing the JSON strings again.  Tables that exist
+    are left as they are, so repeating this changes nothing.
     """
     from tagpulse.sources.tables import table_path
 
-    write_partitioned(stored.decode_tweet_tags(stored_table(spark, base_dir, "stored_tweets")), table_path(base_dir, DECODED_TWEETS))
-    write_partitioned(stored.decode_retweets(stored_table(spark, base_dir, "stored_retweets")), table_path(base_dir, DECODED_RETWEETS))
+    tweets = stored.decode_tweet_tags(stored_table(spark, base_dir, "stored_tweets"))
+    retweets = stored.decode_retweets(stored_table(spark, base_dir, "stored_retweets"))
+    for rows, name in ((tweets, DECODED_TWEETS), (retweets, DECODED_RETWEETS)):
+        rows.write.mode("ignore").partitionBy("date", "hour").parquet(table_path(base_dir, name))
 
 
 def stored_tag_lists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -183,7 +186,7 @@ def stream_as_stored(lines: DataFrame, zone: str = ARCHIVE_ZONE) -> DataFrame:
     and ``hour`` are the arrival's local calendar fields in ``zone``.
     """
     rows = bind(lines.select("arrived_at", "line"), "s", parse_post(F.col("line"), POST_AS_STORED))
-    rows = rows.where(is_valid_post(F.col("s"), F.col("line")))
+    rows = rows.where(is_valid_post(F.col("s")))
     s = F.col("s")
     return rows.select(
         s["id"].alias("id"),

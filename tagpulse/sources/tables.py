@@ -41,14 +41,21 @@ DECODED_TWEETS = "decoded_tweets"
 DECODED_RETWEETS = "decoded_retweets"
 
 
-def optional_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
-    """Table ``name`` under ``base_dir``, or None when it does not exist.
+# Jobs read derived tables only where this session setting is "true": a derived
+# table lacks the source rows that came after it was written.
+USE_DERIVED = "spark.tagpulse.useDerivedTables"
+
+
+def derived_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """Derived table ``name`` under ``base_dir``; None when it does not exist or the session does not ask for it.
 
     Local paths are checked directly; other file systems are asked through
     Spark, which reports a missing path when the table is read.
     """
     from pyspark.errors import AnalysisException
 
+    if spark.conf.get(USE_DERIVED, "false") != "true":
+        return None
     path = table_path(base_dir, name)
     if "://" not in path or path.startswith("file:"):
         local = path[len("file:"):] if path.startswith("file:") else path
@@ -61,12 +68,12 @@ def optional_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame |
 
 
 def parsed_posts(spark: SparkSession, base_dir: str) -> DataFrame | None:
-    """The materialised parsed posts under ``base_dir``, or None when there are none.
+    """The materialised parsed posts under ``base_dir``, or None when there are none or they are not asked for.
 
     Reading it replaces parsing the raw lines: Parquet's nested-column
     pruning reads only the post fields a job selects.
     """
-    table = optional_table(spark, base_dir, PARSED_POSTS)
+    table = derived_table(spark, base_dir, PARSED_POSTS)
     return None if table is None else table.select("seq", "arrived_at", "post")
 
 

@@ -208,7 +208,7 @@ def dedupe_stream(lines: DataFrame, out_dir: str, settings: StreamSettings, hori
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    parsed = P.parse_lines(lines, P.ID_FIELDS).where(is_valid_post(P.POST.col(), F.col("line")))
+    parsed = P.parse_lines(lines, P.ID_FIELDS).where(is_valid_post(P.POST.col()))
     # Epoch milliseconds computed in Spark, so the timeout does not depend on
     # the session time zone pandas timestamps are rendered in.
     rows = parsed.select(P.POST["id"].alias("id"), "seq", "arrived_at", "line", F.unix_millis("arrived_at").alias("arrived_ms"))
