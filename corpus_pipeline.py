@@ -18,6 +18,8 @@ from tagpulse.llm.mixing import mix_sources
 from tagpulse.llm.near_copies import group_near_copies
 from tagpulse.llm.tables import read_table, stored
 
+SHINGLE, SIMILAR = 5, 80  # near copies share 80 percent or more of their five-word sequences
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``rejected``."""
@@ -38,7 +40,7 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def single_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _without(docs, group_near_copies(docs).where("not (component_id <=> doc_id)"))
+    return _without(docs, group_near_copies(docs, SHINGLE, SIMILAR).where("not (component_id <=> doc_id)"))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -16,3 +16,10 @@ def test_all_stages_take_effect(spark, sf01):
         docs = spark.createDataFrame(stage(spark, docs, sf01).toPandas(), docs.schema)
         left.append(docs.count())
     assert 900 < left[0] <= 1000 and left[0] >= left[1] > left[2] > left[3] > 500
+
+
+def test_copies_from_four_fifths_similarity_on_are_one(spark):
+    """Made-up texts: five-word similarity to the first is 96/116 = 0.83 for the second, 96/122 = 0.79 for the third."""
+    base, new = [f"w{i}" for i in range(100)], [[f"{x}{i}" for i in range(n)] for x, n in (("x", 20), ("y", 26))]
+    docs = spark.createDataFrame([(i, " ".join(base + more)) for i, more in enumerate([[], *new])], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.single_copies(spark, docs, "").collect()) == [0, 2]
