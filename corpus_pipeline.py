@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, base_dir)``, works on all that the stage before
 it kept, and returns the documents it keeps with all their columns; the last one
-returns the mix.  Documents with the same ``doc_id`` share a stage's verdict.
+returns the mix.  Near copies and benchmark passages are judged row by row, so
+null and repeated ``doc_id`` values cost no clean document.
 Null texts go in the first stage; every stage accepts an empty table.
 """
 
@@ -21,10 +22,12 @@ from tagpulse.llm.tables import read_table, stored
 SHINGLE, SIMILAR = 5, 80  # near copies share 80 percent or more of their five-word sequences
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``rejected``."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with a ``key`` that no other row has.
+
+    Stored, since the keys would differ if rows were read in other partitions.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -39,13 +42,19 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def single_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return _without(docs, group_near_copies(docs, SHINGLE, SIMILAR).where("not (component_id <=> doc_id)"))
+    """Keep one row of each group of near copies, the one with the smallest ``doc_id``; null is the largest."""
+    rows = _keyed(docs)
+    groups = group_near_copies(rows.select("key", "row.text").withColumnRenamed("key", "doc_id"), SHINGLE, SIMILAR)
+    named = groups.withColumnRenamed("doc_id", "key").join(rows.select("key", "row.doc_id"), "key")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).key.alias("key"))
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
-    return _without(docs, find_contamination(docs, read_table(spark, base_dir, "benchmark")).where("n_hit > 0"))
+    rows = _keyed(docs)
+    found = find_contamination(rows.select("key", "row.text").withColumnRenamed("key", "doc_id"), read_table(spark, base_dir, "benchmark"))
+    return rows.join(found.where("n_hit > 0").withColumnRenamed("doc_id", "key"), "key", "left_anti").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

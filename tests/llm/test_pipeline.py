@@ -23,3 +23,14 @@ def test_copies_from_four_fifths_similarity_on_are_one(spark):
     base, new = [f"w{i}" for i in range(100)], [[f"{x}{i}" for i in range(n)] for x, n in (("x", 20), ("y", 26))]
     docs = spark.createDataFrame([(i, " ".join(base + more)) for i, more in enumerate([[], *new])], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.single_copies(spark, docs, "").collect()) == [0, 2]
+
+
+def test_rows_without_an_id_of_their_own_are_judged_each(spark, tmp_path):
+    """Made-up texts: copies and a benchmark passage among rows with null and repeated ids."""
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcde")
+    docs = spark.createDataFrame([(1, a), (None, a), (None, b), (None, c), (7, d), (7, d), (7, e)], "doc_id long, text string")
+    kept = corpus_pipeline.single_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (None, c), (7, d), (7, e)], key=str)
+    spark.createDataFrame([("x", b), ("y", e)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.uncontaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, clean), key=str) == sorted([(1, a), (None, a), (None, c), (7, d), (7, d)], key=str)
