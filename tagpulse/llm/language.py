@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagpulse.llm.recurrent import Adam, Params, flip, layer_gradient, run_layer, scan
-from tagpulse.llm.tables import hash_sample, read_table
+from tagpulse.llm.tables import read_table
 
 UNKNOWN = "und"
 SEGMENT = 64
@@ -128,11 +128,24 @@ def train_language_model(texts: list[str], labels: list[str], steps: int = 500,
     return model
 
 
+def language_sample(known: DataFrame, rows: int) -> DataFrame:
+    """Up to ``rows`` hash-random documents, as evenly from all languages as their sizes allow.
+
+    A rare language gives all it has before a common one gives more.  Rows with
+    equal id, language and text count once.  Only hashes are ranked, not texts.
+    """
+    ranked = known.withColumn("rank", F.xxhash64("doc_id", "text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank"))
+    first = ranked.select("lang", "rank").distinct().withColumn("place", place).where(F.col("place") <= rows)
+    chosen = first.orderBy("place", "rank").limit(rows).select("lang", "rank")
+    return ranked.join(F.broadcast(chosen), ["lang", "rank"], "left_semi").dropDuplicates(["lang", "rank"])
+
+
 def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS, chars: int = TRAINING_CHARS) -> LanguageModel:
-    """Learn from up to ``rows`` hash-random documents with text and a ``lang``, never held-out ones."""
+    """Learn from up to ``rows`` documents of all languages with text and a ``lang``, never held-out ones."""
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - chars)).cast("int") + 1
-    known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out(F.col("doc_id")))
-    sample = sorted(hash_sample(known, rows).select("lang", F.col("text").substr(place, F.lit(chars)).alias("part")).collect())
+    known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out(F.col("doc_id")))
+    sample = sorted(language_sample(known, rows).select("lang", F.col("text").substr(place, F.lit(chars)).alias("part")).collect())
     return train_language_model([r.part for r in sample], [r.lang for r in sample])
 
 
@@ -174,10 +187,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose text is in a known language with at least ``min_score``."""
+    """The rows of ``docs``, with all columns, whose text is in a known language with at least ``min_score``.
+
+    If the model has learnt no language, all texts with a letter stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.params))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not shared.value[0]:
+            for batch in batches:
+                yield batch.filter(pa.array([bool(LETTER.search(text or "")) for text in batch.column("text").to_pylist()], pa.bool_()))
+            return
         for part, lang, score in _labelled(batches, LanguageModel(*shared.value)):
             yield part.filter(pa.array([x != UNKNOWN and s >= min_score for x, s in zip(lang, score, strict=True)], pa.bool_()))
 

@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tagpulse.llm.language import LanguageModel, fit_languages, identify_languages
+from tagpulse.llm.language import LanguageModel, fit_languages, identify_languages, keep_known_languages
 
 
 def test_gradient():
@@ -47,3 +47,15 @@ def test_whole_texts_count():
     model = train_language_model([a, b], ["en", "de"], steps=60)
     p = model.predict([np.frombuffer((a[:100] + b * 3).encode(), np.uint8)])
     assert model.languages[int(p[0].argmax())] == "de" and p.sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_rare_languages_are_learnt(spark):
+    """Made-up texts: 4 of 2,000 are in the second language."""
+    rows = [(i, "das ist ein hund", "de") if i % 500 == 0 else (i, f"the cat and the dog {i}", "en") for i in range(2000)]
+    assert fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=20).languages == ["de", "en"]
+
+
+def test_texts_with_letters_stay_without_languages(spark, odd_docs):
+    docs = odd_docs.selectExpr("doc_id", "text", "cast(null as string) as lang")
+    kept = keep_known_languages(docs, fit_languages(docs)).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 5, 5, 6, 7, 8]
