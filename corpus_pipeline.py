@@ -23,11 +23,11 @@ SHINGLE, SIMILAR = 5, 80  # near copies share 80 percent or more of their five-w
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as ``row``, with a ``key`` that no other row has.
+    """Each row of ``docs`` as ``row``, with a ``key`` that only rows with the same ``doc_id`` and text share.
 
-    Stored, since the keys would differ if rows were read in other partitions.
+    The key follows from the row, so no copy of the texts has to be stored.
     """
-    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    return docs.select(F.xxhash64("text", "doc_id").alias("key"), F.struct("*").alias("row"))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ def single_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     """Keep one row of each group of near copies, the one with the smallest ``doc_id``; null is the largest."""
     rows = _keyed(docs)
     groups = group_near_copies(rows.select("key", "row.text").withColumnRenamed("key", "doc_id"), SHINGLE, SIMILAR)
-    named = groups.withColumnRenamed("doc_id", "key").join(rows.select("key", "row.doc_id"), "key")
+    named = groups.withColumnRenamed("doc_id", "key").distinct().join(rows.select("key", "row.doc_id").distinct(), "key")
     first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).key.alias("key"))
-    return rows.join(first, "key", "left_semi").select("row.*")
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
