@@ -3,10 +3,10 @@
 Seeds are winnowed anchors: in every run of ``MIN_WORDS`` words the word
 sequence of ``ANCHOR`` words with the smallest hash.  Equal runs choose equal
 anchors, so a run can only repeat where its anchor occurs in another document.
-From those seeds matches are extended both ways, one run length at a time,
-and overlapping matches merge into the longest repeated passages.  Each run is
-compared by its hash with the smallest document that holds it, never with
-every copy, so the work grows with the words and not with the pairs of copies.
+Only runs with such an anchor are compared, by their hash, with the smallest
+document that holds them, never with every copy, so the work grows with the
+words and not with the pairs of copies.  Overlapping runs merge into one
+passage, whose parts may come from different earlier documents.
 """
 
 from __future__ import annotations
