@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from collected import rows
 from tagpulse.functions.tags import TagProfile, normalize_tags
 from tagpulse.functions.time import lookback_ticks
 from tagpulse.operators import engagement as E

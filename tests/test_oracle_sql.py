@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from conftest import rows
+from collected import rows
 from tagpulse.plans import engagement, posts, snapshots, stored
 
 JOBS = {

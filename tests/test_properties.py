@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import rows
+from collected import rows
 from tagpulse.functions.tags import TagProfile, normalize_tags
 from tagpulse.operators import trends
 

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 import brute as B
-from conftest import rows
+from collected import rows
 from tagpulse.operators.sketches import frequent_items, reduce_counters
 from tagpulse.plans import tags
 

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 import brute as B
-from conftest import rows
+from collected import rows
 from tagpulse.plans import engagement, snapshots, stored
 
 DATASETS = ["sf01", "odd", "sf1"]

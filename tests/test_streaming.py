@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from collected import rows
 from tagpulse.operators.engagement import merge_latest
 from tagpulse.plans import engagement, posts, tags
 from tagpulse.sources.stream import read_post_stream

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute as B
-from conftest import rows
+from collected import rows
 from tagpulse.functions import text as tx
 from tagpulse.plans import text
 
