@@ -7,11 +7,11 @@ equal length, thousands at a time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ PAD = 256
 TRAINING_ROWS = 4000  # documents the network learns from
 TRAINING_CHARS = 1000  # characters taken from each, at a hash-random place
 BATCH_SEGMENTS = 1024
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def held_out(doc_id: Column) -> Column:

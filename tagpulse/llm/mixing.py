@@ -41,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
         .withColumn("left_size", F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(by_cap), F.lit(0)))
         .withColumn("left_weight", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(by_cap), F.lit(0)))
         .withColumn("level", F.when(F.col("cap") * F.col("left_weight") >= F.col("left_size") * F.col("weight"), F.col("left_size") / F.col("left_weight")))
-        .withColumn("level", F.min_by("level", F.when(F.col("level").isNotNull(), F.col("cap") / F.col("weight"))).over(everything))
+        .withColumn("level", F.min_by("level", F.when(F.col("level").isNotNull(), F.struct(F.col("cap") / F.col("weight"), "nr"))).over(everything))
     )
     target = F.least(F.col("cap").cast("double"), F.col("level") * F.col("weight"))
     return sources.select("source", "nr", "source_size", target.alias("target"))

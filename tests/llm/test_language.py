@@ -36,6 +36,8 @@ def test_held_out_accuracy_and_odd_rows(spark, sf1, odd_docs, no_docs):
     assert {r.doc_id for r in found if r.lang_pred == "und"} == {2, 3, 4}
     assert all(0 <= r.score <= 1 for r in found)
     assert identify_languages(no_docs, model).collect() == []
+    signs = docs.sparkSession.createDataFrame([(1, "½ ² _ 7 🎉"), (2, "ª"), (3, "한")], "doc_id long, text string")
+    assert {r.doc_id for r in identify_languages(signs, model).collect() if r.lang_pred == "und"} == {1}
     assert {r.lang_pred for r in identify_languages(odd_docs, fit_languages(no_docs)).collect()} == {"und"}
 
 
