@@ -8,7 +8,7 @@ rows kept out of the fit, so they read as probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tagpulse.llm.tables import hash_sample, read_table
 from tagpulse.llm.words import BASE, WordHasher, covered, mix, ngrams
 
-BUCKETS = 1 << 11  # per kind of n-gram
+BUCKETS = 1 << 12  # per kind of n-gram
 KINDS = 4  # one word, two words, three and four bytes
-TRAINING_ROWS = 2000
+TRAINING_ROWS = 4000
+EPOCHS, BATCH_ROWS = 40, 64
 KEEP_AT = 0.5
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of the words
@@ -66,6 +67,47 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int, rate: float, decay: floa
     return w
 
 
+@dataclass
+class Rows:
+    """A matrix with few values in each row: the values, their columns, and where each row begins."""
+
+    begins: np.ndarray
+    at: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, at: Sequence[np.ndarray], value: Sequence[np.ndarray]) -> Rows:
+        return cls(np.cumsum([0, *map(len, at)]), np.concatenate(list(at)), np.concatenate(list(value)))
+
+    def between(self, first: int, end: int) -> Rows:
+        inside = slice(self.begins[first], self.begins[end])
+        return Rows(self.begins[first : end + 1] - self.begins[first], self.at[inside], self.value[inside])
+
+    def times(self, w: np.ndarray) -> np.ndarray:
+        sums = np.concatenate(([0], np.cumsum(self.value * w[self.at], dtype=np.float64)))
+        return sums[self.begins[1:]] - sums[self.begins[:-1]]
+
+
+def _fit(x: Rows, y: np.ndarray, rate: float = 0.02, decay: float = 1e-3) -> np.ndarray:
+    """Weights of a logistic regression (the last one is the offset), by descent with momentum over small batches.
+
+    The rate falls to nothing by the last epoch, so the batches' order leaves no trace.
+    """
+    w, speed = np.zeros(KINDS * BUCKETS + 1), np.zeros(KINDS * BUCKETS + 1)
+    balance = np.where(y == 1, 0.5 / max(y.mean(), 1e-3), 0.5 / max(1 - y.mean(), 1e-3))
+    begins = range(0, len(y), BATCH_ROWS)
+    batches = [(x.between(a, min(a + BATCH_ROWS, len(y))), slice(a, a + BATCH_ROWS)) for a in begins]
+    for step in range(EPOCHS * len(batches)):
+        some, at = batches[step % len(batches)]
+        error = balance[at] * (1 / (1 + np.exp(-np.clip(some.times(w) + w[-1], -30, 30))) - y[at])
+        slope = np.bincount(some.at, np.repeat(error, np.diff(some.begins)) * some.value, len(w)) / len(error)
+        slope[:-1] += decay * w[:-1]
+        slope[-1] = error.mean()
+        speed = 0.9 * speed - rate * (1 - step / (EPOCHS * len(batches))) * slope
+        w += speed
+    return w
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Learn from up to ``rows`` hash-random documents with a ``quality`` label (1 good, 0 bad).
 
@@ -90,15 +132,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     if len(np.unique(y)) < 2:
         return QualityModel(np.zeros((KINDS, BUCKETS), np.float32))
     fitted = len(y) - len(y) // 5  # the rest calibrates
-    x = np.zeros((len(y), KINDS * BUCKETS), np.float32)
-    for row, (at, value) in enumerate(zip(sample["at"], sample["value"], strict=True)):
-        x[row, at] = value
+    x = Rows.of(sample["at"], sample["value"])
     del sample
-    scale = 1 / (np.sqrt(np.einsum("ij,ij->j", x, x) / len(y)) + 1e-4)  # rare n-grams weigh as much as common ones
-    x *= scale
-    w = _logistic(x[:fitted], y[:fitted], 400, 0.02, 1e-3)
+    scale = 1 / (np.sqrt(np.bincount(x.at, x.value**2, KINDS * BUCKETS) / len(y)) + 1e-4)  # rare n-grams weigh as much as common ones
+    x.value *= scale[x.at]
+    w = _fit(x, y[:fitted])
     model = QualityModel((w[:-1] * scale).reshape(KINDS, BUCKETS))
-    raw = x[fitted:] @ w[:-1]
+    raw = x.between(fitted, len(y)).times(w[:-1])
     spread = float(raw.std()) if len(raw) else 0.0
     if spread and len(np.unique(y[fitted:])) == 2:
         slope, offset = _logistic((raw / spread)[:, None], y[fitted:], 400, 0.3, 1e-3)
