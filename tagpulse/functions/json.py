@@ -23,8 +23,8 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Enough of a schema to learn whether a text is one object.
 NO_FIELDS = T.StructType([T.StructField("id", T.StringType())])
 
-# How a number, boolean, object or array looks when a string field was given one.
-NOT_TEXT = r"^(-?[0-9]|true$|false$|[\[{])"
+# First characters of numbers, objects and arrays, which a string field may have been given.
+NOT_TEXT = [ord(c) for c in "-0123456789[{"]
 
 # Quarantine reasons for stream lines.
 REASON_BLANK = "blank"
@@ -36,13 +36,18 @@ def parse_post(line: Column, schema=POST) -> Column:
     """Parse a line that is exactly one JSON object; NULL for any other line.
 
     Spark's parser ignores text after the value it has read.  The line is
-    therefore parsed inside an object with a field after it, which is reached
-    only when the line ends where its own object does.  A field of the wrong
-    type becomes NULL and the rest of the object is kept.
+    therefore read as the first of two array elements.  The second one holds
+    the line's own hash, so it is only found in its place if the line ends
+    where its object does.  A field of the wrong type becomes NULL and the rest
+    of the object is kept.
     """
-    framed = T.StructType([T.StructField("line", T.ArrayType(schema)), T.StructField("complete", T.BooleanType())])
-    parsed = F.from_json(F.concat(F.lit('{"line":['), line, F.lit('],"complete":true}')), framed, STRICT)
-    return let(parsed, lambda p: F.when(p["complete"] & (F.size(p["line"]) == 1), p["line"][0]))
+    if "id" not in schema.names:
+        schema = T.StructType([*schema.fields, T.StructField("id", T.LongType())])
+    end = F.xxhash64(line).cast("string")
+    framed = F.concat(F.lit('{"line":['), line, F.lit(',{"id":'), end, F.lit("}]}"))
+    parsed = F.from_json(framed, T.StructType([T.StructField("line", T.ArrayType(schema))]), STRICT)["line"]
+    whole = lambda p: (F.size(p["line"]) == 2) & (p["line"][1]["id"].cast("string") == p["end"])
+    return let(F.struct(parsed.alias("line"), end.alias("end")), lambda p: F.when(whole(p), p["line"][0]))
 
 
 def _texts(value: Column, schema: T.StructType) -> list[Column]:
@@ -80,7 +85,7 @@ def only_texts(post: Column, line: Column, schema: T.StructType) -> Column:
         return post
 
     def checked(p: Column) -> Column:
-        doubtful = reduce(or_, (F.coalesce(text.rlike(NOT_TEXT), F.lit(False)) for text in _texts(p, schema)))
+        doubtful = reduce(or_, (F.coalesce(F.ascii(text).isin(NOT_TEXT) | text.isin("true", "false"), F.lit(False)) for text in _texts(p, schema)))
         return F.when(doubtful, let(F.try_parse_json(line), lambda raw: _retyped(p, raw, schema))).otherwise(p)
 
     return let(post, checked)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.functions.json import parse_post
 from tagpulse.functions.schemas import ENGAGEMENT
 from tagpulse.operators.columns import bind
 from tagpulse.operators.trends import top_k
@@ -24,7 +25,7 @@ OBSERVATION_COLUMNS = ["tweet_id", "tweet_content", "favorite_count", "quote_cou
 
 
 def _counters(json_text: Column) -> Column:
-    return F.from_json(json_text, ENGAGEMENT)
+    return parse_post(json_text, ENGAGEMENT)
 
 
 def observations(stored: DataFrame, json_col: str = "retweeted_status", keep: Sequence[str] = ("id", "timestamp")) -> DataFrame:

@@ -1,7 +1,6 @@
 """Operators over the stored archives (nested parts kept as JSON strings).
 
-Decoding uses narrow ``from_json`` schemas so only the needed fields are
-built.  Unreadable JSON gives NULLs, never an error; ``quarantine_stored``
+Decoding uses narrow schemas so only the needed fields are built.  Unreadable JSON gives NULLs, never an error; ``quarantine_stored``
 lists unreadable values so bad stored data is reported.
 """
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagpulse.functions.json import is_json_object, parse_created_at, tag_texts
+from tagpulse.functions.json import is_json_object, parse_created_at, parse_post, tag_texts
 from tagpulse.functions.schemas import ENGAGEMENT, ORIGINAL_TAGS, TAG_LIST
 from tagpulse.operators.columns import bind, explode_once
 
@@ -21,16 +20,17 @@ JSON_COLUMNS = ("entities", "retweeted_status", "quoted_status", "extended_entit
 
 _QUOTED_ID = T.StructType([T.StructField("id", T.LongType())])
 _EXTENDED_TEXT = T.StructType([T.StructField("full_text", T.StringType())])
+_ORIGINAL = T.StructType([*ENGAGEMENT.fields, *ORIGINAL_TAGS.fields])
 
 
 def entities_tags(col: str = "entities"):
     """``hashtags[].text`` of an entities JSON string, NULL entries removed."""
-    return tag_texts(F.from_json(F.col(col), TAG_LIST)["hashtags"]["text"])
+    return tag_texts(parse_post(F.col(col), TAG_LIST)["hashtags"]["text"])
 
 
 def original_tags(col: str = "retweeted_status"):
     """``entities.hashtags[].text`` of an original post's JSON string."""
-    return tag_texts(F.from_json(F.col(col), ORIGINAL_TAGS)["entities"]["hashtags"]["text"])
+    return tag_texts(parse_post(F.col(col), ORIGINAL_TAGS)["entities"]["hashtags"]["text"])
 
 
 def decode_tweet_tags(tweets: DataFrame) -> DataFrame:
@@ -50,12 +50,10 @@ def decode_retweets(retweets: DataFrame) -> DataFrame:
     JSON unchanged) and the original's ``tweet_id``, ``favorite_count``,
     ``quote_count``, ``retweet_count`` (NULL when unreadable).
     """
-    # Counters and tags are read with the same narrow schemas as the jobs
-    # over the raw archive, so a cut-off original reads the same way.
-    parsed = bind(retweets.select("id", "timestamp", "date", "hour", "retweeted_status"), "_o", F.from_json(F.col("retweeted_status"), ENGAGEMENT))
+    parsed = bind(retweets.select("id", "timestamp", "date", "hour", "retweeted_status"), "_o", parse_post(F.col("retweeted_status"), _ORIGINAL))
     return parsed.select(
         "id", "timestamp", "date", "hour",
-        original_tags().alias("tags"),
+        tag_texts(F.col("_o.entities.hashtags.text")).alias("tags"),
         F.col("retweeted_status").alias("tweet_content"),
         F.col("_o.id").alias("tweet_id"),
         F.col("_o.favorite_count").alias("favorite_count"),
@@ -78,19 +76,21 @@ def stored_tag_lists(tweets: DataFrame, retweets: DataFrame, keep: Sequence[str]
 
 def decode_stored(master: DataFrame) -> DataFrame:
     """Typed fields of each stored row; unreadable JSON gives NULLs."""
-    rt = F.from_json(F.col("retweeted_status"), ENGAGEMENT)
-    return master.select(
+    schemas = {"entities": TAG_LIST, "retweeted_status": ENGAGEMENT, "quoted_status": _QUOTED_ID, "extended_tweet": _EXTENDED_TEXT}
+    # Each JSON column is parsed once per row, whatever is selected from it.
+    decoded = bind(master, "_p", F.struct(*[parse_post(F.col(c), schema).alias(c) for c, schema in schemas.items()]))
+    return decoded.select(
         "id",
         "timestamp",
         "retweeted",
         parse_created_at(F.col("created_at")).alias("created"),
-        entities_tags().alias("tags"),
-        rt["id"].alias("origin_id"),
-        rt["favorite_count"].alias("origin_favorite_count"),
-        rt["quote_count"].alias("origin_quote_count"),
-        rt["retweet_count"].alias("origin_retweet_count"),
-        F.from_json(F.col("quoted_status"), _QUOTED_ID)["id"].alias("quoted_id"),
-        F.from_json(F.col("extended_tweet"), _EXTENDED_TEXT)["full_text"].alias("extended_text"),
+        tag_texts(F.col("_p.entities.hashtags.text")).alias("tags"),
+        F.col("_p.retweeted_status.id").alias("origin_id"),
+        F.col("_p.retweeted_status.favorite_count").alias("origin_favorite_count"),
+        F.col("_p.retweeted_status.quote_count").alias("origin_quote_count"),
+        F.col("_p.retweeted_status.retweet_count").alias("origin_retweet_count"),
+        F.col("_p.quoted_status.id").alias("quoted_id"),
+        F.col("_p.extended_tweet.full_text").alias("extended_text"),
         "date",
         "hour",
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.json import is_json_object
 from tagpulse.operators import posts as P
+from tagpulse.operators import stored
+from tagpulse.operators.engagement import observations, rejected_observations
 from tagpulse.plans import posts
 
 REASONS = {
@@ -23,6 +25,11 @@ REASONS = {
     '{"id":8,"text":NaN}': "malformed",
     '{"id":9,"user":{"id":1}': "malformed",
     '[{"id":10}]': "malformed",
+    '{"id":4}],"x":[1': "malformed",
+    '{"id":4}],"x":[{}': "malformed",
+    '{"id":4},{"id":0}],"x":[1': "malformed",
+    '{"id":4}]}': "malformed",
+    '{"id":4},': "malformed",
     "null": "malformed",
     '{"id":"11"}': "no_id",
     "{}": "no_id",
@@ -64,3 +71,14 @@ def test_new_lines_count_although_a_derived_table_exists(spark, sf01):
     posts.materialize_posts(spark, base)
     raw.where("seq % 2 <> 0").write.mode("append").parquet(os.path.join(base, "post_lines.parquet"))
     assert posts.parse_posts(spark, base).count() == posts.parse_posts(spark, sf01).count()
+
+
+def test_stored_originals_follow_the_same_rule(spark):
+    whole = '{"id":1,"favorite_count":2,"quote_count":3,"retweet_count":4,"entities":{"hashtags":[{"text":"x"}]}}'
+    made = [whole, whole + " junk", whole + whole, whole.replace('"', "'"), whole + '],"x":[1', whole[:-1]]
+    rows = spark.createDataFrame([(i, x, x[x.find("entities") + 10 : -1] if i == 0 else x, i, "d", 1) for i, x in enumerate(made)], "id long, retweeted_status string, entities string, timestamp long, date string, hour int")
+    assert [r.id for r in observations(rows).collect()] == [0]
+    assert {r.id for r in rejected_observations(rows).collect()} == {1, 2, 3, 4, 5}
+    decoded = stored.decode_retweets(rows).where("tweet_id is not null or tags is not null").collect()
+    assert [(r.id, r.tags, r.retweet_count) for r in decoded] == [(0, ["x"], 4)]
+    assert [r.id for r in stored.decode_tweet_tags(rows).where("tags is not null").collect()] == [0]
