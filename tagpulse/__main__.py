@@ -2,7 +2,7 @@
 
     python -m tagpulse list
     python -m tagpulse run JOB TABLES_DIR OUT_DIR [--format parquet] [--show N] [--param NAME=VALUE ...]
-    python -m tagpulse live SOURCE_DIR TABLES_DIR OUT_DIR CHECKPOINT_DIR [--trigger "20 seconds"]
+    python -m tagpulse live SOURCE TABLES_DIR OUT_DIR CHECKPOINT_DIR [--trigger "20 seconds"] [--source-format kafka --source-option NAME=VALUE ...]
     python -m tagpulse materialize TABLES_DIR [--what posts,stored]
 
 ``TABLES_DIR`` holds the input tables as ``<name>.parquet``; the job's result
@@ -62,12 +62,18 @@ def main(argv: list[str] | None = None) -> int:
         "--param", action="append", default=[], metavar="NAME=VALUE",
         help="a job parameter, e.g. as_of=2025-06-20T15:00:10Z, span_s=30, clip=false, lateness_s=90",
     )
-    live = sub.add_parser("live", help="run the live hashtag trend and its quarantine as streams")
-    live.add_argument("source_dir")
+    live = sub.add_parser("live", help="archive the live stream, keep all rankings up to date and publish them")
+    live.add_argument("source", help='folder of raw stream files, or "-" for a source named by options alone')
     live.add_argument("tables_dir")
     live.add_argument("out_dir")
     live.add_argument("checkpoint_dir")
     live.add_argument("--trigger", default="20 seconds", help='an interval, or "available_now" to process what is there and stop')
+    live.add_argument("--watermark", default="10 minutes", help="how late posts may come and still count")
+    live.add_argument("--source-format", default="parquet", help="any streaming source, e.g. kafka or socket")
+    live.add_argument("--archive-format", default="parquet", help="any file format")
+    live.add_argument("--store-format", default="parquet", help="any data source that rankings can be written to")
+    for part in ("source", "store"):
+        live.add_argument(f"--{part}-option", action="append", default=[], metavar="NAME=VALUE")
     mat = sub.add_parser("materialize", help="parse the post lines and decode the archives once, into TABLES_DIR")
     mat.add_argument("tables_dir")
     mat.add_argument("--what", default="posts,stored", help="posts (parsed_posts), stored (decoded_tweets/retweets)")
@@ -76,13 +82,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "live":
         from pyspark.sql import SparkSession
 
-        from tagpulse.streaming.jobs import live_hashtag_trend
+        from tagpulse.sources.stream import read_post_stream
+        from tagpulse.streaming.jobs import StreamSettings
+        from tagpulse.streaming.live import start_live
 
         spark = SparkSession.builder.appName("tagpulse-live").getOrCreate()
-        for query in live_hashtag_trend(
-            spark, args.source_dir, args.tables_dir, args.out_dir, args.checkpoint_dir, trigger=args.trigger
-        ):
-            query.awaitTermination()
+        source, store = (dict(o.split("=", 1) for o in given) for given in (args.source_option, args.store_option))
+        lines = read_post_stream(spark, None if args.source == "-" else args.source, fmt=args.source_format, options=source)
+        settings = StreamSettings(args.checkpoint_dir, args.trigger, args.watermark, fmt=args.store_format, options=store)
+        queries = start_live(lines, args.tables_dir, args.out_dir, settings, args.archive_format)
+        if args.trigger == "available_now":
+            for query in queries:
+                query.awaitTermination()
+        else:
+            spark.streams.awaitAnyTermination()  # one stream that fails ends the application, to be restarted whole
         return 0
 
     if args.command == "materialize":

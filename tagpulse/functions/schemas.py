@@ -50,23 +50,24 @@ POST = T.StructType(
     ]
 )
 
-# The same post, with nested objects kept as their JSON text; used to archive
-# the stream in the stored layout, where nested parts are JSON strings.
+# Parts of a post that an archive stores as JSON text.
+JSON_PARTS = ("entities", "retweeted_status", "quoted_status", "extended_entities", "extended_tweet")
+
+# The JSON text of these parts, whatever their type.
+PARTS_AS_TEXT = T.StructType([T.StructField(name, T.StringType()) for name in JSON_PARTS])
+
+# The other fields that an archive stores, and which of the parts are objects.
 POST_AS_STORED = T.StructType(
     [
         T.StructField("created_at", T.StringType()),
         T.StructField("id", T.LongType()),
         T.StructField("text", T.StringType()),
-        T.StructField("user", USER),
+        T.StructField("user", T.StructType([T.StructField("screen_name", T.StringType())])),
         T.StructField("lang", T.StringType()),
         T.StructField("truncated", T.BooleanType()),
         T.StructField("is_quote_status", T.BooleanType()),
         T.StructField("in_reply_to_status_id", T.LongType()),
-        T.StructField("entities", T.StringType()),
-        T.StructField("extended_entities", T.StringType()),
-        T.StructField("retweeted_status", T.StringType()),
-        T.StructField("quoted_status", T.StringType()),
-        T.StructField("extended_tweet", T.StringType()),
+        *[T.StructField(name, T.StructType([T.StructField("_", T.BooleanType())])) for name in JSON_PARTS],
     ]
 )
 

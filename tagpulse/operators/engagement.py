@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.json import parse_post
 from tagpulse.functions.schemas import ENGAGEMENT
+from tagpulse.functions.time import MICROS_PER_SECOND, floor_to, instant
 from tagpulse.operators.columns import bind
 from tagpulse.operators.trends import top_k
 
@@ -90,3 +91,16 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     """
     cols = OBSERVATION_COLUMNS
     return latest_observation(current.select(*cols).unionByName(updates.select(*cols)), ["tweet_id"]).select(*cols)
+
+
+def engagement_history(obs: DataFrame) -> DataFrame:
+    """Each original's total at the end of every minute in which it was seen, and its gain since the one before.
+
+    Observations are reduced to one row per original and minute before these
+    are put in order, so a viral original costs one row per minute.
+    """
+    minute = instant(floor_to(F.col("timestamp"), 60 * MICROS_PER_SECOND)).alias("minute")
+    last = F.max(F.struct("timestamp", "total")).alias("_last")
+    seen = obs.groupBy("tweet_id", minute).agg(F.count(F.lit(1)).alias("observations"), last)
+    before = F.lag("_last.total").over(Window.partitionBy("tweet_id").orderBy("minute"))
+    return seen.select("tweet_id", "minute", "observations", F.col("_last.total").alias("total"), (F.col("_last.total") - before).alias("gain"))

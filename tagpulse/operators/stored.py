@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagpulse.functions.json import is_json_object, parse_created_at, parse_post, tag_texts
-from tagpulse.functions.schemas import ENGAGEMENT, ORIGINAL_TAGS, TAG_LIST
+from tagpulse.functions.json import is_json_object, is_valid_post, only_texts, parse_created_at, parse_post, tag_texts
+from tagpulse.functions.schemas import ENGAGEMENT, JSON_PARTS, ORIGINAL_TAGS, PARTS_AS_TEXT, POST_AS_STORED, STORED_POST, TAG_LIST
+from tagpulse.functions.time import local_date, local_hour, micros
 from tagpulse.operators.columns import bind, explode_once
 
-JSON_COLUMNS = ("entities", "retweeted_status", "quoted_status", "extended_entities", "extended_tweet")
-
 _QUOTED_ID = T.StructType([T.StructField("id", T.LongType())])
 _EXTENDED_TEXT = T.StructType([T.StructField("full_text", T.StringType())])
 _ORIGINAL = T.StructType([*ENGAGEMENT.fields, *ORIGINAL_TAGS.fields])
@@ -117,7 +116,7 @@ def quarantine_stored(tables: dict[str, DataFrame]) -> DataFrame:
         checks = F.array(
             *[
                 F.when((F.col(c) != "") & ~is_json_object(F.col(c)), F.lit(c))
-                for c in JSON_COLUMNS
+                for c in JSON_PARTS
             ]
         )
         bad = explode_once(
@@ -125,3 +124,35 @@ def quarantine_stored(tables: dict[str, DataFrame]) -> DataFrame:
         )
         out = bad if out is None else out.unionByName(bad)
     return out
+
+
+def stream_as_stored(lines: DataFrame, zone: str = "+09:00") -> DataFrame:
+    """Valid posts of the raw stream as the archives store them.
+
+    Nested objects become their JSON text with every member; a value of
+    another type is dropped.  The store time is the arrival time, ``date`` and
+    ``hour`` are its local calendar fields in ``zone``.  A retweet is a post
+    that carries its original.
+    """
+    post = only_texts(parse_post(F.col("line"), POST_AS_STORED), F.col("line"), POST_AS_STORED)
+    rows = bind(lines.select("arrived_at", "line"), "s", post).where(is_valid_post(F.col("s")))
+    rows = bind(rows, "t", parse_post(F.col("line"), PARTS_AS_TEXT))
+    s, arrived = F.col("s"), F.col("arrived_at")
+    said = lambda flag: F.coalesce(flag, F.lit(False))
+    values = {
+        "id": s["id"],
+        "created_at": s["created_at"],
+        "text": s["text"],
+        "user": s["user"]["screen_name"],
+        "lang": s["lang"],
+        "truncated": said(s["truncated"]),
+        "retweeted": s["retweeted_status"].isNotNull(),
+        "reply_status": s["in_reply_to_status_id"].isNotNull(),
+        "is_quote_status": said(s["is_quote_status"]),
+        "media_status": s["extended_entities"].isNotNull(),
+        **{name: F.when(s[name].isNotNull(), F.col("t")[name]) for name in JSON_PARTS},
+        "date": local_date(arrived, zone),
+        "hour": local_hour(arrived, zone),
+        "timestamp": micros(arrived),
+    }
+    return rows.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in STORED_POST.fields])

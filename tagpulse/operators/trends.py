@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.time import instant, lookback_ticks, micros, tumbling_end
-from tagpulse.operators.columns import explode_once
+from tagpulse.operators.columns import bind, explode_once
 
 
 def count_tags(rows: DataFrame, keys: Sequence[str], tags_col: str = "tags", tag_name: str = "tag") -> DataFrame:
@@ -85,3 +85,45 @@ def tag_rows_at_ticks(rows: DataFrame, ts_col: str, span_s: int, every_s: int) -
     """Tag lists of the stream at ticks of a closed sliding lookback."""
     ticked = rows.select(F.explode(lookback_ticks(micros(F.col(ts_col)), span_s, every_s)).alias("t"), "tags")
     return ticked.select(instant(F.col("t")).alias("window_end"), "tags")
+
+
+def tag_pairs(rows: DataFrame, min_posts: int) -> DataFrame:
+    """Pairs of tags that at least ``min_posts`` rows hold together, and how alike their rows are.
+
+    ``rows`` has ``tags``, a distinct list per row.  Pairs are made within each
+    row and counted like single tags, so a tag in a third of all rows costs no
+    more than its share.  ``similarity`` is the share of the rows with either
+    tag that have both.
+    """
+    listed = bind(rows.select(F.array_sort("tags").alias("sorted")), "tags", F.col("sorted")).select("tags")
+    counts = count_tags(listed, [])
+    later = lambda tag, at: F.transform(F.slice("tags", at + 2, F.size("tags")), lambda other: F.struct(tag.alias("tag_a"), other.alias("tag_b")))
+    pairs = explode_once(listed, F.flatten(F.transform("tags", later)), "pair")
+    together = pairs.groupBy("pair.tag_a", "pair.tag_b").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_posts)
+    for side in ("a", "b"):
+        together = together.join(counts.select(F.col("tag").alias(f"tag_{side}"), F.col("n").alias(f"posts_{side}")), f"tag_{side}")
+    either = F.col("posts_a") + F.col("posts_b") - F.col("together")
+    return together.select("tag_a", "tag_b", "together", "posts_a", "posts_b", (F.col("together") / either).alias("similarity"))
+
+
+def chart_runs(ranking: DataFrame, seconds: int) -> DataFrame:
+    """Each unbroken run of windows in which a tag is ranked.
+
+    ``ranking`` has ``window_end``, ``rank``, ``tag`` and ``n`` of windows that
+    follow each other every ``seconds``.  Within a run, a window's number minus
+    its place in the tag's own series stays the same.
+    """
+    number = F.unix_seconds("window_end") / seconds
+    own = Window.partitionBy("tag").orderBy("window_end")
+    numbered = ranking.withColumn("_run", number.cast("bigint") - F.row_number().over(own))
+    return (
+        numbered.groupBy("tag", "_run")
+        .agg(
+            F.min("window_end").alias("entered"),
+            F.max("window_end").alias("last_seen"),
+            F.count(F.lit(1)).alias("windows"),
+            F.min(F.struct("rank", "window_end")).alias("_best"),
+            F.sum("n").alias("total_n"),
+        )
+        .select("tag", "entered", "last_seen", "windows", F.col("_best.rank").alias("best_rank"), F.col("_best.window_end").alias("best_at"), "total_n")
+    )

@@ -34,6 +34,7 @@ JOBS = (
     "trending_posts_full",
     "post_snapshot_rows",
     "engagement_latest_upsert",
+    "engagement_history",
     "observation_rejects",
     "sample_reposts",
     "sample_rejects",
@@ -98,6 +99,11 @@ def engagement_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.latest_observation(obs, ["tweet_id"]).select(*E.OBSERVATION_COLUMNS)
 
 
+def engagement_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every retweeted original's engagement minute by minute, with its gains."""
+    return E.engagement_history(observations(spark, base_dir, keep=("timestamp",)))
+
+
 def observation_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored retweets whose original or counters cannot be read."""
     return E.rejected_observations(stored_table(spark, base_dir, "stored_retweets"))

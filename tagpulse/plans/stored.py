@@ -17,11 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.json import is_valid_post, parse_post
-from tagpulse.functions.schemas import POST_AS_STORED
-from tagpulse.operators.columns import bind
 from tagpulse.functions.tags import normalize_tags
-from tagpulse.functions.time import local_date, local_hour, micros
 from tagpulse.operators import snapshots, stored, trends
 from tagpulse.sources.archive import ARCHIVE_ZONE, scan_range, stored_table
 from tagpulse.sources.sinks import write_partitioned
@@ -32,6 +28,7 @@ EVERY_S = 20
 MIN_COUNT = 3
 STORED_TOP_K = 15
 SNAPSHOT_TTL_S = 7 * 86400
+TREND_AS_OF = datetime(2025, 6, 20, 15, 0, 20, tzinfo=timezone.utc)
 LOOKBACK_AS_OF = datetime(2025, 6, 20, 15, 0, 10, tzinfo=timezone.utc)
 
 # Jobs of this module, by name.
@@ -40,6 +37,7 @@ JOBS = (
     "normalized_tags_stored",
     "trending_tags_stored",
     "trending_tags_stored_full",
+    "trending_tags_stored_at",
     "stored_snapshot_rows",
     "decode_stored_posts",
     "master_flag_check",
@@ -135,7 +133,7 @@ def stored_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def trending_tags_stored_at(spark: SparkSession, base_dir: str, as_of: datetime, *, clip: bool = True) -> DataFrame:
+def trending_tags_stored_at(spark: SparkSession, base_dir: str, as_of: datetime = TREND_AS_OF, *, clip: bool = True) -> DataFrame:
     """The stored trend of one tick, reading only the partitions its lookback touches."""
     prof = load_profile(spark, base_dir, "stored")
     rows = scan_range(tag_lists(spark, base_dir, keep=("date", "hour")), as_of, LOOKBACK_S, clip=clip)
@@ -178,41 +176,9 @@ def lookback_scan(
     return rows.select("id", "timestamp", "date", "hour", "retweeted_status")
 
 
-def stream_as_stored(lines: DataFrame, zone: str = ARCHIVE_ZONE) -> DataFrame:
-    """Valid posts of the raw stream in the stored layout.
-
-    Nested parts are kept as JSON text and the store time is the arrival
-    time.  ``retweeted`` is set when the post carries an original; ``date``
-    and ``hour`` are the arrival's local calendar fields in ``zone``.
-    """
-    rows = bind(lines.select("arrived_at", "line"), "s", parse_post(F.col("line"), POST_AS_STORED))
-    rows = rows.where(is_valid_post(F.col("s")))
-    s = F.col("s")
-    return rows.select(
-        s["id"].alias("id"),
-        s["created_at"].alias("created_at"),
-        s["text"].alias("text"),
-        s["user"]["screen_name"].alias("user"),
-        s["lang"].alias("lang"),
-        s["truncated"].alias("truncated"),
-        s["retweeted_status"].isNotNull().alias("retweeted"),
-        s["in_reply_to_status_id"].isNotNull().alias("reply_status"),
-        s["is_quote_status"].alias("is_quote_status"),
-        s["extended_entities"].isNotNull().alias("media_status"),
-        s["entities"].alias("entities"),
-        s["retweeted_status"].alias("retweeted_status"),
-        s["quoted_status"].alias("quoted_status"),
-        s["extended_entities"].alias("extended_entities"),
-        s["extended_tweet"].alias("extended_tweet"),
-        local_date(F.col("arrived_at"), zone).alias("date"),
-        local_hour(F.col("arrived_at"), zone).cast("int").alias("hour"),
-        micros(F.col("arrived_at")).alias("timestamp"),
-    )
-
-
 def archive_post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The master archive rows of the live stream, in the stored layout."""
-    return stream_as_stored(post_lines(spark, base_dir))
+    return stored.stream_as_stored(post_lines(spark, base_dir))
 
 
 # Reference SQL (DuckDB) for the jobs above, used to test them.  A readable

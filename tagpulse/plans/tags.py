@@ -43,6 +43,8 @@ JOBS = (
     "sliding_tag_counts_stream",
     "tag_counts_total",
     "top_tags_overall",
+    "tag_chart_runs",
+    "related_tags",
     "approx_tag_counts",
     "approx_top_tags",
     "approx_top_tags_stream",
@@ -151,6 +153,19 @@ def top_tags_overall(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.top_k(top, [], [F.desc("n"), F.asc("tag")], STREAM_TOP_K).select("rank", "tag", "n")
 
 
+def tag_chart_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each tag entered the live top 20, how long it stayed and how high it rose."""
+    return trends.chart_runs(trending_tags_stream(spark, base_dir), TREND_WINDOW_S)
+
+
+def related_tags(spark: SparkSession, base_dir: str, min_posts: int = MIN_COUNT) -> DataFrame:
+    """Tags that original posts use together, each post counted at its first delivery."""
+    prof = load_profile(spark, base_dir, "stream")
+    posts = valid_posts(spark, base_dir, P.TAG_FIELDS + ("retweeted_status.id",)).where(P.POST["retweeted_status"].isNull())
+    rows = posts.select(P.POST["id"].alias("id"), "seq", normalize_tags(P.own_tags(posts), prof).alias("tags"))
+    return trends.tag_pairs(P.first_deliveries(rows), min_posts)
+
+
 def _exploded_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return explode_once(stream_tag_rows(spark, base_dir), F.col("tags"), "tag", keep=("id",))
 

@@ -13,8 +13,9 @@ from datetime import datetime, timedelta, timezone, tzinfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.schemas import STORED_POST
 from tagpulse.functions.time import MICROS_PER_SECOND
-from tagpulse.sources.tables import read_table
+from tagpulse.sources.tables import table_path
 
 # Local zone of the archive host's date and hour partitions.
 ARCHIVE_ZONE = "+09:00"
@@ -82,11 +83,22 @@ def scan_range(
     return df.where(part_filter).where(F.col(ts_col).between(start, end))
 
 
-def stored_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One of ``stored_tweets``, ``stored_retweets``, ``stored_master``."""
-    return read_table(spark, base_dir, name)
+def stored_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """One of ``stored_tweets``, ``stored_retweets``, ``stored_master``, in any file format.
+
+    The fixed schema keeps ``date`` a string where it is a partition column.
+    """
+    return spark.read.format(fmt).options(**(options or {})).schema(STORED_POST).load(table_path(base_dir, name, fmt))
+
+
+def stored_stream(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None, max_files: int | None = None) -> DataFrame:
+    """A stream of stored posts from the files of an archive, at most ``max_files`` in a batch."""
+    reader = spark.readStream.format(fmt).options(**(options or {})).schema(STORED_POST)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.load(path)
 
 
 def read_partitioned_archive(spark: SparkSession, path: str) -> DataFrame:
-    """An archive written by this package: Parquet partitioned by ``date`` and ``hour``."""
+    """A table written by this package: Parquet partitioned by ``date`` and ``hour``."""
     return spark.read.option("basePath", path).parquet(path)

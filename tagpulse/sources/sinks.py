@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Formats whose output is a folder of files.
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = ("date", "hour")) -> None:
     """Append Parquet partitioned by ``partition_cols`` (existing files are never replaced)."""
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)
@@ -27,9 +31,20 @@ def batch_dir(path: str, batch_id: int) -> str:
     return os.path.join(path, f"batch_id={int(batch_id)}")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under its batch id, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(batch_dir(path, batch_id))
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Write one micro-batch's rows, replacing a previous attempt.
+
+    Files go to a folder of the batch.  Any other data source gets the rows
+    appended with their ``batch_id``, so that a retried batch is recognised;
+    ``{name}`` in an option stands for the last part of ``path``.
+    """
+    writer = df if fmt in FILE_FORMATS else df.withColumn("batch_id", F.lit(int(batch_id)))
+    named = {k: str(v).replace("{name}", os.path.basename(path)) for k, v in (options or {}).items()}
+    writer = writer.write.format(fmt).options(**named)
+    if fmt in FILE_FORMATS:
+        writer.mode("overwrite").save(batch_dir(path, batch_id))
+    else:
+        writer.mode("append").save()
 
 
 def append_table(df: DataFrame, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> None:

@@ -8,6 +8,7 @@ socket yields lines stamped with their arrival time.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +59,25 @@ def read_post_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(path) if path else reader.load()
     return df.select("seq", "arrived_at", "line")
+
+
+# No event comes after this instant: a clock set to it closes every window.
+END_OF_INPUT = datetime(9999, 1, 1, tzinfo=timezone.utc)
+
+
+def set_clock(spark: SparkSession, path: str, at: datetime) -> None:
+    """Add the instant ``at`` to the clock kept in folder ``path``.
+
+    Windows of a stream close when later events arrive.  A clock read along
+    with the stream closes them too when it is quiet or has ended.
+    """
+    spark.createDataFrame([(at,)], "at timestamp").coalesce(1).write.mode("append").parquet(path)
+
+
+def with_clock(events: DataFrame, clock: str | None, time: str) -> DataFrame:
+    """``events`` and the instants of a clock as rows that have only the column ``time``."""
+    if clock is None:
+        return events
+    ticks = events.sparkSession.readStream.schema("at timestamp").parquet(clock)
+    value = F.col("at") if dict(events.dtypes)[time] == "timestamp" else F.unix_micros("at")
+    return events.unionByName(ticks.select(value.alias(time)), allowMissingColumns=True)

@@ -20,9 +20,9 @@ from tagpulse.functions.tags import TagProfile
 MAX_DICTIONARY_ROWS = 10_000
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``base_dir`` (``<base>/<name>.parquet``)."""
-    return os.path.join(base_dir, f"{name}.parquet")
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` under ``base_dir`` (``<base>/<name>.<format>``)."""
+    return os.path.join(base_dir, f"{name}.{fmt}")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

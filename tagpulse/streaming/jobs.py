@@ -32,13 +32,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.functions.json import is_valid_post
 from tagpulse.functions.tags import TagProfile, normalize_tags
-from tagpulse.functions.time import SECOND_KEY, time_key
+from tagpulse.functions.time import SECOND_KEY, closed_lookback_window, instant, local_date, local_hour, time_key
 from tagpulse.operators import engagement as E
 from tagpulse.operators import posts as P
-from tagpulse.operators import sketches, snapshots, trends
+from tagpulse.operators import sketches, snapshots, stored, trends
 from tagpulse.operators import text as TX
 from tagpulse.operators.columns import explode_once
+from tagpulse.sources.archive import stored_stream
 from tagpulse.sources.sinks import batch_dir, ranking_table_rows, write_batch
+from tagpulse.sources.stream import with_clock
+from tagpulse.sources.tables import table_path
 
 BatchFn = Callable[[DataFrame, int], dict[str, DataFrame]]
 
@@ -48,12 +51,18 @@ class StreamSettings:
     """Where a streaming job keeps its progress and how often it runs.
 
     ``trigger`` is ``"available_now"`` (process what is there, then stop) or a
-    processing-time interval such as ``"20 seconds"``.
+    processing-time interval such as ``"20 seconds"``.  ``clock`` is a folder
+    of instants (``sources.stream.set_clock``) that close windows like events
+    do.  Rankings and snapshots are written in ``fmt`` with ``options``, which
+    can be any Spark data source; see ``sources.sinks.write_batch``.
     """
 
     checkpoint: str
     trigger: str = "available_now"
     watermark: str = "10 seconds"
+    clock: str | None = None
+    fmt: str = "parquet"
+    options: dict | None = None
 
 
 def _start(df: DataFrame, settings: StreamSettings, *, mode: str = "append", batch_fn: BatchFn | None = None,
@@ -72,7 +81,7 @@ def _start(df: DataFrame, settings: StreamSettings, *, mode: str = "append", bat
             try:
                 outputs = batch_fn(batch, batch_id)
                 for sub, frame in outputs.items():
-                    write_batch(frame, os.path.join(out_dir, sub), batch_id)
+                    write_batch(frame, os.path.join(out_dir, sub), batch_id, settings.fmt, settings.options)
             finally:
                 batch.unpersist()
 
@@ -92,11 +101,15 @@ def quarantine_stream(lines: DataFrame, out_dir: str, settings: StreamSettings)
     return _start(P.quarantine_lines(lines), settings, out_dir=out_dir)
 
 
-def tag_counts_stream(lines: DataFrame, profile: TagProfile, window_s: int, watermark: str) -> DataFrame:
+def _timed(events: DataFrame, settings: StreamSettings, time: str = "arrived_at") -> DataFrame:
+    """``events`` with their clock and watermark, set before any filter so that every event and tick moves time on."""
+    return with_clock(events, settings.clock, time).withWatermark(time, settings.watermark)
+
+
+def tag_counts_stream(lines: DataFrame, profile: TagProfile, window_s: int, settings: StreamSettings) -> DataFrame:
     """Streaming ``(window_end, tag, n)`` counts over closed arrival windows."""
-    valid = P.valid_posts(lines, P.TAG_FIELDS)
+    valid = P.valid_posts(_timed(lines, settings), P.TAG_FIELDS)
     rows = valid.select("seq", "arrived_at", normalize_tags(P.own_tags(valid), profile).alias("tags"))
-    rows = rows.withWatermark("arrived_at", watermark)
     exploded = explode_once(rows, F.col("tags"), "tag", keep=("arrived_at",))
     return (
         exploded.groupBy(F.window("arrived_at", f"{window_s} seconds").alias("w"), "tag")
@@ -126,7 +139,7 @@ def trending_tags(
     but none reaching ``min_count`` publishes ``[]``.  To count each post
     once, read the output of :func:`dedupe_stream` as ``lines``.
     """
-    counts = tag_counts_stream(lines, profile, window_s, settings.watermark)
+    counts = tag_counts_stream(lines, profile, window_s, settings)
 
     def publish(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         ranked = trends.rank_tags(batch, ["window_end"], min_count=min_count, k=k)
@@ -281,31 +294,40 @@ def tf_idf_per_batch(lines: DataFrame, out_dir: str, settings: StreamSettings, *
     return _start(lines, settings, batch_fn=fit, out_dir=out_dir)
 
 
-def archive_stream(lines: DataFrame, archive_root: str, settings: StreamSettings, zone: str = "+09:00") -> StreamingQuery:
-    """Store the live stream into tweet, retweet and master archives.
+def _archive(rows: DataFrame, root: str, name: str, settings: StreamSettings, fmt: str, options: dict | None) -> StreamingQuery:
+    w = rows.writeStream.format(fmt).options(**(options or {})).partitionBy("date", "hour")
+    w = w.option("path", table_path(root, name, fmt)).option("checkpointLocation", os.path.join(settings.checkpoint, name))
+    return (w.trigger(availableNow=True) if settings.trigger == "available_now" else w.trigger(processingTime=settings.trigger)).start()
 
-    Archives are partitioned by local ``date`` and ``hour`` and then by
-    ``batch_id``; a retried batch overwrites only its own partitions.
+
+def archive_stream(
+    lines: DataFrame, root: str, settings: StreamSettings, zone: str = "+09:00", fmt: str = "parquet", options: dict | None = None
+) -> list[StreamingQuery]:
+    """Store the live stream into master, tweet and retweet archives under ``root``.
+
+    Lines are parsed once, into ``stored_master``; the other two archives are
+    streams of it.  All are partitioned by local ``date`` and ``hour`` and can
+    be written in any file format.  Spark keeps a log of each archive's files:
+    a batch that is repeated after a failure stores nothing twice, and readers
+    see only whole batches.  With ``"available_now"`` all three are complete
+    when this returns.
     """
-    from tagpulse.plans.stored import stream_as_stored
-
-    def store(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        rows = stream_as_stored(batch, zone).withColumn("batch_id", F.lit(batch_id))
-        rows.persist()
-        try:
-            for name, cond in (("stored_master", F.lit(True)), ("stored_tweets", ~F.col("retweeted")), ("stored_retweets", F.col("retweeted"))):
-                (
-                    rows.where(cond)
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("date", "hour", "batch_id")
-                    .parquet(os.path.join(archive_root, name))
-                )
-        finally:
-            rows.unpersist()
-        return {}
-
-    return _start(lines, settings, batch_fn=store, out_dir=archive_root)
+    spark = lines.sparkSession
+    master = _archive(stored.stream_as_stored(lines, zone), root, "stored_master", settings, fmt, options)
+    if settings.trigger == "available_now":
+        master.awaitTermination()
+    else:
+        # The folder must be there before streams can watch it.
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "stored_master", fmt))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    parts = []
+    for name, kept in (("stored_tweets", ~F.col("retweeted")), ("stored_retweets", F.col("retweeted"))):
+        rows = stored_stream(spark, table_path(root, "stored_master", fmt), fmt, options)
+        parts.append(_archive(rows.where(kept), root, name, settings, fmt, options))
+    if settings.trigger == "available_now":
+        for query in parts:
+            query.awaitTermination()
+    return [master, *parts]
 
 
 def engagement_upsert(stored_retweets: DataFrame, out_dir: str, settings: StreamSettings) -> StreamingQuery:
@@ -340,20 +362,25 @@ def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
     return versions.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-def _lookback_windows(rows: DataFrame, ts_micros: str, span_s: int, every_s: int, watermark: str, clip_zone: str | None) -> DataFrame:
-    """Rows of an archive stream tagged with each closed lookback ``[T - span, T]`` holding them.
+def _stored_events(rows: DataFrame, settings: StreamSettings) -> DataFrame:
+    """Stored rows with their store time as ``event_time`` and its watermark."""
+    timed = with_clock(rows, settings.clock, "timestamp").withColumn("event_time", instant(F.col("timestamp")))
+    return timed.withWatermark("event_time", settings.watermark)
 
-    The event time is the store time; with ``clip_zone`` a row only counts
-    for ticks in its own local date and hour partition.
-    """
-    from tagpulse.functions.time import closed_lookback_window, instant, local_date, local_hour
 
-    timed = rows.withColumn("event_time", instant(F.col(ts_micros))).withWatermark("event_time", watermark)
+def _lookback_windows(rows: DataFrame, span_s: int, every_s: int, clip_zone: str | None) -> DataFrame:
+    """Timed rows tagged with each closed lookback ``[T - span, T]`` (``w``) holding them.
+
+    With ``clip_zone`` a row only counts for ticks in its own local date and
+    hour partition.
+    """
     w = closed_lookback_window(F.col("event_time"), span_s, every_s)
-    windowed = timed.select(w.alias("w"), *[c for c in timed.columns if c != "event_time"])
+    windowed = rows.select(w.alias("w"), *[c for c in rows.columns if c != "event_time"])
     if clip_zone is not None:
         tick = F.col("w.start") + F.expr(f"INTERVAL {span_s} SECONDS")
-        windowed = windowed.where((F.col("date") == local_date(tick, clip_zone)) & (F.col("hour") == local_hour(tick, clip_zone)))
+        # With ``=``, Spark would drop the clock's rows, which have no date, before they move the watermark.
+        own_hour = F.col("date").eqNullSafe(local_date(tick, clip_zone)) & F.col("hour").eqNullSafe(local_hour(tick, clip_zone))
+        windowed = windowed.where(own_hour)
     return windowed
 
 
@@ -381,10 +408,9 @@ def stored_trend(
     watermark at least that long (for example ``"10 minutes"``); rows later
     than the watermark are dropped by Spark.
     """
-    from tagpulse.operators.stored import stored_tag_lists
-
-    lists = stored_tag_lists(tweets, retweets, keep=("date", "hour")).withColumn("tags", normalize_tags(F.col("tags"), profile))
-    windowed = _lookback_windows(lists, "timestamp", span_s, every_s, settings.watermark, zone if clip else None)
+    lists = _stored_events(stored.stored_tag_lists(tweets, retweets, keep=("date", "hour")), settings)
+    lists = lists.withColumn("tags", normalize_tags(F.col("tags"), profile))
+    windowed = _lookback_windows(lists, span_s, every_s, zone if clip else None)
     counts = (
         explode_once(windowed, F.col("tags"), "tag", keep=("w",))
         .groupBy("w", "tag")
@@ -421,8 +447,8 @@ def engagement_ranking(
     :func:`quarantine_observations`.  As for :func:`stored_trend`, the
     watermark should cover how late stored rows can arrive.
     """
-    obs = E.observations(retweets, keep=("timestamp", "date", "hour"))
-    windowed = _lookback_windows(obs, "timestamp", span_s, every_s, settings.watermark, zone if clip else None)
+    obs = E.observations(_stored_events(retweets, settings), keep=("timestamp", "date", "hour", "event_time"))
+    windowed = _lookback_windows(obs, span_s, every_s, zone if clip else None)
     carried = ["tweet_content", "favorite_count", "quote_count", "retweeted_count", "total", "timestamp"]
     latest = (
         windowed.groupBy("w", "tweet_id")
@@ -468,49 +494,6 @@ def trending_terms(lines: DataFrame, stopwords, out_dir: str, settings: StreamSe
     return _start(counts, settings, batch_fn=rank, out_dir=out_dir)
 
 
-def read_stored_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of stored archive rows (the stored layout) from files."""
-    from tagpulse.functions.schemas import STORED_POST
-
-    reader = spark.readStream.schema(STORED_POST)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
-def live_hashtag_trend(
-    spark: SparkSession,
-    source: str,
-    tables_dir: str,
-    out_dir: str,
-    checkpoint_root: str,
-    *,
-    profile: str = "stream",
-    trigger: str = "20 seconds",
-    watermark: str = "10 seconds",
-) -> list[StreamingQuery]:
-    """Start the live hashtag trend and its quarantine over one raw post stream.
-
-    ``source`` is a directory of raw stream files (``seq``, ``arrived_at``,
-    ``line``); dictionaries are read from ``tables_dir``.  Rankings, ranking
-    table rows and snapshots go under ``out_dir/trend``, rejected lines under
-    ``out_dir/quarantine``; each query keeps its own checkpoint under
-    ``checkpoint_root``.
-    """
-    from tagpulse.sources.stream import read_post_stream
-    from tagpulse.sources.tables import load_profile
-
-    prof = load_profile(spark, tables_dir, profile)
-    settings = StreamSettings(os.path.join(checkpoint_root, "trend"), trigger, watermark)
-    trend = trending_tags(read_post_stream(spark, source), prof, os.path.join(out_dir, "trend"), settings)
-    bad = quarantine_stream(
-        read_post_stream(spark, source),
-        os.path.join(out_dir, "quarantine"),
-        StreamSettings(os.path.join(checkpoint_root, "quarantine"), trigger, watermark),
-    )
-    return [trend, bad]
-
-
 def _smallest_candidates(size: int, span_ms: int):
     """Group-state function per tick: keep the ``size`` smallest candidates, emit them once closed.
 

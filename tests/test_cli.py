@@ -26,7 +26,7 @@ def test_run_writes_parquet(spark, sf01):
     assert df.columns == ["window_end", "rank", "tag", "n"] and df.count() > 0
 
 
-def test_live_runs_trend_and_quarantine(spark, sf01):
+def test_live_runs_the_whole_application(spark, sf01):
     import tempfile
 
     import pyarrow.parquet as pq
@@ -35,7 +35,9 @@ def test_live_runs_trend_and_quarantine(spark, sf01):
     pq.write_table(pq.read_table(os.path.join(sf01, "post_lines.parquet")), os.path.join(src, "part-0.parquet"))
     out, ck = tempfile.mkdtemp(prefix="run-live-out-", dir="/tmp"), tempfile.mkdtemp(prefix="run-live-ck-", dir="/tmp")
     assert main(["live", src, sf01, out, ck, "--trigger", "available_now"]) == 0
-    assert spark.read.parquet(os.path.join(out, "trend", "ranking")).count() > 0
+    for name in ("live_tags", "stored_tags", "posts"):
+        assert spark.read.parquet(os.path.join(out, "store", name, "snapshots")).count() > 0
+    assert spark.read.parquet(os.path.join(out, "archive", "stored_retweets.parquet")).count() > 0
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() > 0
 
 

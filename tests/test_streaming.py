@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from collected import rows
 from tagpulse.operators.engagement import merge_latest
 from tagpulse.plans import engagement, posts, tags
+from tagpulse.sources.archive import stored_stream
 from tagpulse.sources.stream import read_post_stream
 from tagpulse.sources.tables import load_profile
 from tagpulse.streaming import jobs as S
@@ -185,8 +186,8 @@ def test_stored_trend_stream(spark, request, dataset, clip):
     from tagpulse.plans import stored
 
     sf01 = request.getfixturevalue(dataset)
-    tw = S.read_stored_stream(spark, split_archive(sf01, "stored_tweets", 4), 1)
-    rt = S.read_stored_stream(spark, split_archive(sf01, "stored_retweets", 4), 1)
+    tw = stored_stream(spark, split_archive(sf01, "stored_tweets", 4), max_files=1)
+    rt = stored_stream(spark, split_archive(sf01, "stored_retweets", 4), max_files=1)
     out, ck = scratch(), scratch()
     # Stored rows can arrive minutes late, so the watermark waits ten minutes.
     settings = S.StreamSettings(ck, watermark="10 minutes")
@@ -201,7 +202,7 @@ def test_stored_trend_stream(spark, request, dataset, clip):
 @pytest.mark.parametrize("dataset", ["sf01", "odd"])
 def test_engagement_ranking_stream(spark, request, dataset):
     sf01 = request.getfixturevalue(dataset)
-    rt = S.read_stored_stream(spark, split_archive(sf01, "stored_retweets", 4), 1)
+    rt = stored_stream(spark, split_archive(sf01, "stored_retweets", 4), max_files=1)
     out, ck = scratch(), scratch()
     S.engagement_ranking(rt, out, S.StreamSettings(ck, watermark="10 minutes")).awaitTermination()
     got = rows(read_out(spark, os.path.join(out, "ranking")).drop("batch_id"))
@@ -228,24 +229,10 @@ def test_trending_terms_stream(spark, sf01, stream_dir):
     assert sorted(got) == sorted(r for r in batch if r[0] in emitted)
 
 
-def test_archive_stream_round_trip(spark, sf01, stream_dir):
-    from tagpulse.plans import stored
-
-    out, ck = scratch(), scratch()
-    S.archive_stream(read_post_stream(spark, stream_dir, max_files_per_trigger=2), out, S.StreamSettings(ck)).awaitTermination()
-    master = spark.read.parquet(os.path.join(out, "stored_master")).drop("batch_id")
-    expect = stored.archive_post_stream(spark, sf01)
-    cols = ["id", "timestamp", "retweeted", "entities"]
-    assert sorted(rows(master.select(*cols))) == sorted(rows(expect.select(*cols)))
-    tweets = spark.read.parquet(os.path.join(out, "stored_tweets")).count()
-    retweets = spark.read.parquet(os.path.join(out, "stored_retweets")).count()
-    assert tweets + retweets == master.count()
-
-
 def test_engagement_upsert_replay_is_idempotent(spark, sf01):
     arch = split_archive(sf01, "stored_retweets", 3)
     out, ck = scratch(), scratch()
-    S.engagement_upsert(S.read_stored_stream(spark, arch, 1), out, S.StreamSettings(ck)).awaitTermination()
+    S.engagement_upsert(stored_stream(spark, arch, max_files=1), out, S.StreamSettings(ck)).awaitTermination()
     latest = S.read_latest_version(spark, os.path.join(out, "latest"))
     expect = rows(engagement.engagement_latest_upsert(spark, sf01))
     assert sorted(rows(latest)) == sorted(expect)
@@ -318,7 +305,7 @@ def test_flatten_and_stats_restart_without_repeats(spark, sf01):
 @pytest.mark.parametrize("dataset", ["sf01", "odd"])
 def test_sample_reposts_stream_equals_batch(spark, request, dataset):
     sf01 = request.getfixturevalue(dataset)
-    master = S.read_stored_stream(spark, split_archive(sf01, "stored_master", 4), 1)
+    master = stored_stream(spark, split_archive(sf01, "stored_master", 4), max_files=1)
     out, ck = scratch(), scratch()
     S.sample_reposts(master, out, S.StreamSettings(ck, watermark="10 minutes")).awaitTermination()
     got = rows(read_out(spark, out))
