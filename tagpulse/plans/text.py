@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tagpulse.functions import text as tx
 from tagpulse.operators import entities as EN
 from tagpulse.operators import posts as P
+from tagpulse.operators import recogniser as RE
 from tagpulse.operators import text as T
 from tagpulse.operators.columns import explode_once
 from tagpulse.plans.posts import valid
-from tagpulse.sources.tables import bounded_collect, cached_dictionary, load_entity_names, load_stopwords, table_path
+from tagpulse.sources.tables import bounded_collect, cached_dictionary, load_entity_names, load_stopwords, read_table, table_path
 
 TEXT_WINDOW_S = 10
 TOP_TRIGRAMS = 10
@@ -40,6 +41,8 @@ JOBS = (
     "entity_name_counts",
     "entity_mentions",
     "sentence_tokens",
+    "entity_recogniser",
+    "recogniser_accuracy",
 )
 
 
@@ -161,3 +164,14 @@ def entity_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
 def sentence_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentences and tokens of each text, with positions."""
     return EN.sentence_tokens(docs(spark, base_dir))
+
+
+def entity_recogniser(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The names in all texts of ``entity_labels``, found by models that have not seen the text they read."""
+    return RE.names_by_unseen_models(read_table(spark, base_dir, "entity_labels"))
+
+
+def recogniser_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the name recogniser per kind, on texts not learned from."""
+    labels = read_table(spark, base_dir, "entity_labels")
+    return RE.accuracy(labels, RE.names_by_unseen_models(labels))
