@@ -1,88 +1,28 @@
-"""Bounded-memory frequency sketches.
+"""Frequency and distinct-count estimates in bounded memory, by Spark's own sketches.
 
-``frequent_items`` keeps a Misra-Gries summary of at most ``k`` counters.
-Summaries are mergeable (add counters, subtract the (k+1)-th largest, keep the
-positive ones) with the same guarantee: every estimate is a lower bound and
-under-counts by at most W / (k + 1), where W is the total weight summarised.
-Items are first counted per input partition in the JVM (a map-side partial
-aggregate), each resulting partition is summarised with vectorised pandas
-counting (``mapInPandas``), and summaries are merged in a tree whose fan-in
-bounds the rows any one task receives; no merge task holds more than
-``k * fan_in`` counters plus one Arrow batch.
-
-Distinct counts per key use Spark's HyperLogLog++ (``approx_count_distinct``),
-a partial aggregate with a fixed-size buffer per key.
+A frequent-items sketch has a fixed number of counters.  It is filled in every
+task and merged afterwards.  Counts are exact while there are fewer items than
+counters; beyond that, an estimate is off by at most 3.5 rows in every
+``counters``.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_COUNTERS = 10_000
-DEFAULT_FAN_IN = 16
-
-
-def reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Cut a counter set to at most ``k`` counters (Misra-Gries reduction)."""
-    if len(counts) <= k:
-        return counts
-    vals = counts.to_numpy()
-    cut = np.partition(vals, len(vals) - (k + 1))[len(vals) - (k + 1)]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def _summarise(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = pdf.groupby("item", sort=False)["w"].sum()
-            acc = part if acc.empty else acc.add(part, fill_value=0).astype("int64")
-            if len(acc) > 2 * k:
-                acc = reduce_counters(acc, k)
-        acc = reduce_counters(acc, k)
-        yield pd.DataFrame({"item": acc.index.astype(object), "w": acc.to_numpy(dtype="int64")})
+COUNTERS = 10_000
 
-    return run
 
+def sketch_items(rows: DataFrame, item_col: str, counters: int = COUNTERS) -> DataFrame:
+    """One row with the ``sketch`` of all items, for batch tables and for streams, whose state it is."""
+    return rows.select(F.col(item_col).alias("item")).agg(F.expr(f"approx_top_k_accumulate(item, {int(counters)})").alias("sketch"))
 
-def frequent_items(
-    items: DataFrame, item_col: str, k: int = DEFAULT_COUNTERS, fan_in: int = DEFAULT_FAN_IN, weight_col: str | None = None
-) -> DataFrame:
-    """Misra-Gries summary of ``item_col``: ``(item, n_est)`` with at most ``k`` rows.
 
-    ``n_est`` never exceeds the true count and is below it by at most
-    W / (k + 1), W being the number of rows (or the total weight).
-    """
-    w = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
-    rows = items.select(F.col(item_col).cast("string").alias("item"), w.alias("w")).where(F.col("item").isNotNull())
-    # Count each item per input partition in the JVM first (a map-side partial
-    # aggregate), so only distinct items per partition reach pandas.
-    counted = rows.groupBy(F.spark_partition_id().alias("_part"), "item").agg(F.sum("w").alias("w")).select("item", "w")
-    schema = "item string, w bigint"
-    # The partition count after the aggregate is only known at run time
-    # (adaptive execution may coalesce), so the tree is sized from the
-    # configured parallelism and always ends with a single-partition merge.
-    conf = items.sparkSession.conf
-    parts = max(
-        int(conf.get("spark.sql.shuffle.partitions")),
-        int(conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
-    )
-    level = counted.mapInPandas(_summarise(k), schema)
-    while True:
-        parts = max(1, math.ceil(parts / fan_in))
-        level = level.repartition(parts).mapInPandas(_summarise(k), schema)
-        if parts == 1:
-            break
-    return level.select(F.col("item"), F.col("w").alias("n_est"))
+def frequent_items(sketch: DataFrame, k: int = COUNTERS) -> DataFrame:
+    """The ``k`` most frequent items of a sketch, at most as many as it has counters: ``item`` and ``n_est``."""
+    found = sketch.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(k)})")).alias("found"))
+    return found.select("found.item", F.col("found.count").alias("n_est")).where(F.col("item").isNotNull())
 
 
 def approx_distinct_per_key(rows: DataFrame, key_col: str, value_col: str, rsd: float = 0.02) -> DataFrame:

@@ -15,10 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.schemas import SNAPSHOT
 from tagpulse.operators.snapshots import snapshot_as_of
-from tagpulse.sources.archive import stored_table
+from tagpulse.sources.archive import stored_stream, stored_table
 from tagpulse.sources.checkpoints import checkpoint_dir
 from tagpulse.sources.stream import read_post_stream, stream_path
+from tagpulse.sources.tables import load_profile
 from tagpulse.streaming import jobs, live
 
 # Rows may come this much out of order and still count; until then their windows stay open.
@@ -30,7 +32,7 @@ ARCHIVED = (
 )
 
 # Jobs of this module, by name.
-JOBS = ("archive_round_trip", "live_ranking_store")
+JOBS = ("archive_round_trip", "live_ranking_store", "stored_trend_stream", "sample_reposts_stream", "engagement_upsert_replay")
 
 
 def _new_run(spark: SparkSession, name: str) -> tuple[str, jobs.StreamSettings]:
@@ -55,3 +57,46 @@ def live_ranking_store(spark: SparkSession, base_dir: str, as_of: datetime = STO
     out, settings = _new_run(spark, "live")
     live.replay(read_post_stream(spark, stream_path(base_dir, "post_lines")), base_dir, out, settings)
     return snapshot_as_of(live.published(spark, out), as_of)
+
+
+def stored_trend_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored hashtag trend from streams of both archives.
+
+    ``current`` marks the ranking that key ``hashtag`` of the store holds in the end.
+    """
+    out, settings = _new_run(spark, "stored-trend")
+    tweets, retweets = (stored_stream(spark, stream_path(base_dir, name)) for name in ("stored_tweets", "stored_retweets"))
+    profile = load_profile(spark, base_dir, "stored")
+    live.run_to_end(spark, settings, lambda s: [jobs.stored_trend(tweets, retweets, profile, out, s)])
+    ranking = live.read_output(spark, os.path.join(out, "ranking"), "window_end timestamp, rank int, tag string, n bigint")
+    store = live.read_output(spark, os.path.join(out, "snapshots"), SNAPSHOT)
+    # One row at most: the store's last write.
+    last = store.where("key = 'hashtag'").agg(F.max("written_at").alias("last"))
+    current = F.coalesce(F.col("window_end") == F.col("last"), F.lit(False))
+    return ranking.join(F.broadcast(last), F.col("window_end") == F.col("last"), "left").select(*ranking.columns, current.alias("current"))
+
+
+def sample_reposts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first ten retweet observations of every 10-second lookback, from a stream of the master archive."""
+    out, settings = _new_run(spark, "repost-sample")
+    master = stored_stream(spark, stream_path(base_dir, "stored_master"))
+    rejected = jobs.quarantine_observations(
+        master.where("retweeted"), os.path.join(out, "quarantine"), jobs.StreamSettings(os.path.join(settings.checkpoint, "quarantine"))
+    )
+    live.run_to_end(spark, settings, lambda s: [jobs.sample_reposts(master, os.path.join(out, "sample"), s)])
+    rejected.awaitTermination()
+    counters = "tweet_favorite_count bigint, tweet_quote_count bigint, tweet_retweeted_count bigint"
+    schema = f"window_end timestamp, id bigint, tweet_id bigint, tweet_tweet_content string, {counters}, timestamp bigint"
+    return live.read_output(spark, os.path.join(out, "sample"), schema)
+
+
+def engagement_upsert_replay(spark: SparkSession, base_dir: str, batches: int = 3) -> DataFrame:
+    """Merge the retweet archive in batches into a table of each original's latest engagement, twice over."""
+    out, settings = _new_run(spark, "latest-engagement")
+    # One file for each batch, as an archive that grows has them.
+    delivered = os.path.join(os.path.dirname(out), "deliveries")
+    stored_table(spark, base_dir, "stored_retweets").repartition(batches).write.parquet(delivered)
+    for turn in ("first", "replayed"):
+        own = jobs.StreamSettings(os.path.join(settings.checkpoint, turn))
+        jobs.engagement_upsert(stored_stream(spark, delivered, max_files=1), out, own).awaitTermination()
+    return jobs.latest_engagement(spark, out).read()

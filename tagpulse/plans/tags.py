@@ -27,7 +27,7 @@ SLIDING_SPAN_S = 30
 SLIDING_EVERY_S = 20
 STREAM_SNAPSHOT_TTL_S = 3600
 RAW_SNAPSHOT_TTL_S = 300
-SKETCH_COUNTERS = 10_000
+SKETCH_COUNTERS = sketches.COUNTERS
 
 # Jobs of this module, by name.
 JOBS = (
@@ -171,9 +171,9 @@ def _exploded_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_tag_counts(spark: SparkSession, base_dir: str, k: int = SKETCH_COUNTERS) -> DataFrame:
-    """Bounded-memory estimates of posts per frequent tag (Misra-Gries, ``k`` counters)."""
-    summary = sketches.frequent_items(_exploded_tags(spark, base_dir), "tag", k)
-    return summary.select(F.col("item").alias("tag"), "n_est")
+    """Bounded-memory estimates of posts per frequent tag, from a sketch with ``k`` counters."""
+    found = sketches.frequent_items(sketches.sketch_items(_exploded_tags(spark, base_dir), "tag", k), k)
+    return found.select(F.col("item").alias("tag"), "n_est")
 
 
 def approx_top_tags(spark: SparkSession, base_dir: str, k: int = SKETCH_COUNTERS) -> DataFrame:
@@ -186,8 +186,7 @@ def approx_top_tags(spark: SparkSession, base_dir: str, k: int = SKETCH_COUNTERS
 def approx_top_tags_stream(spark: SparkSession, base_dir: str, counters: int = SKETCH_COUNTERS) -> DataFrame:
     """The running approximate top 20, computed by streaming the post lines.
 
-    The stream's only state is a Misra-Gries summary of at most ``counters``
-    rows.  This runs the stream over the lines present now (in a fresh
+    The stream's only state is a sketch with ``counters`` counters.  This runs the stream over the lines present now (in a fresh
     directory under the session's checkpoint directory) and returns the
     ranking after the last micro-batch.
     """

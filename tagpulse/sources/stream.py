@@ -61,8 +61,8 @@ def read_post_stream(
     return df.select("seq", "arrived_at", "line")
 
 
-# No event comes after this instant: a clock set to it closes every window.
-END_OF_INPUT = datetime(9999, 1, 1, tzinfo=timezone.utc)
+# No event comes after this instant: a clock set to it closes every window.  pandas can't hold much later ones.
+END_OF_INPUT = datetime(2250, 1, 1, tzinfo=timezone.utc)
 
 
 def set_clock(spark: SparkSession, path: str, at: datetime) -> None:

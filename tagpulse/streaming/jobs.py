@@ -12,7 +12,7 @@ query resumes where it stopped.  Conventions:
 * ``foreachBatch`` sinks write each output under ``batch_id=<id>`` with
   overwrite, so a batch retried after a failure replaces its own rows.
 * Rejected lines are written to a quarantine output instead of being dropped.
-* Keyed state is bounded: de-duplication forgets ids after a horizon, and the
+* State is bounded: de-duplication forgets ids after a horizon, and the
   approximate top-k keeps a fixed number of counters.
 * A job that needs a second stateful step after a custom stateful one (count
   each post once, then window) runs as two streams joined by storage:
@@ -22,23 +22,26 @@ query resumes where it stopped.  Conventions:
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.functions.json import is_valid_post
 from tagpulse.functions.tags import TagProfile, normalize_tags
-from tagpulse.functions.time import SECOND_KEY, closed_lookback_window, instant, local_date, local_hour, time_key
+from tagpulse.functions.time import SECOND_KEY, closed_lookback_window, instant, local_date, local_hour, lookback_ticks, time_key
 from tagpulse.operators import engagement as E
 from tagpulse.operators import posts as P
 from tagpulse.operators import sketches, snapshots, stored, trends
 from tagpulse.operators import text as TX
 from tagpulse.operators.columns import explode_once
 from tagpulse.sources.archive import stored_stream
+from tagpulse.sources.keyed_table import KeyedTable
 from tagpulse.sources.sinks import batch_dir, ranking_table_rows, write_batch
 from tagpulse.sources.stream import with_clock
 from tagpulse.sources.tables import table_path
@@ -178,57 +181,17 @@ def batch_stats_stream(lines: DataFrame, out_dir: str, settings: StreamSettings,
     return _start(stats, settings, out_dir=out_dir)
 
 
-def _first_delivery(horizon_ms: int):
-    """Group-state function: emit an id's smallest-seq line once, then remember the id.
+def dedupe_stream(lines: DataFrame, out_dir: str, settings: StreamSettings, horizon: str = "15 minutes") -> StreamingQuery:
+    """Write each post once, as raw lines ``(id, seq, arrived_at, line)``.
 
-    The state is one flag per id, dropped by an event-time timeout
-    ``horizon_ms`` after the first delivery, so it holds the ids of one
-    horizon.  Within a micro-batch the smallest ``seq`` wins, as in the batch
-    definition.
+    A repeat that arrives up to ``horizon`` after the first delivery is
+    dropped; of deliveries in one micro-batch any one stays.  The state is one
+    id per post of the horizon.  The output is itself a raw post stream, so any
+    job (for example :func:`trending_tags`) can read it to count each post once.
     """
-    def run(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        first = None
-        # The id's rows arrive in chunks; keep only the running first delivery,
-        # so a much-repeated id never holds all its rows in memory.
-        for chunk in batches:
-            if chunk.empty:
-                continue
-            best = chunk.loc[[chunk["seq"].idxmin()]]
-            if first is None or best["seq"].iloc[0] < first["seq"].iloc[0]:
-                first = best
-        if state.exists or first is None:
-            return
-        state.update((True,))
-        state.setTimeoutTimestamp(int(first["arrived_ms"].iloc[0]) + horizon_ms)
-        yield first
-
-    return run
-
-
-def dedupe_stream(lines: DataFrame, out_dir: str, settings: StreamSettings, horizon_s: int = 900) -> StreamingQuery:
-    """Write each post's first delivery only, as raw lines ``(id, seq, arrived_at, line)``.
-
-    A repeat of an id seen within ``horizon_s`` is dropped; when several
-    deliveries meet in one micro-batch the smallest ``seq`` is kept.  The
-    output is itself a raw post stream, so any job (for example
-    :func:`trending_tags`) can read it to count each post once.  Rows of one
-    output batch are not in arrival order, so the reading job must take each
-    committed batch whole (no per-trigger file cap) or use a watermark delay
-    longer than this job's trigger interval.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    parsed = P.parse_lines(lines, P.ID_FIELDS).where(is_valid_post(P.POST.col()))
-    # Epoch milliseconds computed in Spark, so the timeout does not depend on
-    # the session time zone pandas timestamps are rendered in.
-    rows = parsed.select(P.POST["id"].alias("id"), "seq", "arrived_at", "line", F.unix_millis("arrived_at").alias("arrived_ms"))
-    first = rows.withWatermark("arrived_at", settings.watermark).groupBy("id").applyInPandasWithState(
-        _first_delivery(horizon_s * 1000), rows.schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
-    ).drop("arrived_ms")
-    return _start(first, settings, out_dir=out_dir)
+    parsed = P.parse_lines(_timed(lines, replace(settings, watermark=horizon)), P.ID_FIELDS).where(is_valid_post(P.POST.col()))
+    rows = parsed.select(P.POST["id"].alias("id"), "seq", "arrived_at", "line")
+    return _start(rows.dropDuplicatesWithinWatermark(["id"]), settings, out_dir=out_dir)
 
 
 def trending_posts(lines: DataFrame, out_dir: str, settings: StreamSettings, *, window_s: int = 20, k: int = 10) -> StreamingQuery:
@@ -254,44 +217,33 @@ def trending_posts(lines: DataFrame, out_dir: str, settings: StreamSettings, *,
 def approx_top_tags(
     lines: DataFrame, profile: TagProfile, out_dir: str, settings: StreamSettings, *, counters: int = 10_000, k: int = 20
 ) -> StreamingQuery:
-    """A running approximate top-k of tags with a fixed-size summary as state.
-
-    Each micro-batch is summarised (Misra-Gries, ``counters`` counters), then
-    merged with the previous batch's summary; the merged summary, at most
-    ``counters`` rows, is the only state.  Batch ``n`` reads the summary of
-    batch ``n - 1``; summaries are immutable once written, so a retried batch
-    recomputes the same result.
-    """
-    spark = lines.sparkSession
+    """A running approximate top-k of tags; a sketch of fixed size is the stream's only state."""
     valid = P.valid_posts(lines, P.TAG_FIELDS)
     tags = explode_once(valid, normalize_tags(P.own_tags(valid), profile), "tag")
-    state_dir = os.path.join(out_dir, "summary")
 
-    def merge(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        current = sketches.frequent_items(batch, "tag", counters).select("item", F.col("n_est").alias("w"))
-        if batch_id > 0:
-            previous = spark.read.parquet(batch_dir(state_dir, batch_id - 1)).select("item", F.col("n_est").alias("w"))
-            current = current.unionByName(previous)
-        summary = sketches.frequent_items(current, "item", counters, weight_col="w")
-        top = summary.orderBy(F.desc("n_est"), F.asc("item")).limit(k)
-        ranked = trends.top_k(top, [], [F.desc("n_est"), F.asc("item")], k).select("rank", F.col("item").alias("tag"), "n_est")
-        return {"summary": summary, "top": ranked}
+    def rank(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        found = sketches.frequent_items(batch, counters).orderBy(F.desc("n_est"), F.asc("item")).limit(k)
+        ranked = trends.top_k(found, [], [F.desc("n_est"), F.asc("item")], k)
+        return {"top": ranked.select("rank", F.col("item").alias("tag"), "n_est")}
 
-    return _start(tags, settings, batch_fn=merge, out_dir=out_dir)
+    return _start(sketches.sketch_items(tags, "tag", counters), settings, mode="complete", batch_fn=rank, out_dir=out_dir)
 
 
-def tf_idf_per_batch(lines: DataFrame, out_dir: str, settings: StreamSettings, *, window_s: int = 10, num_buckets: int = 50) -> StreamingQuery:
-    """Hashed TF-IDF weights fitted on each micro-batch alone, per arrival window."""
+def tf_idf_by_window(lines: DataFrame, out_dir: str, settings: StreamSettings, *, window_s: int = 10, num_buckets: int = 50) -> StreamingQuery:
+    """Hashed TF-IDF weights of each post, fitted on its arrival window alone.
 
-    def fit(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        docs = TX.documents(P.valid_posts(batch, P.TEXT_FIELDS)).withColumn(
-            "window_end", F.window("arrived_at", f"{window_s} seconds").end
-        )
-        # The micro-batch is persisted by the runner: no checkpoint per batch.
-        weights = TX.idf_weights(docs, ["window_end"], num_buckets, checkpoint=False)
-        return {"weights": weights.select("window_end", "seq", "bucket", "weight")}
-
-    return _start(lines, settings, batch_fn=fit, out_dir=out_dir)
+    Posts wait until their window has closed; then they are weighted once, by
+    the counts of the whole window, however batches have split it.  A window's
+    counts are one row.
+    """
+    docs = TX.documents(P.valid_posts(_timed(lines, settings), P.TEXT_FIELDS)).withColumn("w", F.window("arrived_at", f"{window_s} seconds"))
+    rows = TX.hashed_counts(docs, num_buckets, keep=("w",), doc_rows=True)
+    holding = [F.count_if(F.col("bucket") == i) for i in range(num_buckets)]
+    # The row that stands for a whole document counts the documents, also those without tokens.
+    counts = rows.groupBy(F.col("w").alias("counted")).agg(F.count_if(F.col("bucket") == TX.DOC_MARKER).alias("n"), F.array(*holding).alias("df"))
+    weight = F.col("count") * F.log((F.col("n") + 1) / (F.get("df", F.col("bucket")) + 1))
+    weighted = rows.where(F.col("bucket") != TX.DOC_MARKER).join(counts, F.col("w") == F.col("counted"))
+    return _start(weighted.select(F.col("w.end").alias("window_end"), "seq", "bucket", weight.alias("weight")), settings, out_dir=out_dir)
 
 
 def _archive(rows: DataFrame, root: str, name: str, settings: StreamSettings, fmt: str, options: dict | None) -> StreamingQuery:
@@ -330,27 +282,34 @@ def archive_stream(
     return [master, *parts]
 
 
+def latest_engagement(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The stored table of each original's latest observation."""
+    schema = "tweet_id bigint, tweet_content string, favorite_count bigint, quote_count bigint, retweeted_count bigint, total bigint, timestamp bigint"
+    return KeyedTable(spark, os.path.join(out_dir, "latest"), schema, "tweet_id", ("timestamp", "total", "tweet_content"))
+
+
+def unreadable_engagement(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The stored rows whose original or counters can't be read, each once."""
+    return KeyedTable(
+        spark, os.path.join(out_dir, "quarantine"), "row_key string, id bigint, timestamp bigint, retweeted_status string", "row_key", ("timestamp",)
+    )
+
+
 def engagement_upsert(stored_retweets: DataFrame, out_dir: str, settings: StreamSettings) -> StreamingQuery:
     """Maintain the latest observation per original from a stream of stored retweets.
 
-    Version ``n`` of the table (``latest/batch_id=n``) is version ``n - 1``
-    merged with batch ``n``'s observations, keeping per ``tweet_id`` the
-    greatest (timestamp, total, tweet_content).  The merge is idempotent, so a
-    replayed batch leaves the table unchanged.  Unreadable rows go to
-    ``quarantine``.  Each version is a full rewrite of the table; with a
-    table format that supports ``MERGE`` the same ordering would touch only
-    the originals seen in the batch.
+    Each batch is merged into :func:`latest_engagement`, its unreadable rows
+    into :func:`unreadable_engagement`.  Both merges can be repeated, broken
+    off or done in another order without changing the outcome, so a new stream
+    may replay the archive into the same tables.
     """
     spark = stored_retweets.sparkSession
-    latest_dir = os.path.join(out_dir, "latest")
 
     def merge(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        obs = E.observations(batch, keep=("timestamp",)).select(*E.OBSERVATION_COLUMNS)
-        current = E.latest_observation(obs, ["tweet_id"]).select(*E.OBSERVATION_COLUMNS)
-        if batch_id > 0:
-            previous = spark.read.parquet(batch_dir(latest_dir, batch_id - 1))
-            current = E.merge_latest(previous, current)
-        return {"latest": current, "quarantine": E.rejected_observations(batch)}
+        latest_engagement(spark, out_dir).merge(E.observations(batch, keep=("timestamp",)))
+        row_key = F.sha2(F.to_json(F.struct("id", "timestamp", "retweeted_status")), 256)
+        unreadable_engagement(spark, out_dir).merge(E.rejected_observations(batch).withColumn("row_key", row_key))
+        return {}
 
     return _start(stored_retweets, settings, batch_fn=merge, out_dir=out_dir)
 
@@ -494,56 +453,61 @@ def trending_terms(lines: DataFrame, stopwords, out_dir: str, settings: StreamSe
     return _start(counts, settings, batch_fn=rank, out_dir=out_dir)
 
 
-def _smallest_candidates(size: int, span_ms: int):
-    """Group-state function per tick: keep the ``size`` smallest candidates, emit them once closed.
+ORDER_OF_SAMPLE = ["timestamp", "id", "tweet_tweet_content"]
 
-    The state holds at most ``size`` candidates per open tick, whatever the
-    number of rows in the lookback; the tick is emitted when the watermark
-    passes it (event-time timeout).
-    """
-    import json
 
-    import pandas as pd
+def _first_of_ticks(size: int):
+    """Keep only the ``size`` first candidates of each tick that a task reads, so little is sent on."""
 
-    order = ["timestamp", "id", "tweet_tweet_content"]
+    def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for chunk in chunks:
+            kept = chunk if kept is None else pd.concat([kept, chunk], ignore_index=True)
+            kept = kept.sort_values(ORDER_OF_SAMPLE).groupby("tick_ms", sort=False).head(size)
+        if kept is not None:
+            yield kept
 
-    def run(key, batches, state):
+    return run
+
+
+def _merged_sample(size: int, span_ms: int):
+    """Group-state function per tick: merge what tasks and batches have kept, emit it once the tick is closed."""
+
+    def run(key, chunks, state):
         if state.hasTimedOut:
             rows = pd.DataFrame(json.loads(state.get[0]))
             state.remove()
-            if not rows.empty:
-                yield rows.sort_values(order).head(size)
+            yield rows
             return
-        kept = pd.DataFrame(json.loads(state.get[0])) if state.exists else None
-        for chunk in batches:
-            chunk = chunk.drop(columns=["window_end"])
-            kept = chunk if kept is None else pd.concat([kept, chunk], ignore_index=True)
-            kept = kept.sort_values(order).head(size)
-        state.update((kept.to_json(orient="records"),))
-        state.setTimeoutTimestamp(int(kept["tick_ms"].iloc[0]) + span_ms)
+        kept = [pd.DataFrame(json.loads(state.get[0]))] if state.exists else []
+        kept = pd.concat([*kept, *(chunk.drop(columns=["window_end"]) for chunk in chunks)], ignore_index=True)
+        kept = kept[kept["tick_ms"] != CLOCK_TICK].sort_values(ORDER_OF_SAMPLE).head(size)
+        if len(kept):
+            state.update((kept.to_json(orient="records"),))
+            state.setTimeoutTimestamp(int(kept["tick_ms"].iloc[0]) + span_ms)
 
     return run
 
 
+CLOCK_TICK = -(1 << 62)  # stands in rows that only move the clock
+
+
 def sample_reposts(master: DataFrame, out_dir: str, settings: StreamSettings, *, span_s: int = 10, size: int = 10) -> StreamingQuery:
-    """Up to ``size`` retweet observations per closed ``span_s`` lookback, first by (timestamp, id).
+    """Up to ``size`` retweet observations per closed ``span_s`` lookback, first by (timestamp, id, content).
 
     Rows of a stream of stored master rows flagged as retweets, with a
     readable original, are assigned to the ticks whose lookback [T - span, T]
-    holds them.  Per tick only the ``size`` smallest candidates are kept as
-    state, and the tick is written when the watermark closes it (choose a
-    watermark that covers late stored rows).  Unreadable flagged rows are
-    left to :func:`quarantine_observations`.
+    holds them.  Each task sends on at most ``size`` candidates per tick, and no
+    more are kept as state, whatever the number of rows.  The tick is written
+    when the watermark closes it (choose a watermark that covers late stored
+    rows).  Unreadable flagged rows are left to :func:`quarantine_observations`.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    from tagpulse.functions.time import instant, lookback_ticks
-
     obs = E.observations(master.where(F.col("retweeted")), keep=("id", "timestamp"))
     ticked = explode_once(obs, lookback_ticks(F.col("timestamp"), span_s, span_s), "tick", keep=obs.columns)
     rows = ticked.select(
-        instant(F.col("tick")).alias("window_end"),
-        (F.col("tick") / 1000).cast("bigint").alias("tick_ms"),
+        F.floor(F.col("tick") / 1000).alias("tick_ms"),
         "id",
         "tweet_id",
         F.col("tweet_content").alias("tweet_tweet_content"),
@@ -552,11 +516,12 @@ def sample_reposts(master: DataFrame, out_dir: str, settings: StreamSettings, *,
         F.col("retweeted_count").alias("tweet_retweeted_count"),
         "timestamp",
     )
-    # The state and the pandas output carry the tick as epoch milliseconds;
-    # the timestamp is rebuilt in Spark, independent of time zones.
-    out_schema = rows.drop("window_end").schema
-    sampled = rows.withWatermark("window_end", settings.watermark).groupBy("window_end").applyInPandasWithState(
-        _smallest_candidates(size, span_s * 1000), out_schema, "rows string", "append", GroupStateTimeout.EventTimeTimeout
+    # Ticks travel as epoch milliseconds and become timestamps in Spark, independent of time zones.
+    first = rows.mapInPandas(_first_of_ticks(size), rows.schema).withColumn("window_end", F.timestamp_millis("tick_ms"))
+    # Missing numbers would turn 64-bit ids into floating point.
+    timed = with_clock(first, settings.clock, "window_end").fillna({"tick_ms": CLOCK_TICK, "tweet_tweet_content": ""}).fillna(0)
+    sampled = timed.withWatermark("window_end", settings.watermark).groupBy("window_end").applyInPandasWithState(
+        _merged_sample(size, span_s * 1000), rows.schema, "rows string", "append", GroupStateTimeout.EventTimeTimeout
     )
-    sampled = sampled.select(F.timestamp_millis("tick_ms").alias("window_end"), *[c for c in out_schema.names if c != "tick_ms"])
+    sampled = sampled.select(F.timestamp_millis("tick_ms").alias("window_end"), *[c for c in rows.columns if c != "tick_ms"])
     return _start(sampled, settings, out_dir=out_dir)

@@ -86,7 +86,7 @@ def replay(lines: DataFrame, tables_dir: str, out_dir: str, settings: jobs.Strea
 def read_output(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """All batches that a stream has written to ``path``; no rows if it has written nothing yet."""
     try:
-        return spark.read.format(fmt).schema(schema).load(path)
+        return spark.read.format(fmt).schema(schema).load(path).drop("batch_id")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -150,3 +150,13 @@ def test_any_data_source_can_be_the_store(spark):
     write_batch(spark.createDataFrame([("a",), ("b",)], "key string"), "/unused/snapshots", 7, "linestore", {"folder": f"{folder}/{{name}}"})
     lines = [json.loads(x) for f in os.listdir(f"{folder}/snapshots") for x in open(f"{folder}/snapshots/{f}").read().splitlines()]
     assert sorted(lines) == [["a", 7], ["b", 7]]
+
+
+@pytest.mark.parametrize("name", ["sf01", "odd"])
+def test_streams_over_archives_equal_batch_jobs(spark, request, name):
+    base = request.getfixturevalue(name)
+    ranking = rows(stored.trending_tags_stored(spark, base))
+    last = max((r[0] for r in ranking), default=None)
+    assert sorted(rows(runs.stored_trend_stream(spark, base))) == sorted((*r, r[0] == last) for r in ranking)
+    assert sorted(map(repr, rows(runs.sample_reposts_stream(spark, base)))) == sorted(map(repr, rows(engagement.sample_reposts(spark, base))))
+    assert sorted(rows(runs.engagement_upsert_replay(spark, base))) == sorted(rows(engagement.engagement_latest_upsert(spark, base)))

@@ -2,12 +2,11 @@
 
 from collections import Counter, defaultdict
 
-import pandas as pd
 import pytest
 
 import brute as B
 from collected import rows
-from tagpulse.operators.sketches import frequent_items, reduce_counters
+from tagpulse.operators.sketches import frequent_items, sketch_items
 from tagpulse.plans import tags
 
 DATASETS = ["sf01", "odd", "sf1"]
@@ -68,21 +67,11 @@ def test_approx_distinct(spark, base):
             assert abs(got[t] - len(s)) <= 5
 
 
-def test_misra_gries_bound_with_few_counters(spark):
+def test_error_with_few_counters(spark):
     # A made-up skewed stream: one item holds a third of all rows.
-    items = ["hot"] * 3000 + [f"x{i % 200}" for i in range(6000)]
+    items = ["hot"] * 3000 + [f"x{i % 200}" for i in range(6000)] + [None]
     df = spark.createDataFrame([(x,) for x in items], "item string").repartition(7)
-    k = 50
-    est = dict(rows(frequent_items(df, "item", k=k, fan_in=2)))
+    est = dict(rows(frequent_items(sketch_items(df, "item", 100), 50)))
     true = Counter(items)
-    assert len(est) <= k
-    bound = len(items) / (k + 1)
-    for t, e in est.items():
-        assert true[t] - bound <= e <= true[t]
-    assert "hot" in est
-
-
-def test_reduce_counters_keeps_at_most_k():
-    s = pd.Series({"a": 10, "b": 7, "c": 7, "d": 1})
-    r = reduce_counters(s, 2)
-    assert len(r) <= 2 and r["a"] == 3
+    assert len(est) <= 50 and "hot" in est
+    assert all(abs(true[t] - e) <= 3.5 * len(items) / 100 for t, e in est.items())

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from collected import rows
-from tagpulse.operators.engagement import merge_latest
 from tagpulse.plans import engagement, posts, tags
 from tagpulse.sources.archive import stored_stream
+from tagpulse.sources.keyed_table import KeyedTable
 from tagpulse.sources.stream import read_post_stream
 from tagpulse.sources.tables import load_profile
 from tagpulse.streaming import jobs as S
@@ -156,15 +156,11 @@ def test_approx_top_tags_stream(spark, sf01, stream_dir):
     q = S.approx_top_tags(read_post_stream(spark, stream_dir, max_files_per_trigger=1), load_profile(spark, sf01, "stream"), out,
                           S.StreamSettings(ck), counters=200)
     q.awaitTermination()
-    summaries = read_out(spark, os.path.join(out, "summary"))
-    last = summaries.agg(F.max("batch_id")).first()[0]
-    assert summaries.groupBy("batch_id").count().agg(F.max("count")).first()[0] <= 200
-    top = rows(read_out(spark, os.path.join(out, "top")).where(F.col("batch_id") == last).drop("batch_id").orderBy("rank"))
+    tops = read_out(spark, os.path.join(out, "top"))
+    assert tops.groupBy("batch_id").count().agg(F.max("count")).first()[0] == 20
+    top = rows(tops.where(F.col("batch_id") == tops.agg(F.max("batch_id")).first()[0]).drop("batch_id").orderBy("rank"))
     exact = dict(rows(tags.tag_counts_total(spark, sf01)))
-    posts_n = posts.parse_posts(spark, sf01).count()
-    for _, t, est in top:
-        assert exact[t] - est <= posts_n * 3 / 201 + 1
-        assert est <= exact[t]
+    assert len(top) == 20 and all(abs(exact[t] - est) <= 3.5 * sum(exact.values()) / 200 for _, t, est in top)
 
 
 def split_archive(src_base, name, parts):
@@ -229,18 +225,28 @@ def test_trending_terms_stream(spark, sf01, stream_dir):
     assert sorted(got) == sorted(r for r in batch if r[0] in emitted)
 
 
-def test_engagement_upsert_replay_is_idempotent(spark, sf01):
-    arch = split_archive(sf01, "stored_retweets", 3)
-    out, ck = scratch(), scratch()
-    S.engagement_upsert(stored_stream(spark, arch, max_files=1), out, S.StreamSettings(ck)).awaitTermination()
-    latest = S.read_latest_version(spark, os.path.join(out, "latest"))
-    expect = rows(engagement.engagement_latest_upsert(spark, sf01))
-    assert sorted(rows(latest)) == sorted(expect)
-    rejected = read_out(spark, os.path.join(out, "quarantine")).drop("batch_id").select("id", "timestamp")
-    assert sorted(rows(rejected)) == sorted(rows(engagement.observation_rejects(spark, sf01).select("id", "timestamp")))
-    # Replaying every batch into a fresh checkpoint on top of the same table changes nothing.
-    again = rows(merge_latest(latest, engagement.engagement_latest_upsert(spark, sf01)))
-    assert sorted(again) == sorted(expect)
+def test_engagement_upsert_survives_replays_and_broken_merges(spark, sf01):
+    arch, out = split_archive(sf01, "stored_retweets", 3), scratch()
+    expect = sorted(rows(engagement.engagement_latest_upsert(spark, sf01)))
+    rejected = {(r.id, r.timestamp, r.retweeted_status) for r in engagement.observation_rejects(spark, sf01).collect()}
+    for turn in range(2):
+        S.engagement_upsert(stored_stream(spark, arch, max_files=1), out, S.StreamSettings(scratch())).awaitTermination()
+        table = S.latest_engagement(spark, out)
+        assert sorted(rows(table.read())) == expect
+        assert sorted(map(repr, rows(S.unreadable_engagement(spark, out).read().drop("row_key")))) == sorted(map(repr, rejected))
+        # A merge that ended before its list was written: its rows are not part of the table.
+        last = max(int(d.split("=")[1]) for d in os.listdir(f"{out}/latest/rows"))
+        table.read().limit(1).withColumn("part", F.lit(0)).write.partitionBy("part").parquet(f"{out}/latest/rows/version={last + 1}")
+
+
+def test_a_merge_writes_only_the_parts_it_touches(spark):
+    table = KeyedTable(spark, os.path.join(scratch(), "table"), "k long, at long, v string", "k", ("at", "v"), parts=8)
+    assert rows(table.read()) == []
+    table.merge(spark.createDataFrame([(k, 1, "a") for k in range(100)], "k long, at long, v string"))
+    table.merge(spark.createDataFrame([(5, 2, "b"), (5, 2, "c"), (5, 0, "z")], "k long, at long, v string"))
+    table.merge(spark.createDataFrame([(5, 1, "old")], "k long, at long, v string"))
+    assert sorted(rows(table.read())) == sorted([(k, 1, "a") for k in range(100) if k != 5] + [(5, 2, "c")])
+    assert [len([d for d in os.listdir(f"{table.path}/rows/version={v}") if d.startswith("part=")]) for v in (1, 2, 3)] == [8, 1, 1]
 
 
 def test_raw_trend_stream_publishes_day_keys(spark, sf01, stream_dir):
@@ -260,15 +266,22 @@ def test_raw_trend_stream_publishes_day_keys(spark, sf01, stream_dir):
         assert len(key) == 10 and key[2] == "/" and expires - written == 300 * 1_000_000
 
 
-def test_tf_idf_per_batch_equals_windowed_fit(spark, sf01, stream_dir):
-    from tagpulse.plans import text
+def test_tf_idf_waits_for_windows_that_batches_split(spark, sf01):
+    from datetime import datetime, timezone
 
-    out, ck = scratch(), scratch()
-    # One micro-batch holds whole windows, so the per-batch fit equals the per-window fit.
-    S.tf_idf_per_batch(read_post_stream(spark, stream_dir), out, S.StreamSettings(ck)).awaitTermination()
-    got = {(r[0], r[1], r[2]): r[3] for r in rows(read_out(spark, os.path.join(out, "weights")).drop("batch_id"))}
+    from tagpulse.plans import text
+    from tagpulse.sources.stream import END_OF_INPUT, set_clock
+
+    # Batches end at any line, in the middle of windows.
+    source, out, clock = split_stream(sf01, 7), scratch(), os.path.join(scratch(), "clock")
+    settings = S.StreamSettings(scratch(), clock=clock)
+    for at in (datetime(1970, 1, 1, tzinfo=timezone.utc), END_OF_INPUT):
+        set_clock(spark, clock, at)
+        S.tf_idf_by_window(read_post_stream(spark, source, max_files_per_trigger=1), out, settings).awaitTermination()
+    found = rows(read_out(spark, out))
+    got = {(r[0], r[1], r[2]): r[3] for r in found}
     want = {(r[0], r[1], r[2]): r[3] for r in rows(text.tf_idf_per_window(spark, sf01))}
-    assert got.keys() == want.keys()
+    assert len(got) == len(found) and got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
