@@ -19,6 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagpulse.functions.lookup import constant, is_one_of
+
 
 @dataclass(frozen=True)
 class TagProfile:
@@ -54,7 +56,7 @@ def apply_aliases(tag: Column, aliases) -> Column:
     """
     if not aliases:
         return tag
-    rules = F.array(*[F.struct(F.lit(a).alias("alias"), F.lit(c).alias("canonical")) for a, c in aliases])
+    rules = constant([{"alias": a, "canonical": c} for a, c in aliases], "array<struct<alias:string,canonical:string>>")
     return F.aggregate(rules, tag, lambda acc, rule: F.replace(acc, rule["alias"], rule["canonical"]))
 
 
@@ -72,6 +74,5 @@ def normalize_tags(tags: Column, profile: TagProfile) -> Column:
     if profile.distinct:
         t = F.array_distinct(t)
     if profile.stopwords:
-        stops = list(profile.stopwords)
-        t = F.filter(t, lambda x: ~x.isin(stops))
+        t = F.filter(t, lambda x: ~is_one_of(x, profile.stopwords))
     return t

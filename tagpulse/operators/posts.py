@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.json import is_valid_post, only_texts, parse_created_at, parse_post, reject_reason, tag_texts
+from tagpulse.functions.lookup import entries, lowered
 from tagpulse.functions.schemas import POST as POST_SCHEMA
 from tagpulse.functions.schemas import prune
-from tagpulse.functions.text import let, words
+from tagpulse.functions.text import words
 from tagpulse.functions.time import MICROS_PER_SECOND, micros
 from tagpulse.operators.columns import bind
 
@@ -178,41 +179,18 @@ def track_match(tags: Column, text: Column, terms: Sequence[str]) -> Column:
     Matching ignores case.  ``#x`` matches a tag equal to ``x``; a bare ``x``
     matches a tag or a whole word of the text equal to ``x``.
     """
-    if not terms:
-        return F.array().cast("array<string>")
-    specs = F.array(
-        *[
-            F.struct(
-                F.lit(t).alias("term"),
-                F.lit(t.startswith("#")).alias("tag_only"),
-                F.lower(F.lit(t[1:] if t.startswith("#") else t)).alias("key"),
-            )
-            for t in terms
-        ]
-    )
-    tags_l = F.transform(F.coalesce(tags, F.array().cast("array<string>")), lambda x: F.lower(x))
-    words_l = F.coalesce(words(text), F.array().cast("array<string>"))
-    both = F.struct(tags_l.alias("tags"), words_l.alias("words"))
-
-    def matched(b: Column) -> Column:
-        hit = F.filter(
-            specs,
-            lambda s: F.when(s["tag_only"], F.array_contains(b["tags"], s["key"])).otherwise(
-                F.array_contains(b["tags"], s["key"]) | F.array_contains(b["words"], s["key"])
-            ),
-        )
-        return F.array_sort(F.array_distinct(F.transform(hit, lambda s: s["term"])))
-
-    return let(both, matched)
+    keys = lowered([t.removeprefix("#") for t in terms])
+    specs = [(key, {"term": t, "tag_only": t.startswith("#")}) for t, key in zip(terms, keys, strict=True)]
+    found = lambda word: entries(word, specs, "term:string,tag_only:boolean")
+    by_tag = F.transform(F.coalesce(tags, F.array().cast("array<string>")), lambda x: found(F.lower(x)))
+    by_word = F.transform(F.coalesce(words(text), F.array().cast("array<string>")), lambda x: F.filter(found(x), lambda s: ~s["tag_only"]))
+    return F.array_sort(F.array_distinct(F.transform(F.flatten(F.concat(by_tag, by_word)), lambda s: s["term"])))
 
 
 def track_posts(valid: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Posts matching any tracked hashtag or keyword, with the matched terms."""
-    matched = track_match(own_tags(valid), POST["text"], terms)
-    return (
-        valid.select("seq", "arrived_at", POST["id"].alias("id"), matched.alias("matched"), "post")
-        .where(F.size("matched") > 0)
-    )
+    matched = bind(valid, "matched", track_match(own_tags(valid), POST["text"], terms))
+    return matched.where(F.size("matched") > 0).select("seq", "arrived_at", POST["id"].alias("id"), "matched", "post")
 
 
 def dedupe_posts(valid: DataFrame) -> DataFrame:

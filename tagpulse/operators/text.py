@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions import text as tx
+from tagpulse.functions.lookup import is_one_of, lowered
 from tagpulse.operators.columns import explode_once
 from tagpulse.operators.posts import POST
 from tagpulse.operators.trends import top_k
@@ -37,8 +38,8 @@ def tokenize_docs(docs: DataFrame) -> DataFrame:
 
 def remove_stop_tokens(tokens: DataFrame, stopwords: Sequence[str], col: str = "words") -> DataFrame:
     """Drop tokens equal to a stopword when both are lower-cased; order and repeats stay."""
-    stops_l = F.array(*[F.lower(F.lit(s)) for s in stopwords]) if stopwords else F.array().cast("array<string>")
-    return tokens.select("seq", F.filter(col, lambda w: ~F.array_contains(stops_l, F.lower(w))).alias("filtered"))
+    stops = lowered(stopwords)
+    return tokens.select("seq", F.filter(col, lambda w: ~is_one_of(F.lower(w), stops)).alias("filtered"))
 
 
 # Bucket number of the one marker row per document added by ``hashed_counts``.
@@ -118,8 +119,7 @@ def document_terms(docs: DataFrame, stopwords: Sequence[str]) -> DataFrame:
     """Distinct, sorted terms of each document minus exact stopwords."""
     t = F.array_distinct(tx.terms(F.col("text")))
     if stopwords:
-        stops = list(stopwords)
-        t = F.filter(t, lambda x: ~x.isin(stops))
+        t = F.filter(t, lambda x: ~is_one_of(x, stopwords))
     return docs.select("seq", F.array_sort(t).alias("terms"))
 
 

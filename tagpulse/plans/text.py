@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions import text as tx
+from tagpulse.functions.lookup import is_one_of
 from tagpulse.operators import entities as EN
 from tagpulse.operators import posts as P
 from tagpulse.operators import recogniser as RE
@@ -126,8 +127,7 @@ def trending_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 def _filtered_terms(stops):
     t = tx.terms(F.col("text"))
     if stops:
-        stop_list = list(stops)
-        t = F.filter(t, lambda x: ~x.isin(stop_list))
+        t = F.filter(t, lambda x: ~is_one_of(x, stops))
     return t
 
 

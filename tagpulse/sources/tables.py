@@ -3,8 +3,8 @@
 Every reader returns a lazy DataFrame; Catalyst pushes later filters and
 column selections into the Parquet scan.  Dictionaries (aliases, stopwords,
 track terms, names) are caller data of bounded size: they are read with a hard
-row limit and turned into literal expressions, which keeps the per-row work
-inside the JVM without a join.
+row limit and become constants of the query plan (``functions.lookup``), which
+keeps the per-row work inside the JVM without a join.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import TagProfile
 
-# Largest dictionary turned into literal expressions; bigger lists must be joined.
-MAX_DICTIONARY_ROWS = 10_000
+# Largest dictionary that is made part of a query plan, where it is sent to every executor.
+MAX_DICTIONARY_ROWS = 1_000_000
 
 
 def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -96,7 +96,7 @@ def bounded_collect(df: DataFrame, what: str) -> list:
     """Collect a dictionary table, refusing more than ``MAX_DICTIONARY_ROWS`` rows."""
     rows = df.limit(MAX_DICTIONARY_ROWS + 1).collect()
     if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"{what} has more than {MAX_DICTIONARY_ROWS} rows; join it instead")
+        raise ValueError(f"{what} has more than {MAX_DICTIONARY_ROWS} rows")
     return rows
 
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.functions.json import is_valid_post
+from tagpulse.functions.lookup import is_one_of
 from tagpulse.functions.tags import TagProfile, normalize_tags
 from tagpulse.functions.time import SECOND_KEY, closed_lookback_window, instant, local_date, local_hour, lookback_ticks, time_key
 from tagpulse.operators import engagement as E
@@ -437,8 +438,7 @@ def trending_terms(lines: DataFrame, stopwords, out_dir: str, settings: StreamSe
     docs = TX.documents(P.valid_posts(lines, P.TEXT_FIELDS)).withWatermark("arrived_at", settings.watermark)
     t = tx.terms(F.col("text"))
     if stopwords:
-        stops = list(stopwords)
-        t = F.filter(t, lambda x: ~x.isin(stops))
+        t = F.filter(t, lambda x: ~is_one_of(x, stopwords))
     per_post = explode_once(docs, F.array_distinct(t), "term", keep=("arrived_at",))
     counts = (
         per_post.groupBy(F.window("arrived_at", f"{window_s} seconds").alias("w"), "term")
