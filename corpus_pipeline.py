@@ -37,8 +37,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages of lines that occur earlier; documents with no text left go."""
-    left = remove_repeated_lines(docs)
-    return left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    # Put aside, so that results don't replace columns with their names; a struct needs a field.
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")], F.lit(0).alias("")).alias("others")
+    left = remove_repeated_lines(docs.select("doc_id", "text", others))
+    left = left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def single_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
