@@ -63,9 +63,10 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     lines = F.split(text, "\n")
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (window - 1)))))
     marked = rows.join(later, ["id", "version"], "left").select(
-        "row", F.explode(F.array(F.struct(lines.alias("lines"), F.map_from_arrays(covered, covered).alias("gone")))).alias("m")
+        "row", F.explode(F.array(F.struct(lines.alias("lines"), covered.alias("gone")))).alias("m")
     )
-    left = F.filter("m.lines", lambda line, i: ~F.map_contains_key("m.gone", i))
+    places = F.array_except(F.sequence(F.lit(0), F.size("m.lines") - 1), "m.gone")
+    left = F.transform(places, lambda i: F.get("m.lines", i))
     return marked.select(
         *[F.when(F.col("m.gone").isNull(), text).otherwise(F.array_join(left, "\n")).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in keep],
         F.coalesce(F.size("m.lines"), F.lit(0)).cast("long").alias("n_lines"),

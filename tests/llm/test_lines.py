@@ -1,3 +1,5 @@
+import time
+
 from tagpulse.llm.lines import remove_repeated_lines
 
 
@@ -35,3 +37,11 @@ def test_odd_rows(odd_docs, no_docs):
     assert got.columns == ["doc_id", "text", "lang", "source", "id", "n_lines", "n_removed"]
     assert sorted(map(repr, got.select(odd_docs.columns[:4]).collect())) == sorted(map(repr, odd_docs.select(odd_docs.columns[:4]).collect()))
     assert remove_repeated_lines(no_docs).collect() == []
+
+
+def test_time_follows_the_length_of_a_text(spark):
+    docs = spark.createDataFrame([(1, "\n".join(f"line {i % 50}" for i in range(200_000)))], "doc_id long, text string")
+    begun = time.monotonic()
+    row = remove_repeated_lines(docs).first()
+    assert row.n_removed == 200_000 - 50 and row.text.count("\n") == 49
+    assert time.monotonic() - begun < 60  # searching the removed lines for each line takes many minutes

@@ -34,3 +34,8 @@ def test_rows_without_an_id_of_their_own_are_judged_each(spark, tmp_path):
     spark.createDataFrame([("x", b), ("y", e)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = corpus_pipeline.uncontaminated(spark, docs, str(tmp_path)).collect()
     assert sorted(map(tuple, clean), key=str) == sorted([(1, a), (None, a), (None, c), (7, d), (7, d)], key=str)
+
+
+def test_columns_named_like_results_keep_their_values(spark):
+    docs = spark.createDataFrame([(1, "a\nb\nc\nd", 7, 8), (2, "a\nb\nc\nx", 9, None)], "doc_id long, text string, n_removed int, n_lines int")
+    assert sorted(map(tuple, corpus_pipeline.unrepeated_lines(spark, docs, "").collect())) == [(1, "a\nb\nc\nd", 7, 8), (2, "x", 9, None)]
