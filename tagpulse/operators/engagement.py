@@ -12,6 +12,7 @@ viral original's many rows are reduced on the map side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tagpulse.functions.schemas import ENGAGEMENT
 from tagpulse.functions.time import MICROS_PER_SECOND, floor_to, instant
 from tagpulse.operators.columns import bind
 from tagpulse.operators.trends import top_k
+from tagpulse.sources.archive import to_epoch_micros
 
 OBSERVATION_COLUMNS = ["tweet_id", "tweet_content", "favorite_count", "quote_count", "retweeted_count", "total", "timestamp"]
 
@@ -104,3 +106,30 @@ def engagement_history(obs: DataFrame) -> DataFrame:
     seen = obs.groupBy("tweet_id", minute).agg(F.count(F.lit(1)).alias("observations"), last)
     before = F.lag("_last.total").over(Window.partitionBy("tweet_id").orderBy("minute"))
     return seen.select("tweet_id", "minute", "observations", F.col("_last.total").alias("total"), (F.col("_last.total") - before).alias("gain"))
+
+
+def forecast_engagement(obs: DataFrame, as_of: datetime, minutes: int = 10, prior_minutes: float = 1.0) -> DataFrame:
+    """Each original's total expected 1 to ``minutes`` minutes after ``as_of``.
+
+    Totals grow steadily, and an observation can only be too low.  The forecast
+    goes on from the highest total seen, at the original's own pace.  With few
+    observations that pace is drawn towards what all originals together gain
+    for their size, as if they had been seen for ``prior_minutes`` more.
+    """
+    end = to_epoch_micros(as_of)
+    minute = 60 * MICROS_PER_SECOND
+    seen = obs.where(F.col("timestamp") <= end).groupBy("tweet_id").agg(
+        F.max(F.struct("timestamp", "total")).alias("last"),
+        F.min(F.struct("timestamp", "total")).alias("first"),
+        F.max(F.struct("total", -F.col("timestamp"))).alias("top"),
+    )
+    spent = F.greatest((-F.col("top.col2") - F.col("first.timestamp")) / minute, F.lit(0.0))
+    known = seen.select("tweet_id", F.col("last.total").alias("last_total"), F.col("top.total").alias("top"), (-F.col("top.col2")).alias("top_at"),
+                        (F.col("top.total") - F.col("first.total")).alias("gain"), spent.alias("spent"))
+    # One number: the gain per minute for each unit of size.
+    pace = known.where("spent > 0").agg(F.coalesce(F.try_divide(F.sum("gain"), F.sum(F.col("top") * F.col("spent"))), F.lit(0.0)).alias("pace"))
+    own = (F.col("gain") + pace.scalar() * F.col("top") * prior_minutes) / (F.col("spent") + prior_minutes)
+    ahead = known.withColumn("own", own).select("*", F.explode(F.sequence(F.lit(1), F.lit(minutes))).alias("k"))
+    at = F.lit(end) + F.col("k") * minute
+    forecast = F.greatest(F.col("top") + F.col("own") * (at - F.col("top_at")) / minute, F.lit(0.0))
+    return ahead.select("tweet_id", instant(at).alias("at"), "last_total", forecast.alias("forecast"))

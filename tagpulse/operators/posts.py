@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagpulse.functions.json import is_valid_post, only_texts, parse_created_at, parse_post, reject_reason, tag_texts
 from tagpulse.functions.lookup import entries, lowered
@@ -253,3 +254,39 @@ def batch_stats(lines: DataFrame, seconds: int = 10) -> DataFrame:
         )
         .select("window_end", "lines", "posts", (F.col("lines") - F.col("posts")).alias("rejected"), "retweets")
     )
+
+
+_MEMBERS = "map<string,variant>"
+_REFERENCES = T.StructType([
+    T.StructField("id", T.LongType()),
+    *(T.StructField(name, T.StructType([T.StructField("id", T.LongType()), T.StructField("quoted_status", T.StructType([T.StructField("id", T.LongType())]))]))
+      for name in ("retweeted_status", "quoted_status")),
+    T.StructField("delete", T.StructType([T.StructField("status", T.StructType([T.StructField("id", T.LongType())]))])),
+])
+
+
+def _without_quote(members: Column) -> Column:
+    return F.map_filter(members, lambda name, _: name != "quoted_status")
+
+
+def apply_deletions(lines: DataFrame) -> DataFrame:
+    """Valid posts without what delete notices among the lines ask to remove: ``seq``, ``id``, ``post``.
+
+    A deleted post goes, and so do its retweets.  Posts that quote it stay
+    without the quote, and so do retweets of such posts.  Only ids are compared
+    with the notices; the few posts that lose a quote are written anew, all
+    others stay as they came.
+    """
+    parsed = bind(lines.select("seq", "line"), "post", parse_post(F.col("line"), _REFERENCES))
+    deleted = parsed.select(F.col("post.delete.status.id").alias("ref")).where("ref is not null").distinct()
+    posts = parsed.where("post.id is not null")
+    rt = F.col("post.retweeted_status")
+    kinds = {"own": F.col("post.id"), "original": rt["id"], "quote": F.col("post.quoted_status.id"), "inner_quote": rt["quoted_status"]["id"]}
+    refs = posts.select("seq", F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("ref")) for k, v in kinds.items()])).alias("r")).select("seq", "r.*")
+    hits = refs.join(deleted, "ref").groupBy("seq").agg(*[F.bool_or(F.col("kind") == k).alias(k) for k in kinds])
+    left = posts.select("seq", "post.id", "line").join(hits, "seq", "left").where("not coalesce(own or original, false)")
+    members = F.from_json("line", _MEMBERS)
+    members = F.when(F.col("quote"), _without_quote(members)).otherwise(members)
+    cut = lambda v: F.parse_json(F.to_json(_without_quote(F.from_json(F.to_json(v), _MEMBERS))))
+    members = F.transform_values(members, lambda name, v: F.when(F.col("inner_quote") & (name == "retweeted_status"), cut(v)).otherwise(v))
+    return left.select("seq", "id", F.when(F.col("quote") | F.col("inner_quote"), F.to_json(members)).otherwise(F.col("line")).alias("post"))

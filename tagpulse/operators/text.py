@@ -171,3 +171,29 @@ def ranked_window_items(rows: DataFrame, item_col: str, k: int, window_col: str
     """Count items per window and keep the top ``k`` by n desc, item asc."""
     counts = rows.groupBy(window_col, item_col).agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, [window_col], [F.desc("n"), F.asc(item_col)], k).select(window_col, "rank", item_col, "n")
+
+
+def keyword_counts(docs: DataFrame, stopwords: Sequence[str], window_s: int) -> DataFrame:
+    """Per arrival window ``w`` and term: occurrences ``n`` and documents ``df``.
+
+    The row without a term counts the window's documents.  One aggregation
+    gives all three, for batch tables and streams.
+    """
+    terms = tx.terms(F.col("text"))
+    if stopwords:
+        terms = F.filter(terms, lambda x: ~is_one_of(x, stopwords))
+    one = lambda term, n, df: F.struct(term.alias("term"), F.lit(n).alias("n"), F.lit(df).alias("df"))
+    entries = tx.let(terms, lambda t: F.concat(
+        F.transform(t, lambda x: one(x, 1, 0)), F.transform(F.array_distinct(t), lambda x: one(x, 0, 1)), F.array(one(F.lit(None).cast("string"), 0, 1))
+    ))
+    rows = explode_once(docs, entries, "e", keep=("arrived_at",))
+    return rows.groupBy(F.window("arrived_at", f"{window_s} seconds").alias("w"), F.col("e.term").alias("term")).agg(F.sum("e.n").alias("n"), F.sum("e.df").alias("df"))
+
+
+def ranked_keywords(counts: DataFrame, k: int) -> DataFrame:
+    """The ``k`` terms of each window with the greatest weight ``n * ln((N + 1) / (df + 1))``."""
+    documents = counts.where("term is null").select("w", F.col("df").alias("documents"))
+    weight = F.round(F.col("n") * F.log((F.col("documents") + 1) / (F.col("df") + 1)), 6)
+    weighted = counts.where("term is not null").join(documents, "w").withColumn("weight", weight).where("weight != 0")
+    ranked = top_k(weighted.withColumn("window_end", F.col("w.end")), ["window_end"], [F.desc("weight"), F.asc("term")], k)
+    return ranked.select("window_end", "rank", "term", "n", "weight")

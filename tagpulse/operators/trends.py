@@ -127,3 +127,34 @@ def chart_runs(ranking: DataFrame, seconds: int) -> DataFrame:
         )
         .select("tag", "entered", "last_seen", "windows", F.col("_best.rank").alias("best_rank"), F.col("_best.window_end").alias("best_at"), "total_n")
     )
+
+
+def usage_report(uses: DataFrame) -> DataFrame:
+    """Different posts and accounts per tag, by hour, date and all time, each by language and in total.
+
+    ``uses`` has ``id``, ``user``, ``date``, ``hour``, ``lang`` and ``tag``.
+    Repeated uses are dropped first, in each task before they are sent on.
+    """
+    periods = ([F.col("date"), F.col("hour")], [F.col("date")], [])
+    sets = [[*period, *lang, F.col("tag")] for period in periods for lang in ([F.col("lang")], [])]
+    counts = (F.count_distinct("id").alias("posts"), F.count_distinct("user").alias("accounts"))
+    report = uses.distinct().groupingSets(sets, "date", "hour", "lang", "tag").agg(*counts)
+    return report.select("date", "hour", "lang", "tag", "posts", "accounts")
+
+
+def breakouts(counts: DataFrame, first: Column, seconds: int, past: int, min_count: int, factor: float) -> DataFrame:
+    """Tags counted ``factor`` times as often in a window as in the ``past`` windows before it on average.
+
+    ``counts`` has ``window_end``, ``tag`` and ``n``.  Each count is passed on
+    to the windows that look back on it, so no tag's history is put in order.
+    Windows that look back beyond ``first``, the first instant of the stream,
+    give no rows.
+    """
+    ahead = counts.select("tag", "n", F.posexplode(F.sequence(F.unix_seconds("window_end"), F.unix_seconds("window_end") + past * seconds, F.lit(seconds))).alias("age", "end"))
+    sums = ahead.groupBy("end", "tag").agg(
+        F.sum(F.when(F.col("age") == 0, F.col("n")).otherwise(0)).alias("n"),
+        (F.sum(F.when(F.col("age") > 0, F.col("n")).otherwise(0)) / past).alias("usual"),
+    )
+    complete = F.col("end") > F.unix_seconds(tumbling_end(first, seconds)) + (past - 1) * seconds
+    found = sums.where((F.col("n") >= min_count) & (F.col("n") >= factor * F.col("usual")) & complete)
+    return found.select(F.timestamp_seconds("end").alias("window_end"), "tag", "n", "usual")

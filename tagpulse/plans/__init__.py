@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every batch job by name."""
-    from tagpulse.plans import engagement, live, posts, snapshots, stored, tags, text
+    from tagpulse.plans import accounts, engagement, live, posts, snapshots, stored, tags, text
 
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (posts, tags, stored, engagement, snapshots, text, live):
+    for module in (posts, tags, stored, engagement, snapshots, text, live, accounts):
         for name in getattr(module, "JOBS", ()):
             out[name] = getattr(module, name)
     return out

@@ -9,6 +9,8 @@ ticks are ranked in one pass over the table.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ SNAPSHOT_TTL_S = 7 * 86400
 SAMPLE_SPAN_S = 10
 SAMPLE_SIZE = 10
 STREAM_WINDOW_S = 20
+FORECAST_AS_OF = datetime(2025, 6, 20, 15, tzinfo=timezone.utc)
 
 # Jobs of this module, by name.
 JOBS = (
@@ -35,6 +38,7 @@ JOBS = (
     "post_snapshot_rows",
     "engagement_latest_upsert",
     "engagement_history",
+    "engagement_forecast",
     "observation_rejects",
     "sample_reposts",
     "sample_rejects",
@@ -104,6 +108,11 @@ def engagement_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.engagement_history(observations(spark, base_dir, keep=("timestamp",)))
 
 
+def engagement_forecast(spark: SparkSession, base_dir: str, as_of: datetime = FORECAST_AS_OF) -> DataFrame:
+    """Every retweeted original's expected engagement in each of the ten minutes after ``as_of``."""
+    return E.forecast_engagement(observations(spark, base_dir, keep=("timestamp",)), as_of)
+
+
 def observation_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored retweets whose original or counters cannot be read."""
     return E.rejected_observations(stored_table(spark, base_dir, "stored_retweets"))

@@ -18,6 +18,7 @@ LATENESS_SECONDS = 60
 # Jobs of this module, by name.
 JOBS = (
     "parse_posts",
+    "apply_deletions",
     "quarantine_lines",
     "project_core",
     "project_extended",
@@ -98,6 +99,11 @@ def flatten_post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.flatten_posts(valid(spark, base_dir, P.FLAT_FIELDS))
 
 
+def apply_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid posts that are left once the stream's delete notices are honoured."""
+    return P.apply_deletions(post_lines(spark, base_dir))
+
+
 def track_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts matching a tracked hashtag or keyword, with the matched terms."""
     terms = load_track_terms(spark, base_dir)

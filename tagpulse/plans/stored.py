@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import normalize_tags
 from tagpulse.operators import snapshots, stored, trends
+from tagpulse.operators.columns import explode_once
 from tagpulse.sources.archive import ARCHIVE_ZONE, scan_range, stored_table
 from tagpulse.sources.sinks import write_partitioned
 from tagpulse.sources.tables import DECODED_RETWEETS, DECODED_TWEETS, load_profile, derived_table, post_lines
@@ -38,6 +39,7 @@ JOBS = (
     "trending_tags_stored",
     "trending_tags_stored_full",
     "trending_tags_stored_at",
+    "tag_usage_report",
     "stored_snapshot_rows",
     "decode_stored_posts",
     "master_flag_check",
@@ -142,6 +144,15 @@ def trending_tags_stored_at(spark: SparkSession, base_dir: str, as_of: datetime
     return trends.rank_tags(counts, ["window_end"], min_count=MIN_COUNT, k=STORED_TOP_K)
 
 
+def tag_usage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts and accounts that used each stored tag, by hour, date and language, with totals."""
+    prof = load_profile(spark, base_dir, "stored")
+    tables = (stored_table(spark, base_dir, name) for name in ("stored_tweets", "stored_retweets"))
+    lists = stored.stored_tag_lists(*tables, keep=("date", "hour", "lang", "user"))
+    lists = lists.select("id", "user", "date", "hour", F.coalesce("lang", F.lit("und")).alias("lang"), normalize_tags(F.col("tags"), prof).alias("tags"))
+    return trends.usage_report(explode_once(lists, F.col("tags"), "tag", keep=("id", "user", "date", "hour", "lang")))
+
+
 def decoded_master(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed master rows including the ``date`` and ``hour`` partition columns."""
     return stored.decode_stored(stored_table(spark, base_dir, "stored_master"))

@@ -17,12 +17,14 @@ from tagpulse.operators import posts as P
 from tagpulse.operators import sketches, snapshots, trends
 from tagpulse.operators.columns import explode_once
 from tagpulse.plans.posts import valid as valid_posts
-from tagpulse.sources.tables import load_profile, load_track_terms
+from tagpulse.sources.tables import load_profile, load_track_terms, post_lines
 
 TREND_WINDOW_S = 20
 MIN_COUNT = 3
 STREAM_TOP_K = 20
 RAW_TOP_K = 10
+BREAKOUT_PAST = 15
+BREAKOUT_FACTOR = 2
 SLIDING_SPAN_S = 30
 SLIDING_EVERY_S = 20
 STREAM_SNAPSHOT_TTL_S = 3600
@@ -45,6 +47,7 @@ JOBS = (
     "top_tags_overall",
     "tag_chart_runs",
     "related_tags",
+    "tag_breakouts",
     "approx_tag_counts",
     "approx_top_tags",
     "approx_top_tags_stream",
@@ -166,6 +169,13 @@ def related_tags(spark: SparkSession, base_dir: str, min_posts: int = MIN_COUNT)
     return trends.tag_pairs(P.first_deliveries(rows), min_posts)
 
 
+def tag_breakouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags used at least twice as often in a window as in the five minutes before it."""
+    counts = trends.tumbling_tag_counts(stream_tag_rows(spark, base_dir), TREND_WINDOW_S)
+    first = post_lines(spark, base_dir).agg(F.min("arrived_at")).scalar()
+    return trends.breakouts(counts, first, TREND_WINDOW_S, BREAKOUT_PAST, MIN_COUNT, BREAKOUT_FACTOR)
+
+
 def _exploded_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return explode_once(stream_tag_rows(spark, base_dir), F.col("tags"), "tag", keep=("id",))
 

@@ -39,6 +39,7 @@ JOBS = (
     "term_vocabulary",
     "term_document_frequency",
     "trending_terms",
+    "window_keywords",
     "entity_name_counts",
     "entity_mentions",
     "sentence_tokens",
@@ -124,6 +125,12 @@ def trending_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.ranked_window_items(terms, "term", TOP_TERMS)
 
 
+def window_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words that say most about each 10-second window."""
+    counts = T.keyword_counts(docs(spark, base_dir), load_stopwords(spark, base_dir, "text"), TEXT_WINDOW_S)
+    return T.ranked_keywords(counts, TOP_TERMS)
+
+
 def _filtered_terms(stops):
     t = tx.terms(F.col("text"))
     if stops:

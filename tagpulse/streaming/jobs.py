@@ -453,6 +453,12 @@ def trending_terms(lines: DataFrame, stopwords, out_dir: str, settings: StreamSe
     return _start(counts, settings, batch_fn=rank, out_dir=out_dir)
 
 
+def window_keywords(lines: DataFrame, stopwords, out_dir: str, settings: StreamSettings, *, window_s: int = 10, k: int = 10) -> StreamingQuery:
+    """The words that say most about each closed arrival window, weighed once, however batches have split it."""
+    docs = TX.documents(P.valid_posts(_timed(lines, settings), P.TEXT_FIELDS))
+    return _start(TX.keyword_counts(docs, stopwords, window_s), settings, batch_fn=lambda batch, _: {"ranking": TX.ranked_keywords(batch, k)}, out_dir=out_dir)
+
+
 ORDER_OF_SAMPLE = ["timestamp", "id", "tweet_tweet_content"]
 
 
