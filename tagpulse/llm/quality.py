@@ -8,7 +8,7 @@ rows kept out of the fit, so they read as probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,14 +75,18 @@ class Rows:
     at: np.ndarray
     value: np.ndarray
 
-    @classmethod
-    def of(cls, at: Sequence[np.ndarray], value: Sequence[np.ndarray]) -> Rows:
-        return cls(np.cumsum([0, *map(len, at)]), np.concatenate(list(at)), np.concatenate(list(value)))
+    def __len__(self) -> int:
+        return len(self.begins) - 1
 
     def between(self, first: int, end: int) -> Rows:
         inside = slice(self.begins[first], self.begins[end])
         return Rows(self.begins[first : end + 1] - self.begins[first], self.at[inside], self.value[inside])
 
+    def batches(self) -> list[tuple[Rows, slice]]:
+        """The rows a few at a time; the values stay where they are."""
+        ends = [(a, min(a + BATCH_ROWS, len(self))) for a in range(0, len(self), BATCH_ROWS)]
+        return [(self.between(a, b), slice(a, b)) for a, b in ends]
+
     def times(self, w: np.ndarray) -> np.ndarray:
         sums = np.concatenate(([0], np.cumsum(self.value * w[self.at], dtype=np.float64)))
         return sums[self.begins[1:]] - sums[self.begins[:-1]]
@@ -95,8 +99,7 @@ def _fit(x: Rows, y: np.ndarray, rate: float = 0.02, decay: float = 1e-3) -> np.
     """
     w, speed = np.zeros(KINDS * BUCKETS + 1), np.zeros(KINDS * BUCKETS + 1)
     balance = np.where(y == 1, 0.5 / max(y.mean(), 1e-3), 0.5 / max(1 - y.mean(), 1e-3))
-    begins = range(0, len(y), BATCH_ROWS)
-    batches = [(x.between(a, min(a + BATCH_ROWS, len(y))), slice(a, a + BATCH_ROWS)) for a in begins]
+    batches = x.between(0, len(y)).batches()
     for step in range(EPOCHS * len(batches)):
         some, at = batches[step % len(batches)]
         error = balance[at] * (1 / (1 + np.exp(-np.clip(some.times(w) + w[-1], -30, 30))) - y[at])
@@ -122,20 +125,23 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
             for i, data, words, _, _ in hasher.texts(batch.column("text")):
                 x = np.concatenate([np.bincount(b, minlength=BUCKETS) / max(1, len(b)) for b in buckets(data, words)]).astype(np.float32)
                 some = np.flatnonzero(x)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("quality").slice(i, 1), pa.array([some.astype(np.int32)]), pa.array([x[some]])], names=["quality", "at", "value"]
-                )
+                packed = (pa.array([v.tobytes()], pa.binary()) for v in (some.astype(np.uint16), x[some]))
+                yield pa.RecordBatch.from_arrays([batch.column("quality").slice(i, 1), *packed], names=["quality", "at", "value"])
 
     found = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("quality", "text", "doc_id").orderBy(F.xxhash64("doc_id"))
-    sample = found.select("quality", "text").mapInArrow(features, "quality int, at array<int>, value array<float>").toPandas()
-    y = sample["quality"].to_numpy(np.float32)
+    # Fetched a partition at a time and kept as plain arrays, so the driver holds little more than the values.
+    sample = found.select("quality", "text").mapInArrow(features, "quality int, at binary, value binary").toLocalIterator()
+    known = [(r.quality, np.frombuffer(r.at, np.uint16), np.frombuffer(r.value, np.float32)) for r in sample]
+    y = np.array([q for q, *_ in known], np.float32)
     if len(np.unique(y)) < 2:
         return QualityModel(np.zeros((KINDS, BUCKETS), np.float32))
     fitted = len(y) - len(y) // 5  # the rest calibrates
-    x = Rows.of(sample["at"], sample["value"])
-    del sample
-    scale = 1 / (np.sqrt(np.bincount(x.at, x.value**2, KINDS * BUCKETS) / len(y)) + 1e-4)  # rare n-grams weigh as much as common ones
-    x.value *= scale[x.at]
+    x = Rows(np.cumsum([0, *(len(at) for _, at, _ in known)]), np.concatenate([at for _, at, _ in known]), np.concatenate([v for *_, v in known]))
+    del known
+    squares = sum(np.bincount(some.at, some.value**2, KINDS * BUCKETS) for some, _ in x.batches())
+    scale = (1 / (np.sqrt(squares / len(y)) + 1e-4)).astype(np.float32)  # rare n-grams weigh as much as common ones
+    for some, _ in x.batches():
+        some.value[:] *= scale[some.at]
     w = _fit(x, y[:fitted])
     model = QualityModel((w[:-1] * scale).reshape(KINDS, BUCKETS))
     raw = x.between(fitted, len(y)).times(w[:-1])
