@@ -2,10 +2,10 @@
 
 A byte-pair tokenizer first splits a text into pre-tokens and encodes each
 alone, so a text's count is the sum over its pre-tokens.  Two tiers hold the
-lengths: a compact broadcast table of the corpus's most frequent pre-tokens,
-and a cache in each worker for the rest, filled by encoding what is missing.
-Texts never leave their task; only each task's short list of frequent
-pre-tokens is merged.
+lengths: a compact broadcast table of frequent pre-tokens, and a cache in each
+worker for the rest, filled by encoding what is missing.  Neither texts nor
+pre-tokens are shuffled.  Which pre-tokens are frequent is learned from a small
+sample; it decides how fast a text is counted, never its count.
 """
 
 from __future__ import annotations
@@ -22,18 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagpulse.llm.tables import read_table
+from tagpulse.llm.tables import hash_sample, read_table
 
 TOKEN_LIMIT = 512
 TABLE_SIZE = 32_768  # pre-tokens in the broadcast table
-TASK_CANDIDATES = 8_192  # frequent pre-tokens each task reports
-TASK_COUNTERS = 400_000  # pre-tokens a task counts at a time
+SAMPLE_ROWS = 4_000  # documents whose pre-tokens fill the table
 CACHE_SIZE = 600_000  # pre-tokens a worker remembers
 ROWS = 256
 LONG = 1 << 20  # characters from which a text is split piece by piece
 
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: Shows whether a tokenizer splits texts by this pattern.
+PROBE = "It's  we'll, 12345 abc123\n\n x_y (don't)... A1  \tend "
+
 
 def pieces(text: str) -> Iterator[list[str]]:
     """The pre-tokens of ``text``, in lists of bounded length."""
@@ -53,24 +55,20 @@ def texts_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
             yield part, [t or "" for t in part.column("text").to_pylist()]
 
 
-def frequent_pre_tokens(docs: DataFrame, size: int = TABLE_SIZE) -> list[str]:
-    """The most frequent pre-tokens over all texts, merged from each task's own list."""
+def frequent_pre_tokens(docs: DataFrame, size: int = TABLE_SIZE, rows: int = SAMPLE_ROWS) -> list[str]:
+    """The most frequent short pre-tokens of up to ``rows`` hash-random documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for _, texts in texts_of(batches):
             for text in texts:
                 for part in pieces(text):
-                    counts.update(part)
-            if len(counts) > TASK_COUNTERS:
-                counts = Counter(dict(counts.most_common(TASK_COUNTERS // 4)))
-        top = [(p, n) for p, n in counts.most_common(TASK_CANDIDATES) if len(p) <= 64]
-        yield pa.RecordBatch.from_pydict(
-            {"piece": pa.array([p for p, _ in top], pa.string()), "n": pa.array([n for _, n in top], pa.int64())}
-        )
+                    counts.update(p for p in part if len(p) <= 64)
+        top = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:size]
+        yield pa.RecordBatch.from_pydict({"piece": pa.array([p for p, _ in top], pa.string())})
 
-    merged = docs.select("text").mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    return [r.piece for r in merged.orderBy(F.desc("n"), "piece").limit(size).collect()]
+    # The sample is one partition, so one task sees all of it.
+    return [r.piece for r in hash_sample(docs.select("doc_id", "text"), rows).coalesce(1).mapInArrow(count, "piece string").collect()]
 
 
 class TokenCounter:
@@ -81,6 +79,8 @@ class TokenCounter:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        if [PROBE[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(PROBE)] != PRE_TOKEN.findall(PROBE):
+            raise ValueError("this tokenizer splits texts in another way than the pattern of this module")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.frequent = frequent
         self.lengths = dict(frequent)

@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -40,3 +41,11 @@ def test_long_texts_and_a_full_cache(monkeypatch, path):
         counter = tokens.TokenCounter(f.read(), {" a": 1})
     texts = [" ".join(f"w{i * k}" for i in range(300)) for k in (1, 7)] + ["a a"]
     assert counter.counts(texts) == counter.encoded(texts)
+
+
+def test_other_ways_to_split_are_refused(path):
+    with open(path, encoding="utf-8") as f:
+        definition = json.load(f)
+    definition["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "Digits", "individual_digits": True}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": True}]}
+    with pytest.raises(ValueError, match="splits texts in another way"):
+        tokens.TokenCounter(json.dumps(definition), {})
