@@ -43,7 +43,7 @@ from tagpulse.operators import text as TX
 from tagpulse.operators.columns import explode_once
 from tagpulse.sources.archive import stored_stream
 from tagpulse.sources.keyed_table import KeyedTable
-from tagpulse.sources.sinks import batch_dir, ranking_table_rows, write_batch
+from tagpulse.sources.sinks import ranking_table_rows, write_batch
 from tagpulse.sources.stream import with_clock
 from tagpulse.sources.tables import table_path
 
