@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.llm.tables import hash_sample, read_table
-from tagpulse.llm.words import BASE, WordHasher, covered, mix, ngrams
+from tagpulse.llm.words import BASE, WordHasher, covered, ngrams
 
 BUCKETS = 1 << 12  # per kind of n-gram
 KINDS = 4  # one word, two words, three and four bytes
