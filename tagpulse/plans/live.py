@@ -7,6 +7,7 @@ the input has closed every window.
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 from datetime import datetime, timezone
@@ -25,6 +26,8 @@ from tagpulse.streaming import jobs, live
 
 # Rows may come this much out of order and still count; until then their windows stay open.
 DISORDER = "1 day"
+# Most rows of a delivered file: a larger archive comes in more files, not in larger ones.
+FILE_ROWS = 25_000
 STORE_AS_OF = datetime(2025, 6, 20, 16, tzinfo=timezone.utc)
 ARCHIVED = (
     "id", "created_at", "text", "user", "lang", "truncated", "retweeted", "is_quote_status", "entities", "retweeted_status",
@@ -93,10 +96,13 @@ def sample_reposts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def engagement_upsert_replay(spark: SparkSession, base_dir: str, batches: int = 3) -> DataFrame:
     """Merge the retweet archive in batches into a table of each original's latest engagement, twice over."""
     out, settings = _new_run(spark, "latest-engagement")
-    # One file for each batch, as an archive that grows has them.
+    # Files as an archive that grows has them, at least one for each batch.
     delivered = os.path.join(os.path.dirname(out), "deliveries")
-    stored_table(spark, base_dir, "stored_retweets").repartition(batches).write.parquet(delivered)
+    archive = stored_table(spark, base_dir, "stored_retweets")
+    file_rows = min(FILE_ROWS, max(1, math.ceil(archive.count() / batches)))
+    archive.write.option("maxRecordsPerFile", file_rows).parquet(delivered)
+    files = math.ceil(len(spark.read.schema(archive.schema).parquet(delivered).inputFiles()) / batches)
     for turn in ("first", "replayed"):
         own = jobs.StreamSettings(os.path.join(settings.checkpoint, turn))
-        jobs.engagement_upsert(stored_stream(spark, delivered, max_files=1), out, own).awaitTermination()
+        jobs.engagement_upsert(stored_stream(spark, delivered, max_files=files), out, own).awaitTermination()
     return jobs.latest_engagement(spark, out).read()

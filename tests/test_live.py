@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
@@ -160,3 +161,21 @@ def test_streams_over_archives_equal_batch_jobs(spark, request, name):
     assert sorted(rows(runs.stored_trend_stream(spark, base))) == sorted((*r, r[0] == last) for r in ranking)
     assert sorted(map(repr, rows(runs.sample_reposts_stream(spark, base)))) == sorted(map(repr, rows(engagement.sample_reposts(spark, base))))
     assert sorted(rows(runs.engagement_upsert_replay(spark, base))) == sorted(rows(engagement.engagement_latest_upsert(spark, base)))
+
+
+def test_each_batch_of_a_replay_is_spread_over_files(spark, sf01, monkeypatch):
+    upsert, merged = jobs.engagement_upsert, []
+
+    def watched(stream, out, settings):
+        merged.append((upsert(stream, out, settings), out))
+        return merged[-1][0]
+
+    monkeypatch.setattr(jobs, "engagement_upsert", watched)
+    monkeypatch.setattr(runs, "FILE_ROWS", 100, raising=False)
+    found = rows(runs.engagement_upsert_replay(spark, sf01))
+    assert sorted(found) == sorted(rows(engagement.engagement_latest_upsert(spark, sf01)))
+    folder = os.path.join(os.path.dirname(merged[0][1]), "deliveries").removeprefix("file:")
+    sizes = [pq.read_metadata(os.path.join(folder, f)).num_rows for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert max(sizes) <= 100
+    assert sum(sizes) == stored_table(spark, sf01, "stored_retweets").count()
+    assert [len({p.batchId for p in query.recentProgress if p.numInputRows}) for query, _ in merged] == [3, 3]
